@@ -1,0 +1,16 @@
+"""Time slots, by which a job finds the stored rows that lie near the rows of a batch."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from footfall.functions.clock import day_of, interval_start, plus_seconds
+
+SLOT_SCHEMA = "slot timestamp, day date"
+
+
+def in_slots(rows: DataFrame, time: str, seconds: int, shifts: Sequence[int] = (0,)) -> DataFrame:
+    """Add the start of a row's `slot` and that slot's `day`; `shifts` repeats it for neighbouring slots."""
+    starts = [plus_seconds(interval_start(time, seconds), shift * seconds) for shift in shifts]
+    return rows.withColumn("slot", F.explode(F.array(*starts))).withColumn("day", day_of("slot"))
