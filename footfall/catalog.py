@@ -6,7 +6,7 @@ import pkgutil
 from collections.abc import Callable, Iterator
 from types import ModuleType
 
-from footfall import jobs, plans, streaming
+from footfall import jobs, models, plans, streaming
 from footfall.streaming.job import StreamJob
 
 
@@ -16,7 +16,7 @@ def queries() -> dict[str, Callable]:
 
 
 def batch_jobs() -> dict[str, Callable]:
-    return {name: job for name, job in _public(jobs) if inspect.isfunction(job)}
+    return {name: job for name, job in (*_public(jobs), *_public(models, skip="training")) if inspect.isfunction(job)}
 
 
 def stream_jobs() -> dict[str, type[StreamJob]]:

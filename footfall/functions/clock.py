@@ -4,6 +4,8 @@ A time written inside a line is the site's wall clock. It is kept as written by
 hit always belongs to the day printed in the log. Nothing here depends on the session's time zone.
 """
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,6 +54,11 @@ def parse_day(text: Column) -> Column:
     return F.when(text.rlike(DAY_FORM), text.try_cast("date"))
 
 
+def instant(time: datetime) -> Column:
+    """Give a time as a literal. One without a zone is UTC, not the local time of this machine."""
+    return F.lit(time if time.tzinfo else time.replace(tzinfo=UTC))
+
+
 def format_second(time: Column | str) -> Column:
     """Write a time as `2024-03-05 10:45:14`."""
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
@@ -72,6 +79,10 @@ def day_of(time: Column | str) -> Column:
     return F.date_from_unix_date(interval_no(time, DAY).cast("int"))
 
 
+def hour_of_day(time: Column | str) -> Column:
+    return F.pmod(interval_no(time, HOUR), F.lit(24))
+
+
 def midnight_of(day: Column | str) -> Column:
     """Give the first second of a day."""
     return F.timestamp_seconds(F.unix_date(day).cast("long") * DAY)

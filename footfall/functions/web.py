@@ -21,8 +21,12 @@ def site_path(url: Column, site: str) -> Column:
     return F.when(url.startswith(origin + "/"), path)
 
 
+def has_no_referer(referer: Column) -> Column:
+    return referer.isin("", "-")
+
+
 def referrer_host(referer: Column) -> Column:
     """Give a web referer's host in lower case, `(direct)` without a referer and `(other)` for junk."""
     host = F.regexp_extract(referer, r"^(?i:https?)://([^/:?#]*)", 1)
     lowered = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(host != "", lowered).when(referer.isin("", "-"), DIRECT).otherwise(OTHER)
+    return F.when(host != "", lowered).when(has_no_referer(referer), DIRECT).otherwise(OTHER)

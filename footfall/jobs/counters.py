@@ -1,10 +1,11 @@
 """Maintenance of the counter log."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.clock import instant
 from footfall.operators import counters
 from footfall.operators.decode import rejected
 from footfall.scratch import cached
@@ -23,12 +24,11 @@ def compact_counter_log(snapshot: DataFrame, log: DataFrame, cutoff: datetime, o
     with the log that belongs to it, and nothing is folded twice. Retries are recognised only within a
     log, so the cutoff should lie further back than any sender retries.
     """
-    cutoff = cutoff if cutoff.tzinfo else cutoff.replace(tzinfo=UTC)
     with cached(counters.applicable(log)) as increments, new_release(log.sparkSession, output) as release:
         release.write("quarantine", rejected(counters.check_deltas(log)))
-        folded = counters.totals(snapshot, increments, before=cutoff).withColumn("cutoff", F.lit(cutoff))
+        folded = counters.totals(snapshot, increments, before=cutoff).withColumn("cutoff", instant(cutoff))
         new_snapshot = release.write("snapshot", folded)
-        new_log = release.write("log", increments.where(F.col("sent_at") >= cutoff))
+        new_log = release.write("log", increments.where(F.col("sent_at") >= instant(cutoff)))
         _verify(snapshot, increments, new_snapshot, new_log)
     return counters.pending_summary(new_snapshot, new_log)
 

@@ -19,11 +19,14 @@ SHARED = (
 
 def statement(name: str) -> str:
     """Give the self-contained statement for a query, over views named like the input tables."""
-    folder = files(__name__)
-    body = (folder / f"{name}.sql").read_text(encoding="utf-8")
+    return with_shared((files(__name__) / f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def with_shared(body: str) -> str:
+    """Put the shared subqueries that a statement uses in front of it."""
     definitions: list[str] = []
-    for shared in reversed(SHARED):
-        if any(re.search(rf"\b{shared}\b", text) for text in (body, *definitions)):
-            text = (folder / "shared" / f"{shared}.sql").read_text(encoding="utf-8")
-            definitions.insert(0, f"{shared} AS (\n{text})")
+    for name in reversed(SHARED):
+        if any(re.search(rf"\b{name}\b", text) for text in (body, *definitions)):
+            text = (files(__name__) / "shared" / f"{name}.sql").read_text(encoding="utf-8")
+            definitions.insert(0, f"{name} AS (\n{text})")
     return "WITH " + ",\n".join(definitions) + f"\nSELECT * FROM (\n{body})" if definitions else body
