@@ -31,16 +31,17 @@ def sql_rows(data_dir: str, name: str) -> list[tuple]:
     return _sorted_rows(connect(data_dir).sql(statement(name)).to_arrow_table())
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, name: str) -> None:
-    assert_matches_statement(result, data_dir, statement(name))
+def assert_matches_sql(result: DataFrame, data_dir: str, name: str) -> int:
+    return assert_matches_statement(result, data_dir, statement(name))
 
 
-def assert_matches_statement(result: DataFrame, data_dir: str, sql: str) -> None:
-    """Check column names, types and rows."""
+def assert_matches_statement(result: DataFrame, data_dir: str, sql: str) -> int:
+    """Check column names, types and rows, and give the number of rows."""
     actual, expected = _naive(result.toArrow()), connect(data_dir).sql(sql).to_arrow_table()
     assert actual.schema.names == expected.schema.names
     assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     assert_same_rows(_sorted_rows(actual), _sorted_rows(expected))
+    return len(actual)
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
