@@ -89,8 +89,10 @@ def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], column
     if not hot:
         return rows.withColumn("next", following)
     numbered = _number_across_tasks(rows.where(hot.is_hot), keys, order, "_position")
-    shifted = numbered.select(*keys, (F.col("_position") - 1).alias("_position"), fields.alias("next"))
-    paired = numbered.join(shifted, [*keys, "_position"], "left").drop("_position")
+    # Inside a struct, a null key equals itself, as it does in a window.
+    numbered = numbered.withColumn("_key", F.struct(*keys))
+    shifted = numbered.select("_key", (F.col("_position") - 1).alias("_position"), fields.alias("next"))
+    paired = numbered.join(shifted, ["_key", "_position"], "left").drop("_key", "_position")
     return rows.where(~hot.is_hot).withColumn("next", following).unionByName(paired)
 
 

@@ -165,7 +165,7 @@ class Table:
 
     def _store(self, rows: DataFrame, first: int, last: int, tag: str) -> Part:
         part = Part(last, first, uuid.uuid4().hex[:8], tag)
-        writer = rows.to(self.schema).write.partitionBy(*self._layout)
+        writer = rows.select(*self.schema.names).to(self.schema).write.partitionBy(*self._layout)
         writer.parquet(f"{self._folder.path}/{part.name}")
         self._folder.commit(part.name)
         self._superseded_at[part] = None

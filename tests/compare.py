@@ -7,7 +7,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from footfall.plans.sql import statement
+from footfall.plans.sql import statement, with_shared
 from footfall.sources.tables import SCHEMAS, table_path
 
 
@@ -31,6 +31,11 @@ def sql_rows(data_dir: str, name: str) -> list[tuple]:
     return _sorted_rows(connect(data_dir).sql(statement(name)).to_arrow_table())
 
 
+def query_rows(data_dir: str, sql: str) -> list[tuple]:
+    """Run a statement that may use the shared subqueries, such as `access_lines`."""
+    return _sorted_rows(connect(data_dir).sql(with_shared(sql)).to_arrow_table())
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, name: str) -> int:
     return assert_matches_statement(result, data_dir, statement(name))
 
