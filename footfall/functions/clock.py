@@ -19,29 +19,26 @@ SITE_UTC_OFFSET = 8 * HOUR
 MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
 # The accepted forms: d/MMM/yyyy:HH:mm:ss, yyyy-MM-dd HH:mm:ss and yyyy-MM-dd.
-LOG_TIME_FORM = r"^\d\d?/[A-Za-z]{3}/(?!0000)\d{4}:\d\d:\d\d:[0-5]\d\z"
-EVENT_TIME_FORM = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:[0-5]\d\z"
-DAY_FORM = r"^(?!0000)\d{4}-\d\d-\d\d\z"
+_YEAR = r"(?!0000)\d\d\d\d"
+_TIME_OF_DAY = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+LOG_TIME_FORM = rf"^\d\d?/\w\w\w/{_YEAR}:{_TIME_OF_DAY}\z"
+EVENT_TIME_FORM = rf"^{_YEAR}-\d\d-\d\d {_TIME_OF_DAY}\z"
+DAY_FORM = rf"^{_YEAR}-\d\d-\d\d\z"
 
 
 def parse_log_time(text: Column) -> Column:
     """Read a time such as `5/Mar/2024:10:45:14`; impossible dates such as 31 September are null."""
-    # Everything after the day has a fixed width. Slicing bytes is twice as fast as a format pattern.
+    # Everything after the day has a fixed width, and slicing bytes is faster than a format pattern.
     raw = text.cast("binary")
 
     def piece(from_end: int, width: int) -> Column:
         return F.substring(raw, -from_end, width).cast("string")
 
-    instant = F.try_make_timestamp(
-        years=piece(13, 4).try_cast("int"),
-        months=F.find_in_set(F.lower(piece(17, 3)), F.lit(",".join(MONTHS))),
-        days=F.substring_index(text, "/", 1).try_cast("int"),
-        hours=piece(8, 2).try_cast("int"),
-        mins=piece(5, 2).try_cast("int"),
-        secs=piece(2, 2).try_cast("int"),
-        timezone=F.lit("UTC"),
-    )
-    return F.when(text.rlike(LOG_TIME_FORM), instant)
+    month = F.find_in_set(F.lower(piece(17, 3)), F.lit(",".join(MONTHS)))
+    day = F.concat_ws("-", piece(13, 4), month.cast("string"), F.substring_index(text, "/", 1)).try_cast("date")
+    hours, minutes, seconds = (piece(from_end, 2).try_cast("int") for from_end in (8, 5, 2))
+    epoch_second = F.unix_date(day).cast("long") * DAY + (hours * HOUR + minutes * MINUTE + seconds)
+    return F.when(text.rlike(LOG_TIME_FORM), F.timestamp_seconds(epoch_second))
 
 
 def parse_event_time(text: Column) -> Column:

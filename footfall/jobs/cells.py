@@ -59,7 +59,7 @@ def recount_day(
     spark = messages.sparkSession
     table, tag = DetailCells(spark, detail), new_tag()
     if opening is not None:
-        table.load(opening)
+        table.open_with(opening)
     lines = access_lines(messages, day)
     with cached(cells.detail_cells(traffic.visitor_hits(lines, "day"))) as recounted:
         written = table.replace(table.read(days=[day]), recounted, tag)

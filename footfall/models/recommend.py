@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from footfall.functions.clock import midnight_of
 from footfall.operators.decode import EVENT_ORDER, forum_events, page_views
 from footfall.operators.journeys import with_successor
-from footfall.operators.skew import number_rows, salted_join, top_rows
+from footfall.operators.skew import number_rows, salted_join, top_rows, with_share
 from footfall.scratch import materialize
 from footfall.sinks.releases import new_release
 
@@ -77,9 +77,8 @@ def _neighbours(views: DataFrame, min_share: float) -> DataFrame:
         .groupBy("page_id", "neighbour")
         .agg(F.count_distinct("user_id").alias("users"))
     )
-    totals = pairs.groupBy("page_id").agg(F.sum("users").alias("all_users"))
-    share = F.col("users") / F.col("all_users")
-    return salted_join(pairs, totals, ["page_id"]).where(share >= min_share).select("page_id", "neighbour", _votes(share))
+    shares = with_share(pairs, ["page_id"], "users", "share").where(F.col("share") >= min_share)
+    return shares.select("page_id", "neighbour", _votes(F.col("share")))
 
 
 def _popular_enough(read: DataFrame, pages: DataFrame, limit: int) -> DataFrame:

@@ -1,87 +1,92 @@
 """Iterative computations on a table of edges from `source` to `target`.
 
-The edges are partitioned once, with hubs salted, and stay where they are; an iteration moves only
-per-node values. Each iteration ends in a checkpoint, which also reports the few totals that steer the loop.
+The edges are partitioned once, with hubs salted, and stay where they are. An iteration moves only one
+value per node, and every few iterations a checkpoint cuts the lineage.
 """
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.skew import HotKeys, salted_join, shuffle_partitions
+from footfall.operators.skew import HotKeys, salted_join, shuffle_partitions, with_share
 from footfall.scratch import cached, checkpoint, materialize
 
+ITERATIONS_PER_CHECKPOINT = 5
+ADAPTIVE = "spark.sql.adaptive.enabled"
 
-def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """Score each `node` by PageRank over edges with a `weight`. Dead ends share their score with all."""
-    edges = materialize(edges)
-    is_dead_end = F.isnull("out_weight")
-    ends = edges.select(F.col("source").alias("node"), "weight").unionByName(
-        edges.select(F.col("target").alias("node")), allowMissingColumns=True
-    )
-    nodes, (size, dead_ends) = _step(
-        ends.groupBy("node").agg(F.sum("weight").alias("out_weight")), F.count("*"), F.count_if(is_dead_end)
+
+def propagate(edges: DataFrame, constant: DataFrame, start: DataFrame, iterations: int) -> DataFrame:
+    """Iterate a linear system from `start`. Both it and `constant` hold a `value` for some of the nodes.
+
+    Each time, a `node` gets its constant plus, for every edge into it, `weight` times the source's value.
+    """
+    passed_on = [F.col("target").alias("node"), (F.col("value") * F.col("weight")).alias("value")]
+    values = start
+    with _resident(edges) as follow:
+        for done in range(1, iterations + 1):
+            entries = follow(values).select(*passed_on).unionByName(constant)
+            values = entries.groupBy("node").agg(F.sum("value").alias("value"))
+            if done % ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
+                values = checkpoint(values)
+    return values
+
+
+def page_rank(edges: DataFrame, unused_id: str | int, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+    """Give each `node` its PageRank `score` over edges with a `weight`. Dead ends share theirs with all.
+
+    A score has a part that came along edges and a part that all nodes get alike. One extra node, named
+    `unused_id`, holds the common part, so no iteration has to stop and add up the dead ends.
+    """
+    links = materialize(with_share(materialize(edges), ["source"], "weight", "share"))
+    passed = (damping * F.col("share")).alias("weight")
+    nodes = materialize(
+        links.select(F.col("target").alias("node"), passed)
+        .unionByName(links.select(F.col("source").alias("node")), allowMissingColumns=True)
+        .groupBy("node")
+        .agg(F.zeroifnull(F.sum("weight")).alias("weight"), F.every(F.isnotnull("weight")).alias("is_dead_end"))
     )
+    size, dead_ends = nodes.select(F.count("*"), F.count_if("is_dead_end")).first()
     if size == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
 
-    scores, stranded = nodes.withColumn("score", F.lit(1 / size)), dead_ends / size
-    per_unit = (F.col("score") / F.col("out_weight")).alias("per_unit")
-    flow = [F.col("target").alias("node"), (F.col("per_unit") * F.col("weight")).alias("inflow")]
-    with _resident(edges) as follow:
-        for _ in range(iterations):
-            received = follow(scores.where(~is_dead_end).select("node", per_unit)).select(*flow)
-            base = (1 - damping + damping * stranded) / size
-            score = base + damping * F.coalesce(F.sum("inflow"), F.lit(0.0))
-            scores, (stranded,) = _step(
-                received.unionByName(nodes, allowMissingColumns=True)
-                .groupBy("node")
-                .agg(F.max("out_weight").alias("out_weight"), score.alias("score")),
-                F.sum(F.when(is_dead_end, F.col("score"))),
-            )
-    return scores.select("node", "score")
+    everyone, one_row = F.lit(unused_id), edges.sparkSession.range(1, numPartitions=1)
+    system = (
+        links.select("source", "target", passed)
+        .union(nodes.select(everyone, "node", "weight"))
+        .union(nodes.where("is_dead_end").select("node", everyone, F.lit(damping / size)))
+        .union(one_row.select(everyone, everyone, F.lit(damping * dead_ends / size)))
+    )
+
+    def for_everyone(value: float) -> DataFrame:
+        return one_row.select(everyone.alias("node"), F.lit(value).alias("value"))
+
+    parts = propagate(system, for_everyone((1 - damping) / size), for_everyone(1 / size), iterations)
+    common = parts.where(F.col("node") == everyone).first().value
+    return parts.where(F.col("node") != everyone).select("node", (F.col("value") + common).alias("score"))
 
 
 def hop_distances(edges: DataFrame, start: str | int) -> DataFrame:
     """Give each `node` its `depth`, the fewest edges from `start` to it, or null if there is no way."""
     edges = materialize(edges.select("source", "target"))
-    ends = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    depths = checkpoint(ends.withColumn("depth", F.when(F.col("node") == start, 0)))
-    with _resident(edges) as follow:
+    nodes = materialize(edges.select(F.explode(F.array("source", "target")).alias("node")).distinct())
+    # Through a loop on every node, one join both keeps the known depths and advances the frontier.
+    is_loop = F.col("source") == F.col("target")
+    reached = nodes.where(F.col("node") == start).withColumn("depth", F.lit(0))
+    with _resident(edges.union(nodes.select("node", "node"))) as follow:
         for depth in count(1):
-            frontier = depths.where(F.col("depth") == depth - 1)
-            reached = follow(frontier).select("target", F.col("depth") + 1)
-            depths, (found,) = _step(
-                depths.union(reached).groupBy("node").agg(F.min("depth").alias("depth")),
-                F.count_if(F.col("depth") == depth),
+            reached = (
+                follow(reached)
+                .where(is_loop | (F.col("depth") == depth - 1))
+                .groupBy(F.col("target").alias("node"))
+                .agg(F.min(F.when(is_loop, F.col("depth")).otherwise(depth)).alias("depth"))
             )
-            if found == 0:
-                return depths
-
-
-def absorption_chances(nodes: DataFrame, edges: DataFrame, iterations: int) -> DataFrame:
-    """Add to each `node` the `chance` that a walk from it succeeds within `iterations` steps.
-
-    A node is left `exits` times: `successes` times with success, `weight` times along each of its edges
-    and otherwise for good.
-    """
-    nodes = checkpoint(nodes)
-    own = nodes.select("node", "exits", F.col("successes").cast("double").alias("gain"))
-    backwards = edges.select(F.col("target").alias("source"), F.col("source").alias("target"), "weight")
-    passed_back = [F.col("target").alias("node"), (F.col("chance") * F.col("weight")).alias("gain")]
-    chances = nodes.select("node", "exits", F.lit(0.0).alias("chance"))
-    with _resident(backwards) as follow:
-        for _ in range(iterations):
-            gains = follow(chances.where(F.col("chance") > 0).drop("exits")).select(*passed_back)
-            chances = checkpoint(
-                own.unionByName(gains, allowMissingColumns=True)
-                .groupBy("node")
-                .agg(F.max("exits").alias("exits"), (F.sum("gain") / F.max("exits")).alias("chance"))
-            )
-    return chances
+            if depth % ITERATIONS_PER_CHECKPOINT == 0:
+                reached = checkpoint(reached)
+                if reached.where(F.col("depth") == depth).isEmpty():
+                    return nodes.join(reached, "node", "left")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -90,9 +95,9 @@ def components(edges: DataFrame) -> DataFrame:
     This is randomised contraction (Boegeholz et al., ICDE 2020): every node merges into the neighbour
     with the least hash. The graph shrinks by a constant factor each time, even if it is one long chain.
     """
-    merges = []
-    edges, (remaining,) = _step(edges.select("source", "target"), F.count("*"))
-    while remaining or not merges:
+    merges: list[DataFrame] = []
+    edges = checkpoint(edges.select("source", "target"))
+    while not merges or not edges.isEmpty():
         priority = [F.xxhash64(F.lit(len(merges)), end) for end in ("source", "target")]
         favoured = F.when(priority[0] < priority[1], F.col("source")).otherwise(F.col("target"))
         merge = checkpoint(
@@ -101,39 +106,41 @@ def components(edges: DataFrame) -> DataFrame:
             .agg(F.min_by(favoured, F.least(*priority)).alias("root"))
         )
         merges.append(merge)
-        contracted = (
+        edges = checkpoint(
             _relabel(_relabel(edges, "source", merge), "target", merge)
             .where(F.col("source") != F.col("target"))
             .select(F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target"))
+            .distinct()
         )
-        edges, (remaining,) = _step(contracted.distinct(), F.count("*"))
 
     roots = merges.pop()
     while merges:
-        roots = checkpoint(_relabel(merges.pop(), "root", roots))
+        roots = _relabel(merges.pop(), "root", roots)
+    roots = materialize(roots)
     summary = roots.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return salted_join(roots, summary, ["root"]).drop("root")
 
 
 def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their roots. Both sides are stored, so Spark splits a hub's rows."""
+    """Replace the nodes in a column by their roots. Adaptive execution splits the rows of a hub."""
     renamed = roots.select(F.col("node").alias(column), F.col("root").alias("_root"))
     return rows.join(renamed, column, "left").withColumn(column, F.coalesce("_root", column)).drop("_root")
 
 
 @contextmanager
 def _resident(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Cache edges by source, and give a function that joins them to a table of values per `node`."""
+    """Cache edges by source, and give a function that joins them to a table of values per `node`.
+
+    Adaptive execution is off meanwhile. It would plan the rest of the loop anew after every iteration,
+    and with the partitions fixed and the hubs salted it has nothing to improve.
+    """
+    spark = edges.sparkSession
     hubs = HotKeys(edges, ["source"])
-    partitioned = hubs.scatter(edges).repartition(shuffle_partitions(edges.sparkSession), *hubs.salted_keys)
-    with cached(partitioned.sortWithinPartitions(*hubs.salted_keys)) as stored:
-        yield lambda values: hubs.join(stored, values.withColumnRenamed("node", "source"))
-
-
-def _step(rows: DataFrame, *totals: Column) -> tuple[DataFrame, list[float]]:
-    """Checkpoint rows and take some aggregates over them in the same pass; those of no rows are 0."""
-    observation = Observation()
-    named = [total.alias(f"total_{position}") for position, total in enumerate(totals)]
-    stored = checkpoint(rows.observe(observation, *named))
-    observed = observation.get
-    return stored, [observed.get(f"total_{position}") or 0 for position in range(len(totals))]
+    partitioned = hubs.scatter(edges).repartition(shuffle_partitions(spark), *hubs.salted_keys)
+    adaptive = spark.conf.get(ADAPTIVE)
+    spark.conf.set(ADAPTIVE, "false")
+    try:
+        with cached(partitioned) as stored:
+            yield lambda values: hubs.join(stored, values.withColumnRenamed("node", "source").hint("shuffle_hash"))
+    finally:
+        spark.conf.set(ADAPTIVE, adaptive)

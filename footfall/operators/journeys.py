@@ -7,7 +7,7 @@ from footfall.functions.clock import interval_no, seconds_between
 from footfall.operators import graph
 from footfall.operators.decode import EVENT_ORDER, identified, is_registration, is_view, page_views
 from footfall.operators.sessions import SESSION_GAP
-from footfall.operators.skew import salted_join, with_next
+from footfall.operators.skew import with_next, with_share
 from footfall.scratch import materialize
 
 
@@ -29,7 +29,7 @@ def page_transitions(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
         .groupBy(F.col("page_id").alias("from_page"), F.col("next.page_id").alias("to_page"))
         .agg(F.count("*").alias("moves"), F.count_distinct("user_id").alias("users"))
     )
-    return _with_move_share(transitions)
+    return with_share(transitions, ["from_page"], "moves", "move_share")
 
 
 def reading_clusters(
@@ -48,7 +48,7 @@ def reading_clusters(
         .agg(F.count("*").alias("moves"))
     )
     ties = (
-        _with_move_share(tallies.where(F.isnotnull("to_page")))
+        with_share(tallies.where(F.isnotnull("to_page")), ["from_page"], "moves", "move_share")
         .where((F.col("moves") >= min_moves) & (F.col("move_share") >= min_share))
         .select(F.col("from_page").alias("source"), F.col("to_page").alias("target"))
     )
@@ -60,12 +60,6 @@ def reading_clusters(
     )
 
 
-def _with_move_share(transitions: DataFrame) -> DataFrame:
-    totals = transitions.groupBy("from_page").agg(F.sum("moves").alias("all_moves"))
-    shared = salted_join(transitions, totals, ["from_page"])
-    return shared.select(*transitions.columns, (F.col("moves") / F.col("all_moves")).alias("move_share"))
-
-
 def registration_chance(events: DataFrame, steps: int = 15, gap: int = SESSION_GAP) -> DataFrame:
     """Give each page the chance that a visit goes on from it to a registration within `steps` events."""
     # From here on, an event without a page is a registration.
@@ -78,14 +72,23 @@ def registration_chance(events: DataFrame, steps: int = 15, gap: int = SESSION_G
     outcomes = materialize(
         with_successor(relevant, gap)
         .where(F.isnotnull("page_id"))
-        .groupBy(F.col("page_id").alias("source"), F.col("next.page_id").alias("target"))
-        .agg(F.count("*").alias("weight"), F.count_if(registers).alias("successes"))
+        .groupBy("page_id", F.col("next.page_id").alias("next_page"))
+        .agg(F.count("*").alias("views"), F.count_if(registers).alias("registrations"))
+    )
+    pages = materialize(
+        outcomes.groupBy(F.col("page_id").alias("node")).agg(
+            F.sum("views").alias("views"), (F.sum("registrations") / F.sum("views")).alias("value")
+        )
     )
-    pages = outcomes.groupBy(F.col("source").alias("node")).agg(
-        F.sum("weight").alias("exits"), F.sum("successes").alias("successes")
+    # Chance flows against the direction of reading.
+    backwards = materialize(
+        with_share(outcomes, ["page_id"], "views", "weight")
+        .where(F.isnotnull("next_page"))
+        .select(F.col("next_page").alias("source"), F.col("page_id").alias("target"), "weight")
     )
-    chances = graph.absorption_chances(pages, outcomes.where(F.isnotnull("target")), steps)
-    return chances.withColumnsRenamed({"node": "page_id", "exits": "views"})
+    at_once = pages.select("node", "value")
+    chances = graph.propagate(backwards, constant=at_once, start=at_once, iterations=steps - 1)
+    return pages.drop("value").join(chances, "node").withColumnsRenamed({"node": "page_id", "value": "chance"})
 
 
 def registrations(events: DataFrame) -> DataFrame:

@@ -20,7 +20,8 @@ def followed_links(lines: DataFrame, site: str) -> DataFrame:
 
 def page_rank(lines: DataFrame, site: str, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Rank paths by importance; a link weighs as much as it is followed, and the scores add up to 1."""
-    return graph.page_rank(followed_links(lines, site), iterations, damping).withColumnRenamed("node", "path")
+    scores = graph.page_rank(followed_links(lines, site), unused_id="", iterations=iterations, damping=damping)
+    return scores.withColumnRenamed("node", "path")
 
 
 def click_depth(lines: DataFrame, site: str, home: str = "/") -> DataFrame:

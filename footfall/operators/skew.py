@@ -25,8 +25,10 @@ class HotKeys:
     """The most frequent keys of a table, found by one sampled scan of its key columns."""
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        # The other side of a join may hold the keys in a narrower type, which would hash differently.
+        self._hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
         share = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / HOT_ROWS)
-        sizes = rows.select(F.xxhash64(*keys).alias("key")).sample(share, seed=0).groupBy("key").count()
+        sizes = rows.select(self._hash.alias("key")).sample(share, seed=0).groupBy("key").count()
         hottest = sizes.where(F.col("count") >= share * HOT_ROWS).orderBy(F.desc("count"))
         self._hashes = [row.key for row in hottest.limit(MAX_HOT_KEYS).collect()]
         self._keys = list(keys)
@@ -37,7 +39,7 @@ class HotKeys:
 
     @property
     def is_hot(self) -> Column:
-        return F.xxhash64(*self._keys).isin(self._hashes)
+        return self._hash.isin(self._hashes)
 
     @property
     def salted_keys(self) -> list[str]:
@@ -65,6 +67,12 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return hot.join(hot.scatter(rows), lookup, how)
 
 
+def with_share(rows: DataFrame, keys: Sequence[str], amount: str, name: str) -> DataFrame:
+    """Add each row's share of its key's total `amount`. `rows` are read three times, so store them first."""
+    totals = rows.groupBy(*keys).agg(F.sum(amount).alias("_total"))
+    return salted_join(rows, totals, keys).select(*rows.columns, (F.col(amount) / F.col("_total")).alias(name))
+
+
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """Number the rows of each key from 0 in the given order, which must have no ties.
 

@@ -8,7 +8,6 @@ from footfall.operators import cells
 from footfall.sinks.tables import AggregateTable, UpsertTable
 
 CELL_KEY_SCHEMA = "row_key string, col_family string, qualifier string"
-OPENING = "opening"
 
 
 class VersionedCells(AggregateTable):
@@ -27,10 +26,9 @@ class DetailCells(UpsertTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, f"{CELL_KEY_SCHEMA}, day date", "cell_value string, hits bigint", day="day")
 
-    def load(self, dump: DataFrame) -> None:
+    def open_with(self, rows: DataFrame) -> None:
         """Start from a dump of cells. A table that has been written to is left as it is."""
-        if self.is_new():
-            self.write(dump.withColumns({"day": cells.detail_day(), "hits": number(F.col("cell_value"))}), OPENING)
+        super().open_with(rows.withColumns({"day": cells.detail_day(), "hits": number(F.col("cell_value"))}))
 
     def cells(self) -> DataFrame:
         return self.read().select(*cells.CELL_KEY, "cell_value")

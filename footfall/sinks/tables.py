@@ -6,44 +6,18 @@ current table is an ordinary aggregation over the parts: a sum for counters, the
 Small parts are folded into larger ones as they pile up. A table has one writer at a time.
 """
 
-import re
-import time
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
-from typing import NamedTuple
+from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType, TimestampType
 
-from footfall.sinks.folder import Folder
-
-PART = "part"
-
-# Every so many writes are folded into one part, so a row is rewritten at most three times.
-FOLD_SPANS = (4096, 256, 16)
-
-# Seconds for which a folded part stays readable, for the queries that had started on it.
-READER_GRACE = 30 * 60
-
-
-class Part(NamedTuple):
-    """A subfolder that holds the writes numbered `first` to `last`."""
-
-    last: int
-    first: int
-    attempt: str
-    tag: str
-
-    @classmethod
-    def parse(cls, name: str) -> "Part":
-        last, first, attempt, tag = name.removeprefix(f"{PART}=").split("_", 3)
-        return cls(int(last), int(first), attempt, tag)
-
-    @property
-    def name(self) -> str:
-        return f"{PART}={self.last:012d}_{self.first:012d}_{self.attempt}_{self.tag}"
+from footfall.scratch import cached
+from footfall.sinks.parts import FOLD, OPENING, PART, Part, Parts
 
 
 def new_tag() -> str:
@@ -52,44 +26,59 @@ def new_tag() -> str:
 
 
 class Table:
-    """A table whose rows pile up. With `day`, the name of a date column, it is laid out by that column."""
+    """A table whose rows pile up.
+
+    `day` names a date column by which reads are narrowed. Large parts are partitioned by it. A single
+    batch is only sorted by it, so that a few late rows do not cost a file each, unless `partition_by`
+    asks for the same layout throughout.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, day: str | None = None, within: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        day: str | None = None,
+        partition_by: Sequence[str] = (),
     ):
-        """`within` names columns of few values by which the table is laid out above the day."""
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
         self.columns = self.schema.names
         self.day = day
-        self._layout = [*within, day] if day else list(within)
-        self._folder = Folder(spark, path)
-        self._superseded_at: dict[Part, float | None] = {}
+        self._partition_by = list(partition_by)
+        self._parts = Parts(spark, path)
 
-    def read(self, days: Iterable[date] | None = None, without: str | None = None) -> DataFrame:
+    def read(self, days: Sequence[date] | None = None, without: str | None = None) -> DataFrame:
         """Give the table, or only some days of it, or the table as it was before the write `without`."""
-        return self._merged(self._live_parts(without), days)
+        parts = self._parts.live(without)
+        return self._merge(self._scan(parts, days), len(parts))
 
     def lookup(self, probe: DataFrame, on: Sequence[str], without: str | None = None) -> DataFrame:
         """Give the rows that match a row of `probe` in the columns `on`.
 
-        Only the days in `probe` are listed. If the first of the columns is a number or a time, only its
-        range in `probe` is read. A `probe` small enough for Spark to broadcast spares the table a shuffle.
+        Only the days in `probe` are read, and if the first of the columns is a number or a time, only
+        its range in `probe`. A `probe` small enough for Spark to broadcast spares the table a shuffle.
         """
-        parts = self._live_parts(without)
+        parts = self._parts.live(without)
         stored = self._scan_near(probe, on[0], parts) if parts else self._scan(parts)
         return self._merge(stored.join(probe.select(*on), list(on), "left_semi"), len(parts))
 
-    def unseen(self, rows: DataFrame, on: Sequence[str], tag: str) -> DataFrame:
-        """Keep the rows whose key `on` was not in the table before the write `tag`."""
-        return rows.join(self.lookup(rows, on, without=tag).select(*on), list(on), "left_anti")
-
-    def is_new(self) -> bool:
-        return not self._parts()
+    def open_with(self, rows: DataFrame) -> None:
+        """Give a new table its first contents. A table that has been written to is left as it is."""
+        if not self._parts.live():
+            self._write_once(rows, OPENING)
 
     def write(self, rows: DataFrame, tag: str) -> DataFrame:
         """Add a batch unless its tag is known, and give back the batch as stored."""
-        return self._merge(self._scan([self._write_once(rows, tag, replace=False)]), 1)
+        return self._merge(self._scan([self._write_once(rows, tag)]), 1)
+
+    def write_unseen(self, rows: DataFrame, on: Sequence[str], tag: str) -> DataFrame:
+        """Write each row whose key `on` is not yet in the table, once. Rows with one key must be copies."""
+        if not self._parts.live(without=tag):
+            return self.write(rows.distinct(), tag)
+        with cached(rows.distinct()) as offered:
+            known = self.lookup(offered, on, without=tag).select(*on)
+            return self.write(offered.join(known, list(on), "left_anti"), tag)
 
     def overwrite(self, rows: DataFrame, tag: str) -> None:
         """Make `rows` the whole table, unless the tag is known."""
@@ -97,12 +86,11 @@ class Table:
 
     def compact(self) -> None:
         """Fold all but the newest write, which a restarted stream may still replay, into one part."""
-        self._fold(self._live_parts()[:-1])
+        self._fold(self._parts.live()[:-1])
 
     def superseded(self) -> list[str]:
         """List the folders that the table no longer reads. A run removes only those that it wrote."""
-        live = self._live_parts()
-        return [f"{self._folder.path}/{part.name}" for part in self._parts() if part not in live]
+        return [self._parts.location(part) for part in self._parts.superseded()]
 
     def _merge(self, rows: DataFrame, part_count: int) -> DataFrame:
         """Turn the stored rows of some parts into the rows of the table."""
@@ -112,80 +100,63 @@ class Table:
         """Turn the stored rows of consecutive parts into those of one part that stands for them."""
         return rows
 
-    def _merged(self, parts: list[Part], days: Iterable[date] | None = None) -> DataFrame:
-        return self._merge(self._scan(parts, days), len(parts))
+    def _layout(self, part: Part) -> list[str]:
+        return self._partition_by or ([self.day] if self.day and part.tag in (OPENING, FOLD) else [])
 
-    def _parts(self) -> list[Part]:
-        return [Part.parse(name) for name in self._folder.committed()]
-
-    def _live_parts(self, without: str | None = None) -> list[Part]:
-        """List the parts that no other part stands for, oldest first."""
-        live: list[Part] = []
-        for part in sorted(self._parts(), key=lambda part: (part.first, -part.last)):
-            if part.tag != without and (not live or part.first > live[-1].last):
-                live.append(part)
-        return live
-
-    def _scan(self, parts: list[Part], days: Iterable[date] | None = None) -> DataFrame:
-        paths = [f"{self._folder.path}/{part.name}" for part in parts]
-        if parts and days is not None:
-            levels = [f"{name}={_any_of(days) if name == self.day else '*'}" for name in self._layout]
-            paths = self._folder.glob("/".join([_any_of(part.name for part in parts), *levels]))
+    def _scan(self, parts: list[Part], days: Sequence[date] | None = None) -> DataFrame:
+        """Read parts, with the name of each row's part in the column `PART`."""
         reader = self.spark.read.schema(StructType(list(self.schema)).add(PART, "string"))
-        return reader.option("basePath", self._folder.path).parquet(*paths) if paths else reader.parquet().limit(0)
+        scans = []
+        for layout, alike in groupby(parts, self._layout):
+            if days is not None and layout:
+                levels = [f"{name}={_any_of(days) if name == self.day else '*'}" for name in layout]
+                paths = self._parts.folder.glob("/".join([_any_of(part.name for part in alike), *levels]))
+            else:
+                paths = [self._parts.location(part) for part in alike]
+            if paths:
+                scans.append(reader.option("basePath", self._parts.folder.path).parquet(*paths))
+        rows = reduce(lambda left, right: left.unionByName(right), scans or [reader.parquet().limit(0)])
+        return rows if days is None else rows.where(F.col(self.day).isin(*days))
 
     def _scan_near(self, probe: DataFrame, column: str, parts: list[Part]) -> DataFrame:
         kind = self.schema[column].dataType
         value = F.unix_micros(column) if kind == TimestampType() else F.col(column)
-        low, high, days = probe.select(F.min(value), F.max(value), F.collect_set(self.day or F.lit(0))).first()
-        stored = self._scan(parts, days if self.day else None)
+        days = F.collect_set(self.day) if self.day else F.lit(None)
+        low, high, days = probe.select(F.min(value), F.max(value), days).first()
+        stored = self._scan(parts, days)
         if kind == TimestampType():
             low, high = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in (low, high))
-        return stored.where(F.col(column).between(low, high)) if kind in (TimestampType(), LongType()) else stored
-
-    def _write_once(self, rows: DataFrame, tag: str, replace: bool) -> Part:
-        if not re.fullmatch(r"[\w-]+", tag, re.ASCII):
-            raise ValueError(f"A tag may hold only letters, digits, '_' and '-': {tag!r}")
-        parts = self._parts()
-        for part in parts:
-            if part.tag == tag:
-                return part
-        number = max((part.last for part in parts), default=-1) + 1
-        span = next((span for span in FOLD_SPANS if number % span == 0), None)
-        if span and number and not replace:
-            self._fold([part for part in self._live_parts() if part.first >= number - span])
-        part = self._store(rows, 0 if replace else number, number, tag)
-        self._remove_superseded()
+        elif kind != LongType():
+            return stored
+        return stored.where(F.col(column).between(low, high))
+
+    def _write_once(self, rows: DataFrame, tag: str, replace: bool = False) -> Part:
+        part, is_written = self._parts.for_tag(tag, replace)
+        if not is_written:
+            self._fold(self._parts.due_for_folding(before=part))
+            self._store(rows, part)
+            self._parts.remove_own_superseded()
         return part
 
     def _fold(self, parts: list[Part]) -> None:
         if len(parts) > 1:
-            rows = self._combine(self._scan(parts), from_start=parts[0].first == 0)
-            self._store(rows.hint("rebalance", *self._layout), parts[0].first, parts[-1].last, "fold")
-
-    def _store(self, rows: DataFrame, first: int, last: int, tag: str) -> Part:
-        part = Part(last, first, uuid.uuid4().hex[:8], tag)
-        writer = rows.select(*self.schema.names).to(self.schema).write.partitionBy(*self._layout)
-        writer.parquet(f"{self._folder.path}/{part.name}")
-        self._folder.commit(part.name)
-        self._superseded_at[part] = None
-        return part
+            folded = Part.new(parts[0].first, parts[-1].last, FOLD)
+            rows = self._combine(self._scan(parts), from_start=folded.first == 0)
+            self._store(rows.hint("rebalance", *self._layout(folded)), folded)
 
-    def _remove_superseded(self) -> None:
-        """Delete the parts written by this object that have been out of use for `READER_GRACE`."""
-        now = time.monotonic()
-        for part in self._superseded_at.keys() - self._live_parts():
-            since = self._superseded_at[part] = self._superseded_at[part] or now
-            if now - since > READER_GRACE:
-                self._folder.remove(part.name)
-                del self._superseded_at[part]
+    def _store(self, rows: DataFrame, part: Part) -> None:
+        rows, layout = rows.select(*self.schema.names).to(self.schema), self._layout(part)
+        if self.day and not layout:
+            rows = rows.sortWithinPartitions(self.day)
+        rows.write.partitionBy(*layout).parquet(self._parts.location(part))
+        self._parts.commit(part)
 
 
 class AggregateTable(Table):
     """A table with one row per key, in which a batch is combined with what is stored.
 
-    `rules` gives the aggregate for a column; all other columns outside the key are summed. A batch must
-    hold each key at most once.
+    `key` and `values` are the two halves of the schema; the key includes `day`, if there is one. `rules`
+    gives the aggregate for a value, and all other values are summed. A batch holds each key at most once.
     """
 
     def __init__(
@@ -197,7 +168,6 @@ class AggregateTable(Table):
         rules: Mapping[str, Column] | None = None,
         day: str | None = None,
     ):
-        """`key` and `values` are the two halves of the schema. The key includes `day`, if there is one."""
         super().__init__(spark, path, f"{key}, {values}", day)
         self.key = StructType.fromDDL(key).names
         self._rules = {name: F.sum(name) for name in self.columns if name not in self.key} | dict(rules or {})
@@ -210,7 +180,7 @@ class AggregateTable(Table):
 
     def combined_with(self, rows: DataFrame, tag: str) -> DataFrame:
         """Give the table as it would be after the write of a batch, without writing it."""
-        parts = self._live_parts(without=tag)
+        parts = self._parts.live(without=tag)
         return self._merge(self._scan(parts).drop(PART).unionByName(rows), len(parts) + 1)
 
     def _combine(self, rows: DataFrame, from_start: bool) -> DataFrame:
@@ -221,10 +191,13 @@ class AggregateTable(Table):
 
 
 class UpsertTable(Table):
-    """A table with one row per key, in which the newest batch wins and absent keys keep their value."""
+    """A table with one row per key, in which the newest batch wins and absent keys keep their value.
+
+    `key` and `values` are the two halves of the schema; the key includes `day`, if there is one. A batch
+    holds each key at most once.
+    """
 
     def __init__(self, spark: SparkSession, path: str, key: str, values: str, day: str | None = None):
-        """`key` and `values` are the two halves of the schema. The key includes `day`, if there is one."""
         super().__init__(spark, path, f"{key}, {values}, deleted boolean", day)
         self.key = StructType.fromDDL(key).names
         self.columns = self.schema.names[:-1]
@@ -232,15 +205,15 @@ class UpsertTable(Table):
     def replace(self, outdated: DataFrame, rows: DataFrame, tag: str) -> DataFrame:
         """Upsert `rows` and, in the same write, delete the keys of `outdated` that are not among them."""
         gone = outdated.select(*self.key).join(rows, self.key, "left_anti").withColumn("deleted", F.lit(True))
-        return self.write(rows.withColumn("deleted", F.lit(False)).unionByName(gone, allowMissingColumns=True), tag)
+        changes = rows.withColumn("deleted", F.lit(False)).unionByName(gone, allowMissingColumns=True)
+        return self.write(changes, tag)
 
-    def _store(self, rows: DataFrame, first: int, last: int, tag: str) -> Part:
-        flagged = rows if "deleted" in rows.columns else rows.withColumn("deleted", F.lit(False))
-        return super()._store(flagged, first, last, tag)
+    def _store(self, rows: DataFrame, part: Part) -> None:
+        super()._store(rows if "deleted" in rows.columns else rows.withColumn("deleted", F.lit(False)), part)
 
     def _combine(self, rows: DataFrame, from_start: bool) -> DataFrame:
         values = F.struct(*[name for name in self.schema.names if name not in self.key])
-        newest = rows.groupBy(*self.key).agg(F.max_by(values, PART).alias("newest")).select(*self.key, "newest.*")
+        newest = rows.groupBy(*self.key).agg(F.max_by(values, PART).alias("row")).select(*self.key, "row.*")
         return newest.where(~F.col("deleted")) if from_start else newest
 
     def _merge(self, rows: DataFrame, part_count: int) -> DataFrame:

@@ -20,7 +20,8 @@ class Gauge:
 
     def __init__(self, spark: SparkSession, output: str, name: str):
         self.name, self.column = name, name.lower()
-        self.intervals = AggregateTable(spark, f"{output}/intervals", "interval_start timestamp", f"{self.column} bigint")
+        count = f"{self.column} bigint"
+        self.intervals = AggregateTable(spark, f"{output}/intervals", "interval_start timestamp", count)
         self.current = VersionedCells(spark, f"{output}/current")
 
     def add(self, counts: DataFrame, tag: str) -> DataFrame:

@@ -55,7 +55,7 @@ class VisitorDayDetail(AccessJob):
         super().__init__(spark, output)
         self.detail = DetailCells(spark, f"{output}/detail")
         if opening is not None:
-            self.detail.load(opening)
+            self.detail.open_with(opening)
 
     def add(self, lines: DataFrame, tag: str) -> DataFrame:
         with cached(cells.detail_cells(visitor_hits(lines, "day"))) as touched:

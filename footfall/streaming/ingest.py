@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import day_of
-from footfall.operators.decode import ACCESS_FIELDS, MESSAGE_ID, decode_access
-from footfall.scratch import cached
+from footfall.operators.decode import ACCESS_FIELDS, decode_access
 from footfall.sinks.tables import Table
 from footfall.streaming.job import AccessJob, StreamJob
 
@@ -22,15 +21,14 @@ class TopicLanding(StreamJob):
             "feed string, topic string, shard_no bigint, log_offset bigint, line string, "
             "received_at timestamp, arrival_day date"
         )
-        self.messages = Table(spark, f"{output}/messages", schema, day="arrival_day", within=["feed"])
+        layout = ["feed", "arrival_day"]
+        self.messages = Table(spark, f"{output}/messages", schema, day="arrival_day", partition_by=layout)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return source.withColumn("arrival_day", day_of("received_at")).select(*self.messages.columns)
 
     def apply(self, batch: DataFrame, tag: str) -> DataFrame:
-        with cached(batch):
-            fresh = self.messages.unseen(batch.distinct(), [*reversed(MESSAGE_ID), "feed"], tag)
-            return self.messages.write(fresh, tag)
+        return self.messages.write_unseen(batch, ["log_offset", "shard_no", "topic", "feed"], tag)
 
     def result(self) -> DataFrame:
         return self.messages.read()
@@ -48,7 +46,7 @@ class AccessLogIngest(AccessJob):
             "ip string, ts timestamp, request string, status int, bytes_sent bigint, referer string, "
             "browser string, agent_ip string, day date"
         )
-        self.lines = Table(spark, f"{output}/lines", schema, day="day")
+        self.lines = Table(spark, f"{output}/lines", schema, day="day", partition_by=["day"])
 
     def check(self, source: DataFrame) -> DataFrame:
         return decode_access(source.withColumnRenamed("topic", "file_name"))

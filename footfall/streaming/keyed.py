@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.clock import day_of
 from footfall.operators import cells, counters
-from footfall.sinks.cells import OPENING, VersionedCells
+from footfall.sinks.cells import VersionedCells
 from footfall.sinks.tables import AggregateTable, Table
 from footfall.sources.tables import CELL_PUT, COUNTER_DELTA
 from footfall.streaming.job import CheckedJob
@@ -47,15 +47,14 @@ class CounterIncrements(CheckedJob):
         self.counters = AggregateTable(
             spark, f"{output}/counters", "row_key string, counter_name string", "total bigint, increments bigint"
         )
-        if opening is not None and self.counters.is_new():
-            self.counters.write(opening.withColumn("increments", F.lit(0)), OPENING)
+        if opening is not None:
+            self.counters.open_with(opening.withColumn("increments", F.lit(0)))
 
     def check(self, source: DataFrame) -> DataFrame:
         return counters.check_deltas(source)
 
     def add(self, deltas: DataFrame, tag: str) -> DataFrame:
-        offered = deltas.distinct().withColumn("day", day_of("sent_at"))
-        fresh = self.applied.write(self.applied.unseen(offered, ["delta_id"], tag), tag)
+        fresh = self.applied.write_unseen(deltas.withColumn("day", day_of("sent_at")), ["delta_id"], tag)
         sums = fresh.groupBy(*counters.COUNTER_KEY).agg(
             F.sum("delta").alias("total"), F.count("*").alias("increments")
         )

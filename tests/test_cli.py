@@ -35,7 +35,8 @@ def test_a_batch_job_takes_tables_as_paths(run, odd_site, tmp_path):
 
 
 def test_a_stream_runs_once_and_its_result_can_be_read_later(run, odd_site, tmp_path):
-    feeds = [part for feed in ("access", "forum") for part in ("--feed", feed, table_path(odd_site, f"{feed}_messages"))]
+    access, forum = (table_path(odd_site, name) for name in ("access_messages", "forum_messages"))
+    feeds = ["--feed", "access", access, "--feed", "forum", forum]
     output = ["--output", tmp_path / "output"]
     run("stream", "topic_landing", *feeds, *output, "--progress", tmp_path / "progress", "--once")
     assert_matches_sql(run("result", "topic_landing", *output), odd_site, "topic_landing_stream")
@@ -49,7 +50,8 @@ def count_and_ask_to_stop(batch: DataFrame) -> DataFrame:
 def test_a_live_stream_finishes_its_batch_on_sigterm(run, odd_site, tmp_path, spark):
     source = table_path(odd_site, "forum_messages")
     folders = ["--output", tmp_path / "output", "--progress", tmp_path / "progress"]
-    shown = run("stream", "source_preview", "--source", source, *folders, "--operator", f"{__name__}:count_and_ask_to_stop")
+    operator = f"{__name__}:count_and_ask_to_stop"
+    shown = run("stream", "source_preview", "--source", source, *folders, "--operator", operator)
     assert rows(shown) == [(0, f'{{"count":{spark.read.parquet(source).count()}}}')]
 
 

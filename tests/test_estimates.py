@@ -29,7 +29,9 @@ def test_visitor_sketches_merge_into_weeks_and_months(spark, site):
 
 
 def test_a_day_sketch_stays_small_and_accurate_for_many_visitors(spark):
-    lines = spark.range(600_000).selectExpr("date_add('2024-03-04', int(id % 7)) AS day", "string(id % 250000) AS agent_ip")
+    lines = spark.range(600_000).selectExpr(
+        "date_add('2024-03-04', int(id % 7)) AS day", "string(id % 250000) AS agent_ip"
+    )
     daily = sketches.daily_visitor_sketches(lines)
     assert max(len(row.visitors) for row in daily.collect()) < 17_000
     week = sketches.roll_up_sketches(daily).where("grain = 'week'").first()

@@ -77,8 +77,8 @@ def test_anonymous_viewers_are_one_user_and_actions_match_exactly(spark):
 
 def test_columns_of_a_row_are_written_independently(spark):
     writes = [("d", "UV", "2"), ("d", "PV", "5"), ("d", "PV", "6"), ("e", "UV", "1")]
-    puts = frame(spark, "cell_puts", [(n, row, "info", name, value, NOON) for n, (row, name, value) in enumerate(writes)])
-    table = cells.upsert(frame(spark, "stored_cells", []), puts)
+    puts = [(number, row, "info", name, value, NOON) for number, (row, name, value) in enumerate(writes)]
+    table = cells.upsert(frame(spark, "stored_cells", []), frame(spark, "cell_puts", puts))
     figures = cells.numeric_columns(table, "info", ["PV", "UV"])
     assert rows(figures.select("row_key", "pv", "uv")) == [("d", 6, 2), ("e", None, 1)]
     first = cells.first_cells(table).select("row_key", "qualifier", "cell_value")

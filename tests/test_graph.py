@@ -24,7 +24,7 @@ def test_page_rank_with_a_hub_and_dead_ends(spark, small_hot_keys):
     expected = np.full(30, 1 / 30)
     for _ in range(6):
         expected = 0.15 / 30 + 0.85 * expected @ matrix
-    scores = [score for _, score in rows(graph.page_rank(edges(spark, pairs), iterations=6))]
+    scores = [score for _, score in rows(graph.page_rank(edges(spark, pairs), unused_id=-1, iterations=6))]
     assert scores == pytest.approx(expected, rel=1e-12)
 
 
@@ -42,7 +42,8 @@ def test_nothing_is_reached_from_a_start_outside_the_graph(spark):
 
 def test_components_of_a_long_chain_a_star_and_loops(spark, small_hot_keys):
     chain = random.Random(0).sample(range(500), 500)
-    pairs = [*zip(chain, chain[1:]), *[(1050, leaf) for leaf in range(1000, 1050)], (2000, 2000), (3001, 3000), (3000, 3001)]
+    pairs = [*zip(chain, chain[1:]), *[(1050, leaf) for leaf in range(1000, 1050)]]
+    pairs += [(2000, 2000), (3001, 3000), (3000, 3001)]
     expected = [(node, 0, 500) for node in range(500)] + [(node, 1000, 51) for node in range(1000, 1051)]
     expected += [(2000, 2000, 1), (3000, 3000, 2), (3001, 3000, 2)]
     assert rows(graph.components(edges(spark, pairs))) == expected

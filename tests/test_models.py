@@ -42,8 +42,10 @@ def test_robot_scores(spark, sample_site, tmp_path):
     scores = rows(score_robots(log, labels, LABEL_CUTOFF, tmp_path))
     expected = query_rows(
         sample_site,
-        """SELECT agent_ip, hits, bool_or(is_bot) FILTER (epoch(reviewed_at) < epoch(DATE '2024-03-18')), bool_or(is_bot)
-        FROM (SELECT agent_ip, count(*) AS hits FROM access_lines GROUP BY ALL) LEFT JOIN visitor_labels USING (agent_ip)
+        """SELECT agent_ip, hits, bool_or(is_bot) FILTER (epoch(reviewed_at) < epoch(DATE '2024-03-18')),
+            bool_or(is_bot)
+        FROM (SELECT agent_ip, count(*) AS hits FROM access_lines GROUP BY ALL)
+        LEFT JOIN visitor_labels USING (agent_ip)
         GROUP BY ALL""",
     )
     assert [row[:3] for row in scores] == [row[:3] for row in expected]
@@ -89,7 +91,8 @@ def test_the_forecast_beats_each_channels_mean(spark, sample_site, tmp_path):
     log = read_table(spark, sample_site, "forum_messages")
     forecast = rows(forecast_views(log, FIRST_DAY, CUTOFF, tmp_path))
     hourly = query_rows(
-        sample_site, "SELECT channel, date_trunc('hour', ts), count(*) FROM forum_events WHERE action = 'View' GROUP BY ALL"
+        sample_site,
+        "SELECT channel, date_trunc('hour', ts), count(*) FROM forum_events WHERE action = 'View' GROUP BY ALL",
     )
     actual, means = defaultdict(int), defaultdict(float)
     for channel, hour, views in hourly:
@@ -173,8 +176,8 @@ def test_suggestions_on_odd_rows_with_hot_keys(spark, odd_site, tmp_path, small_
 
 
 def test_a_user_who_has_read_almost_everything_gets_the_rest(spark, tmp_path):
-    pages_read = {1: range(40), 2: range(38), 3: range(1)}
-    lines = [forum_line(datetime(2024, 1, 1 + page % 28), user, page) for user in pages_read for page in pages_read[user]]
+    read = {1: range(40), 2: range(38), 3: range(1)}
+    lines = [forum_line(datetime(2024, 1, 1 + page % 28), user, page) for user in read for page in read[user]]
     suggestions = recommend_pages(messages(spark, lines), CUTOFF, tmp_path)
     assert rows(suggestions.where("user_id < 3").select("user_id", "page_id")) == [(2, 38), (2, 39)]
     assert suggestions.where("user_id = 3").count() == 10

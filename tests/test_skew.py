@@ -17,7 +17,8 @@ from tests.sites import frame
 def skewed(spark, small_hot_keys):
     """Rows with a hot key, a hot null key and many small ones, in a session that keeps its tasks apart."""
     choose = random.Random(0)
-    data = [(choose.choice(["hot", None, f"key-{choose.randrange(60)}"]), value) for value in choose.sample(range(9999), 600)]
+    values = choose.sample(range(9999), 600)
+    data = [(choose.choice(["hot", None, f"key-{choose.randrange(60)}"]), value) for value in values]
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield frame(spark, "key string, value bigint", data).repartition(3)
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
@@ -43,6 +44,12 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
     assert rows(skew.salted_join(skewed, lookup, ["key"], how)) == rows(skewed.join(lookup, "key", how))
 
 
+def test_a_salted_join_matches_keys_of_different_widths(spark, small_hot_keys):
+    many = spark.range(100).withColumn("key", F.lit(7).cast("long"))
+    one = spark.range(1).select(F.lit(7).cast("int").alias("key"))
+    assert skew.salted_join(many, one, ["key"]).count() == 100
+
+
 def test_rows_are_numbered_within_each_key(skewed):
     expected = {(key, value, n) for key, values in values_by_key(skewed).items() for n, value in enumerate(values)}
     numbered = rows(skew.number_rows(skewed, ["key"], ["value"], "n"))

@@ -1,5 +1,6 @@
 """The tables that streams write to."""
 
+import re
 from datetime import date, datetime
 from pathlib import Path
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import day_of
-from footfall.sinks import tables
+from footfall.sinks import parts
 from footfall.sinks.folder import Folder
 from footfall.sinks.tables import AggregateTable, Table, UpsertTable
 from tests.compare import rows
@@ -26,7 +27,7 @@ def folders(path: Path) -> set[str]:
 
 @pytest.fixture
 def frequent_folds(monkeypatch):
-    monkeypatch.setattr(tables, "FOLD_SPANS", (4, 2))
+    monkeypatch.setattr(parts, "FOLD_SPANS", (4, 2))
 
 
 @pytest.mark.parametrize(
@@ -76,7 +77,7 @@ def test_a_deleted_key_stays_deleted_through_folds(spark, tmp_path, frequent_fol
 
 
 def test_a_run_removes_only_the_parts_that_it_wrote(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "READER_GRACE", 0)
+    monkeypatch.setattr(parts, "READER_GRACE", 0)
     Table(spark, tmp_path, "name string, total bigint").write(counts(spark, a=1), "earlier-run")
     inherited = folders(tmp_path)
 
@@ -92,17 +93,23 @@ def test_a_run_removes_only_the_parts_that_it_wrote(spark, tmp_path, monkeypatch
     assert rows(table.read()) == [("c", 1), ("d", 1)]
 
 
-def test_a_lookup_lists_only_the_days_that_it_needs(spark, tmp_path):
+def test_a_lookup_reads_only_the_days_that_it_needs(spark, tmp_path, capsys, frequent_folds):
     def visits(*days: int):
         times = frame(spark, "ts timestamp, hits bigint", [(datetime(2024, 3, day), 1) for day in days])
         return times.withColumn("day", day_of("ts"))
 
     table = AggregateTable(spark, tmp_path / "with space", "ts timestamp, day date", "hits bigint", day="day")
-    table.write(visits(1, 2, 3), "first")
-    table.write(visits(2, 4), "second")
+    table.open_with(visits(1, 2, 3))
+    for number in range(4):
+        table.write(visits(2, 4), f"batch-{number}")
     found = table.lookup(visits(2, 9), ["ts"])
-    assert rows(found) == [(datetime(2024, 3, 2), date(2024, 3, 2), 2)]
-    assert {Path(file).parent.name for file in found.inputFiles()} == {"day=2024-03-02"}
+    assert rows(found) == [(datetime(2024, 3, 2), date(2024, 3, 2), 5)]
+
+    # The opening and the folded batches are pruned by folder, the newest batch by its statistics.
+    *pruned, newest = sorted(folder.name for folder in {Path(file).parent for file in found.inputFiles()})
+    assert pruned == ["day=2024-03-02", "day=2024-03-02"] and newest.endswith("batch-3")
+    found.explain("formatted")
+    assert re.search(r"PushedFilters: .*In\(day, .*GreaterThanOrEqual\(ts", capsys.readouterr().out)
     assert rows(table.lookup(visits(), ["ts"])) == []
 
 
