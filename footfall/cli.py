@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall import catalog
 from footfall.operators.decode import union_feeds
 from footfall.session import build_session
+from footfall.sinks.folder import Folder
 from footfall.sources.streams import open_stream
 from footfall.streaming.job import PREVIEW_ROWS, stop_gracefully
 
@@ -96,10 +97,16 @@ def _call(spark: SparkSession, arguments: argparse.Namespace):
     values = {"spark": spark} if "spark" in inspect.signature(arguments.target).parameters else {}
     for parameter, kind in _parameters(arguments.target):
         value = getattr(arguments, parameter.name)
-        values[parameter.name] = spark.read.parquet(value) if kind is DataFrame and value is not None else value
+        values[parameter.name] = _read(spark, value) if kind is DataFrame and value is not None else value
     return arguments.target(**values)
 
 
+def _read(spark: SparkSession, path: str) -> DataFrame:
+    if Folder(spark, path).committed():
+        raise SystemExit(f"{path} holds several versions. Name a table of one release, or use `result --save` first.")
+    return spark.read.parquet(path)
+
+
 def _result(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return _call(spark, arguments).result()
 

@@ -28,5 +28,8 @@ def has_no_referer(referer: Column) -> Column:
 def referrer_host(referer: Column) -> Column:
     """Give a web referer's host in lower case, `(direct)` without a referer and `(other)` for junk."""
     host = F.regexp_extract(referer, r"^(?i:https?)://([^/:?#]*)", 1)
-    lowered = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+    # Only ASCII letters are lowered. `lower` is much faster than `translate`, and the same for ASCII text.
+    lowered = F.when(F.length(host) == F.octet_length(host), F.lower(host)).otherwise(
+        F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+    )
     return F.when(host != "", lowered).when(has_no_referer(referer), DIRECT).otherwise(OTHER)

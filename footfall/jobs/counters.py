@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.clock import instant
 from footfall.operators import counters
-from footfall.operators.decode import rejected
+from footfall.operators.decode import accepted, rejected
 from footfall.scratch import cached
 from footfall.sinks.releases import new_release
 
@@ -19,16 +19,25 @@ class TotalsChanged(RuntimeError):
 def compact_counter_log(snapshot: DataFrame, log: DataFrame, cutoff: datetime, output: str) -> DataFrame:
     """Fold the increments sent before `cutoff` (UTC unless it says otherwise) into a new snapshot.
 
-    The new `snapshot`, the remaining `log` and a `quarantine` of invalid increments become one release,
-    after the written files have been checked against the input. A snapshot therefore only ever appears
-    with the log that belongs to it, and nothing is folded twice. Retries are recognised only within a
-    log, so the cutoff should lie further back than any sender retries.
+    The new `snapshot`, the remaining `log` and a `quarantine` become one release, after the written files
+    have been checked against the input. A snapshot records its cutoff. When it is compacted again, any
+    increment from before that time may be in it already and is quarantined as `before_snapshot`, so
+    neither an old log nor a late retry is ever folded twice.
     """
-    with cached(counters.applicable(log)) as increments, new_release(log.sparkSession, output) as release:
-        release.write("quarantine", rejected(counters.check_deltas(log)))
-        folded = counters.totals(snapshot, increments, before=cutoff).withColumn("cutoff", instant(cutoff))
-        new_snapshot = release.write("snapshot", folded)
-        new_log = release.write("log", increments.where(F.col("sent_at") >= instant(cutoff)))
+    checked, new_cutoff = counters.check_deltas(log.select(*counters.DELTA_COLUMNS)), instant(cutoff)
+    if "cutoff" in snapshot.columns:
+        micros = snapshot.select(F.unix_micros(F.max("cutoff"))).first()[0]
+        old_cutoff = F.timestamp_micros(F.lit(micros).cast("long"))
+        too_old = F.when(F.col("sent_at") < old_cutoff, "before_snapshot")
+        checked = checked.withColumn("reject_reason", F.coalesce("reject_reason", too_old))
+        new_cutoff = F.greatest(new_cutoff, old_cutoff)
+
+    is_due = F.col("sent_at") < new_cutoff
+    with cached(accepted(checked).distinct()) as increments, new_release(log.sparkSession, output) as release:
+        release.write("quarantine", rejected(checked))
+        folded = counters.totals(snapshot, increments.where(is_due))
+        new_snapshot = release.write("snapshot", folded.withColumn("cutoff", new_cutoff))
+        new_log = release.write("log", increments.where(~is_due))
         _verify(snapshot, increments, new_snapshot, new_log)
     return counters.pending_summary(new_snapshot, new_log)
 

@@ -1,11 +1,9 @@
 """Running counters: opening balances, and a log of increments in which retries share a `delta_id`."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import day_of, instant
+from footfall.functions.clock import day_of
 from footfall.operators.decode import accepted
 from footfall.operators.skew import salted_join
 
@@ -36,12 +34,9 @@ def lookup_counters(counters: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def totals(counters: DataFrame, increments: DataFrame, before: datetime | None = None) -> DataFrame:
-    """Add `applicable` increments, or only those sent `before` a time, to opening balances."""
-    amount = F.col("delta")
-    if before is not None:
-        amount = F.when(F.col("sent_at") < instant(before), amount).otherwise(0)
-    entries = counters.select(*COUNTER_KEY, "total").union(increments.select(*COUNTER_KEY, amount))
+def totals(counters: DataFrame, increments: DataFrame) -> DataFrame:
+    """Add `applicable` increments to opening balances."""
+    entries = counters.select(*COUNTER_KEY, "total").union(increments.select(*COUNTER_KEY, "delta"))
     return entries.groupBy(*COUNTER_KEY).agg(F.sum("total").alias("total"))
 
 

@@ -75,8 +75,11 @@ def rejected(checked: DataFrame) -> DataFrame:
 
 def access_lines(messages: DataFrame, day: date | None = None) -> DataFrame:
     """Give the valid lines of access messages: all of them, or those of one day whenever they arrived."""
-    lines = accepted(decode_access(messages))
-    return lines if day is None else lines.where(F.col("day") == day)
+    if day is None:
+        return accepted(decode_access(messages))
+    # A glance for the day of the month spares most lines the decoding.
+    plausible = messages.where(F.substring_index("line", "\t", 2).contains(f"{day.day}/"))
+    return access_lines(plausible).where(F.col("day") == day)
 
 
 def forum_events(messages: DataFrame) -> DataFrame:

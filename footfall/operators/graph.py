@@ -11,7 +11,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.skew import HotKeys, salted_join, shuffle_partitions, with_share
+from footfall.operators.skew import HotKeys, salted_join, with_share
 from footfall.scratch import cached, checkpoint, materialize
 
 ITERATIONS_PER_CHECKPOINT = 5
@@ -129,14 +129,14 @@ def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
 
 @contextmanager
 def _resident(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Cache edges by source, and give a function that joins them to a table of values per `node`.
+    """Cache stored edges by source, and give a function that joins them to a table of values per `node`.
 
     Adaptive execution is off meanwhile. It would plan the rest of the loop anew after every iteration,
     and with the partitions fixed and the hubs salted it has nothing to improve.
     """
     spark = edges.sparkSession
     hubs = HotKeys(edges, ["source"])
-    partitioned = hubs.scatter(edges).repartition(shuffle_partitions(spark), *hubs.salted_keys)
+    partitioned = hubs.scatter(edges).repartition(edges.rdd.getNumPartitions(), *hubs.salted_keys)
     adaptive = spark.conf.get(ADAPTIVE)
     spark.conf.set(ADAPTIVE, "false")
     try:

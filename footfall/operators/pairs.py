@@ -129,8 +129,9 @@ def _candidate_pairs(listed: DataFrame, threshold: float) -> DataFrame:
         return at_least(both_sizes * (threshold / (1 + threshold)))
 
     def witnesses(size: Column) -> Column:
-        # Two popular sets nearly always share someone, so larger sets must show more early matches.
-        return at_least(size * (threshold / 2))
+        # Two popular sets nearly always share someone, so large sets must show more early matches.
+        # Small sets show one, which keeps their prefixes short and widespread members out of them.
+        return at_least(size * (threshold / 8))
 
     size, position = F.col("size"), F.col("position")
     small = listed.where(position < size - overlap_needed(2 * size) + witnesses(size)).alias("s")

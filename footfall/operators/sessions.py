@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import MINUTE, day_of, interval_no, midnight_of, plus_seconds, seconds_between
-from footfall.operators.decode import EVENT_ORDER, identified, is_registration, page_requests
+from footfall.operators.decode import EVENT_ORDER, MESSAGE_ID, identified, is_registration, page_requests
 from footfall.scratch import materialize
 
 SESSION_GAP = 30 * MINUTE
@@ -108,38 +108,36 @@ def peak_concurrency(sessions: DataFrame) -> DataFrame:
 
 def landing_exit_pages(lines: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """Count for every path its views and the visits that start there, end there and see nothing else."""
-    requests = page_requests(lines).select(
-        "agent_ip", interval_no("ts", gap).alias("slot"), "path", F.struct(*EVENT_ORDER, "path").alias("step")
-    )
-    # One scan gives both the views of each path and the two ends of each slot.
+    # One scan tallies each request twice: under its visitor's slot, and with no slot under its path.
+    step = F.struct(*EVENT_ORDER, "path").alias("step")
+    in_slot = F.struct(F.col("agent_ip").alias("key"), interval_no("ts", gap).alias("slot"), step)
+    on_path = F.struct(F.col("path").alias("key"), F.lit(None).alias("slot"), F.lit(None).alias("step"))
     tallies = materialize(
-        requests.groupingSets([["agent_ip", "slot"], ["path"]], "agent_ip", "slot", "path").agg(
-            F.count("*").alias("hits"), F.min("step").alias("first"), F.max("step").alias("last")
-        )
-    )
-    in_order = Window.partitionBy("agent_ip").orderBy("slot")
-    silence_before = seconds_between(F.lag("last.ts").over(in_order), "first.ts")
-    silence_after = seconds_between("last.ts", F.lead("first.ts").over(in_order))
-    edges = tallies.where(F.isnull("path")).withColumns(
-        {
-            "enters": F.coalesce(silence_before > gap, F.lit(True)),
-            "leaves": F.coalesce(silence_after > gap, F.lit(True)),
-        }
+        page_requests(lines)
+        .select(F.inline(F.array(in_slot, on_path)))
+        # Spark sorts for this aggregate, and a leading hash settles nearly every comparison at once.
+        .groupBy(F.xxhash64("key", "slot").alias("hash"), "key", "slot")
+        .agg(F.count("*").alias("hits"), F.min("step").alias("first"), F.max("step").alias("last"))
+        .select("key", "slot", "hits", *[F.col(end).dropFields(*MESSAGE_ID).alias(end) for end in ("first", "last")])
     )
-    bounces = F.col("enters") & F.col("leaves") & (F.col("hits") == 1)
-    ends = edges.select(
-        F.posexplode(F.array("first.path", "last.path")).alias("end", "path"), "enters", "leaves", "hits"
+    in_order = Window.partitionBy("key").orderBy("slot")
+    enters = F.coalesce(seconds_between(F.lag("last.ts").over(in_order), "first.ts") > gap, F.lit(True))
+    leaves = F.coalesce(seconds_between("last.ts", F.lead("first.ts").over(in_order)) > gap, F.lit(True))
+    slot_ends = (
+        tallies.where(F.isnotnull("slot"))
+        .withColumns({"enters": enters, "leaves": leaves})
+        .select(F.posexplode(F.array("first.path", "last.path")).alias("end", "path"), "enters", "leaves", "hits")
     )
-    views = tallies.where(F.isnotnull("path")).select("path", F.col("hits").alias("pv"))
-    at_start, at_end = F.col("end") == 0, F.col("end") == 1
+    views = tallies.where(F.isnull("slot")).select(F.col("key").alias("path"), F.col("hits").alias("pv"))
+    is_entrance = (F.col("end") == 0) & F.col("enters")
     return (
-        views.unionByName(ends, allowMissingColumns=True)
+        views.unionByName(slot_ends, allowMissingColumns=True)
         .groupBy("path")
         .agg(
             F.sum("pv").alias("pv"),
-            F.count_if(at_start & F.col("enters")).alias("entrances"),
-            F.count_if(at_end & F.col("leaves")).alias("exits"),
-            F.count_if(at_start & bounces).alias("bounces"),
+            F.count_if(is_entrance).alias("entrances"),
+            F.count_if((F.col("end") == 1) & F.col("leaves")).alias("exits"),
+            F.count_if(is_entrance & F.col("leaves") & (F.col("hits") == 1)).alias("bounces"),
         )
         .withColumn("bounce_rate", F.try_divide("bounces", "entrances"))
     )

@@ -9,7 +9,6 @@ Small parts are folded into larger ones as they pile up. A table has one writer
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
-from functools import reduce
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -105,8 +104,9 @@ class Table:
 
     def _scan(self, parts: list[Part], days: Sequence[date] | None = None) -> DataFrame:
         """Read parts, with the name of each row's part in the column `PART`."""
-        reader = self.spark.read.schema(StructType(list(self.schema)).add(PART, "string"))
-        scans = []
+        schema = StructType(list(self.schema)).add(PART, "string")
+        reader = self.spark.read.schema(schema).option("basePath", self._parts.folder.path)
+        rows = self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
         for layout, alike in groupby(parts, self._layout):
             if days is not None and layout:
                 levels = [f"{name}={_any_of(days) if name == self.day else '*'}" for name in layout]
@@ -114,8 +114,7 @@ class Table:
             else:
                 paths = [self._parts.location(part) for part in alike]
             if paths:
-                scans.append(reader.option("basePath", self._parts.folder.path).parquet(*paths))
-        rows = reduce(lambda left, right: left.unionByName(right), scans or [reader.parquet().limit(0)])
+                rows = rows.unionByName(reader.parquet(*paths))
         return rows if days is None else rows.where(F.col(self.day).isin(*days))
 
     def _scan_near(self, probe: DataFrame, column: str, parts: list[Part]) -> DataFrame:

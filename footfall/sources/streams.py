@@ -119,7 +119,8 @@ def open_stream(spark: SparkSession, address: str, schema: str = MESSAGE) -> Dat
 
 
 def _file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    # By default Spark skips a file that is a week older than the newest one, such as a restored log.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch is not None:
-        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)

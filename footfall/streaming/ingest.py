@@ -25,7 +25,9 @@ class TopicLanding(StreamJob):
         self.messages = Table(spark, f"{output}/messages", schema, day="arrival_day", partition_by=layout)
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return source.withColumn("arrival_day", day_of("received_at")).select(*self.messages.columns)
+        offset = F.coalesce("log_offset", F.raise_error("Without an offset, a message looks like its redelivery."))
+        dated = source.withColumns({"log_offset": offset, "arrival_day": day_of("received_at")})
+        return dated.select(*self.messages.columns)
 
     def apply(self, batch: DataFrame, tag: str) -> DataFrame:
         return self.messages.write_unseen(batch, ["log_offset", "shard_no", "topic", "feed"], tag)

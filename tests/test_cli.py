@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from footfall import cli
+from footfall.sinks.tables import Table
 from footfall.sources.tables import table_path
 from tests.compare import assert_matches_sql, rows, sql_rows
 
@@ -42,6 +43,12 @@ def test_a_stream_runs_once_and_its_result_can_be_read_later(run, odd_site, tmp_
     assert_matches_sql(run("result", "topic_landing", *output), odd_site, "topic_landing_stream")
 
 
+def test_a_stream_table_is_not_taken_for_bare_parquet(run, spark, tmp_path):
+    Table(spark, tmp_path / "cells", "id bigint").write(spark.range(1), "batch")
+    with pytest.raises(SystemExit, match="several versions"):
+        run("job", "export_wide_rows", "--stored", tmp_path / "cells", "--output", tmp_path / "output")
+
+
 def count_and_ask_to_stop(batch: DataFrame) -> DataFrame:
     os.kill(os.getpid(), signal.SIGTERM)
     return batch.groupBy().count()

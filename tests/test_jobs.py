@@ -108,6 +108,14 @@ def test_compacting_again_folds_nothing_twice(spark, odd_site, tmp_path):
     assert log.isEmpty()
 
 
+def test_the_old_log_is_not_folded_into_the_new_snapshot_again(spark, odd_site, tmp_path):
+    log, cutoff = read_table(spark, odd_site, "counter_deltas"), datetime(2024, 3, 4)
+    compact_counter_log(read_table(spark, odd_site, "stored_counters"), log, cutoff, tmp_path)
+    again = compact_counter_log(latest_release(spark, tmp_path).read("snapshot"), log, cutoff, tmp_path)
+    assert_matches_sql(again, odd_site, "counter_log_compaction")
+    assert ("before_snapshot",) in rows(latest_release(spark, tmp_path).read("quarantine").select("reject_reason"))
+
+
 def test_a_compaction_that_loses_increments_is_not_published(spark, odd_site, tmp_path, monkeypatch):
     write = Release.write
     monkeypatch.setattr(Release, "write", lambda self, name, data: write(self, name, data.where(F.lit(name != "log"))))

@@ -5,10 +5,13 @@ All lines are made up for the tests.
 
 import gzip
 import json
+import os
 import threading
 import time
 from datetime import date, datetime, timedelta
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from footfall.operators.decode import union_feeds
@@ -137,7 +140,15 @@ def test_landing_the_same_input_again_adds_nothing(spark, tmp_path):
     assert all("/feed=access/arrival_day=2024-02-13/" in file for file in landed.inputFiles())
 
 
-def test_log_files_are_loaded_once_each(spark, tmp_path):
+def test_landing_refuses_a_source_without_offsets(spark, tmp_path):
+    (tmp_path / "logs").mkdir()
+    (tmp_path / "logs" / "a.log").write_text("same\nsame\n")
+    source = union_feeds({"files": text_stream(spark, str(tmp_path / "logs"))})
+    with pytest.raises(StreamingQueryException, match="offset"):
+        ingest.TopicLanding(spark, tmp_path / "output").catch_up(source, tmp_path / "progress")
+
+
+def test_log_files_are_loaded_once_each_however_old_they_are(spark, tmp_path):
     logs = tmp_path / "logs"
     logs.mkdir()
     job = ingest.AccessLogIngest(spark, tmp_path / "output")
@@ -145,6 +156,7 @@ def test_log_files_are_loaded_once_each(spark, tmp_path):
     (logs / "a.log").write_text(access_line(NOON, "茶") + "\n\n", encoding="utf-8")
     job.catch_up(text_stream(spark, str(logs)), tmp_path / "progress")
     (logs / "b.log.gz").write_bytes(gzip.compress(f"No match!!!\r\n{access_line(after(9), 'b', size='-')}".encode()))
+    os.utime(logs / "b.log.gz", (1, 1))
     loaded = job.catch_up(text_stream(spark, str(logs)), tmp_path / "progress")
 
     assert rows(loaded) == [(date(2024, 3, 5), 2, 512, NOON, after(9))]
