@@ -15,7 +15,10 @@ from footfall.operators.skew import HotKeys, salted_join, with_share
 from footfall.scratch import cached, checkpoint, materialize
 
 ITERATIONS_PER_CHECKPOINT = 5
-ADAPTIVE = "spark.sql.adaptive.enabled"
+
+# A loop uses all cores, unless that gives a task fewer or more edges than this.
+MIN_EDGES_PER_TASK = 10_000
+MAX_EDGES_PER_TASK = 2_000_000
 
 
 def propagate(edges: DataFrame, constant: DataFrame, start: DataFrame, iterations: int) -> DataFrame:
@@ -29,9 +32,9 @@ def propagate(edges: DataFrame, constant: DataFrame, start: DataFrame, iteration
         for done in range(1, iterations + 1):
             entries = follow(values).select(*passed_on).unionByName(constant)
             values = entries.groupBy("node").agg(F.sum("value").alias("value"))
-            if done % ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
+            if done % ITERATIONS_PER_CHECKPOINT == 0 and done < iterations:
                 values = checkpoint(values)
-    return values
+        return materialize(values, edges.sparkSession)
 
 
 def page_rank(edges: DataFrame, unused_id: str | int, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -129,18 +132,18 @@ def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
 
 @contextmanager
 def _resident(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Cache stored edges by source, and give a function that joins them to a table of values per `node`.
+    """Cache edges by source, and give a function that joins them to a table of values per `node`.
 
-    Adaptive execution is off meanwhile. It would plan the rest of the loop anew after every iteration,
-    and with the partitions fixed and the hubs salted it has nothing to improve.
+    The joins run in a session of their own. Its shuffles have as many partitions as the edges, so each
+    iteration leaves the values where the next needs them. It has adaptive execution off, which would
+    plan the rest of the loop anew after every iteration and, with the hubs salted, improve nothing.
     """
-    spark = edges.sparkSession
+    loop = edges.sparkSession.newSession()
+    edges = materialize(edges, loop)
+    size = edges.count()
+    tasks = max(min(loop.sparkContext.defaultParallelism, size // MIN_EDGES_PER_TASK), 1 + size // MAX_EDGES_PER_TASK)
+    loop.conf.set("spark.sql.shuffle.partitions", tasks)
+    loop.conf.set("spark.sql.adaptive.enabled", "false")
     hubs = HotKeys(edges, ["source"])
-    partitioned = hubs.scatter(edges).repartition(edges.rdd.getNumPartitions(), *hubs.salted_keys)
-    adaptive = spark.conf.get(ADAPTIVE)
-    spark.conf.set(ADAPTIVE, "false")
-    try:
-        with cached(partitioned) as stored:
-            yield lambda values: hubs.join(stored, values.withColumnRenamed("node", "source").hint("shuffle_hash"))
-    finally:
-        spark.conf.set(ADAPTIVE, adaptive)
+    with cached(hubs.scatter(edges).repartition(*hubs.salted_keys)) as stored:
+        yield lambda values: hubs.join(stored, values.withColumnRenamed("node", "source").hint("shuffle_hash"))

@@ -81,7 +81,7 @@ def registration_chance(events: DataFrame, steps: int = 15, gap: int = SESSION_G
         )
     )
     # Chance flows against the direction of reading.
-    backwards = materialize(
+    backwards = (
         with_share(outcomes, ["page_id"], "views", "weight")
         .where(F.isnotnull("next_page"))
         .select(F.col("next_page").alias("source"), F.col("page_id").alias("target"), "weight")

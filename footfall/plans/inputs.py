@@ -1,6 +1,6 @@
 """How the ready-made queries get at a site's tables."""
 
-from collections.abc import Callable
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +9,8 @@ from footfall.scratch import new_folder
 from footfall.sources.tables import read_table
 from footfall.streaming.job import StreamJob
 
+Job = TypeVar("Job", bound=StreamJob)
+
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return access_lines(read_table(spark, data_dir, "access_messages"))
@@ -18,8 +20,13 @@ def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return forum_events(read_table(spark, data_dir, "forum_messages"))
 
 
-def backfill(job: Callable[..., StreamJob], source: DataFrame, **settings) -> DataFrame:
-    """Run a streaming job from scratch over all that a source holds, and give its result."""
-    spark = source.sparkSession
-    folder = new_folder(spark, job.__name__)
-    return job(spark, f"{folder}/output", **settings).catch_up(source, f"{folder}/progress")
+def caught_up(kind: type[Job], source: DataFrame, **settings) -> Job:
+    """Run a streaming job from scratch over all that a source holds."""
+    folder = new_folder(source.sparkSession, kind.__name__)
+    job = kind(source.sparkSession, f"{folder}/output", **settings)
+    job.catch_up(source, f"{folder}/progress")
+    return job
+
+
+def backfill(kind: type[StreamJob], source: DataFrame, **settings) -> DataFrame:
+    return caught_up(kind, source, **settings).result()

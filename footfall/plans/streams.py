@@ -7,7 +7,7 @@ from footfall.operators.decode import access_lines, forum_events, union_feeds
 from footfall.operators.forum import page_pv_uv
 from footfall.operators.tokens import token_counts
 from footfall.operators.traffic import daily_pv_uv
-from footfall.plans.inputs import backfill
+from footfall.plans.inputs import backfill, caught_up
 from footfall.sources.streams import ALL_FILES, stream_table
 from footfall.sources.tables import read_table
 from footfall.streaming import current, daily, forum, ingest, keyed, pages, tokens, windows
@@ -111,6 +111,11 @@ def token_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill(tokens.TokenWindows, stream_table(spark, data_dir, "token_lines"))
 
 
+def token_window_panes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unmerged five-second token counts of each ten-second window."""
+    return caught_up(tokens.TokenWindows, stream_table(spark, data_dir, "token_lines")).panes()
+
+
 def token_sliding_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts in three-second windows that start every second."""
     return backfill(tokens.SlidingTokenWindows, stream_table(spark, data_dir, "token_lines"))

@@ -1,5 +1,7 @@
 """Working space in the folder that all machines share, so that no result hangs on one executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -11,13 +13,18 @@ SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """Give the folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
+    """Give the folder named by `spark.checkpoint.dir`.
+
+    Only a local session may leave it unset, and then gets a temporary folder that goes when Python exits.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(SETTING, None) or context.getCheckpointDir()
     if folder is None:
         if not context.master.startswith("local"):
             raise ValueError(f"Set {SETTING} to a folder that every machine of the cluster can reach.")
-        folder = "file://" + tempfile.mkdtemp(prefix="footfall-")
+        temporary = tempfile.mkdtemp(prefix="footfall-")
+        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+        folder = f"file://{temporary}"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -34,12 +41,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now into Parquet, so that later steps prune its columns and know its real size."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, "step")
+def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` now into Parquet, so that later steps prune its columns and know its real size.
+
+    The result belongs to `session`, if one is given.
+    """
+    folder = new_folder(rows.sparkSession, "step")
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return (session or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

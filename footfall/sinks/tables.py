@@ -201,6 +201,14 @@ class UpsertTable(Table):
         self.key = StructType.fromDDL(key).names
         self.columns = self.schema.names[:-1]
 
+    def read(self, days: Sequence[date] | None = None, without: str | None = None) -> DataFrame:
+        # The oldest part is by far the largest. Taking the changed keys out of it need not shuffle it.
+        parts = self._parts.live(without)
+        base, changes = self._merge(self._scan(parts[:1], days), 1), self._scan(parts[1:], days)
+        same_key = [F.col(f"base.{name}").eqNullSafe(F.col(f"changes.{name}")) for name in self.key]
+        untouched = base.alias("base").join(changes.alias("changes"), same_key, "left_anti")
+        return untouched.unionByName(self._merge(changes, len(parts) - 1))
+
     def replace(self, outdated: DataFrame, rows: DataFrame, tag: str) -> DataFrame:
         """Upsert `rows` and, in the same write, delete the keys of `outdated` that are not among them."""
         gone = outdated.select(*self.key).join(rows, self.key, "left_anti").withColumn("deleted", F.lit(True))
