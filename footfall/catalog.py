@@ -16,6 +16,7 @@ def queries() -> dict[str, Callable]:
 
 
 def batch_jobs() -> dict[str, Callable]:
+    """Give the jobs of `footfall.jobs` and `footfall.models`."""
     return {name: job for name, job in (*_public(jobs), *_public(models, skip="training")) if inspect.isfunction(job)}
 
 

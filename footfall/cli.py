@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import pkgutil
 import re
 import signal
@@ -25,7 +26,10 @@ PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, DataFrame
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, then save or show its result."""
     arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("footfall").setLevel(logging.INFO)
     spark = build_session(f"footfall {arguments.name}", {"spark.sql.session.timeZone": "UTC"})
     result = arguments.run(spark, arguments)
     if arguments.save:
@@ -35,6 +39,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """Build a subcommand for every query and job in the catalog."""
     parser = argparse.ArgumentParser(prog="footfall", description="Web-traffic analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
     streams = {re.sub(r"(?<!^)(?=[A-Z])", "_", name).lower(): job for name, job in catalog.stream_jobs().items()}

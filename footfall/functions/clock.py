@@ -64,6 +64,8 @@ def format_second(time: Column | str) -> Column:
 
 def interval_no(time: Column | str, seconds: int) -> Column:
     """Number the epoch-aligned interval of the given width that holds a time."""
+    if seconds <= 0:
+        raise ValueError(f"An interval must be at least a second wide, not {seconds}.")
     return F.floor(F.unix_seconds(time) / seconds)
 
 
@@ -73,6 +75,7 @@ def interval_start(time: Column | str, seconds: int) -> Column:
 
 
 def day_of(time: Column | str) -> Column:
+    """Give the date of a time in UTC, which for a time from a line is the date as written."""
     return F.date_from_unix_date(interval_no(time, DAY).cast("int"))
 
 

@@ -45,8 +45,13 @@ def sample_visitors(messages: DataFrame, output: str, share: float = 0.1, seed:
     return traffic.visitor_hits(lines, "day").select("agent_ip", "day", "hits")
 
 
-def sketch_visitors(messages: DataFrame, output: str) -> DataFrame:
-    """Write one visitor sketch per day to `sketches`, and estimate days, weeks and months from those."""
+def sketch_visitors(messages: DataFrame, output: str, earlier: DataFrame | None = None) -> DataFrame:
+    """Write one visitor sketch per day to `sketches`, and estimate days, weeks and months from those.
+
+    Given the `earlier` sketches of a previous run, `messages` need only be those that arrived since.
+    """
+    daily = sketches.daily_visitor_sketches(decode.access_lines(messages))
+    if earlier is not None:
+        daily = sketches.merge_sketches(daily.unionByName(earlier), "day")
     with new_release(messages.sparkSession, output) as release:
-        stored = release.write("sketches", sketches.daily_visitor_sketches(decode.access_lines(messages)))
-    return sketches.roll_up_sketches(stored)
+        return sketches.roll_up_sketches(release.write("sketches", daily))

@@ -61,5 +61,5 @@ def forecast_views(messages: DataFrame, first_day: date, cutoff: date, output: s
             F.avg(F.abs(F.col("predicted_views") - F.col("actual_views"))).alias("forecast_error"),
             F.avg(F.abs(F.col("baseline_views") - F.col("actual_views"))).alias("baseline_error"),
         )
-        release.write("quality", errors)
+        release.report("quality", errors)
     return written.drop("baseline_views")

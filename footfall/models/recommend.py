@@ -46,7 +46,7 @@ def recommend_pages(
     with new_release(messages.sparkSession, output) as release:
         suggestions = release.write("suggestions", best.select("user_id", "rank_no", "page_id", "score"))
         later = _unread(views.where(~is_training).select("user_id", "page_id").distinct(), read)
-        release.write("quality", _hits(later.join(pages, "page_id", "left_semi"), suggestions, baseline))
+        release.report("quality", _hits(later.join(pages, "page_id", "left_semi"), suggestions, baseline))
     return suggestions
 
 

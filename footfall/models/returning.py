@@ -31,7 +31,7 @@ def predict_returns(messages: DataFrame, first_day: date, cutoff: date, output:
             training.train_scorer(examples, "agent_ip", FEATURES, "returned", release.location("model"))
         visitors = _as_of(visitor_days, first_day, cutoff)
         scores = release.write("scores", training.score(visitors, release.location("model"), "return_score"))
-        release.write("quality", training.ranking_quality(scores, "return_score", "returned"))
+        release.report("quality", training.ranking_quality(scores, "return_score", "returned"))
     return scores.select("agent_ip", "active_days", "return_score", "returned")
 
 

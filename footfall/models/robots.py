@@ -35,10 +35,17 @@ def score_robots(messages: DataFrame, labels: DataFrame, cutoff: datetime, outpu
         training.train_scorer(visitors, "agent_ip", features, "train_label", release.location("model"))
         scores = release.write("scores", training.score(visitors, release.location("model"), "bot_score"))
         held_out = scores.where(F.isnull("train_label"))
-        release.write("quality", training.ranking_quality(held_out, "bot_score", "test_label"))
+        release.report("quality", training.ranking_quality(held_out, "bot_score", "test_label"))
     return scores.select("agent_ip", "hits", "train_label", "bot_score")
 
 
+def rescore_robots(messages: DataFrame, model: str, output: str) -> DataFrame:
+    """Write `scores` for the visitors of another log, with the `model` folder that `score_robots` saved."""
+    scores = training.score(_behaviour(access_lines(messages)), model, "bot_score")
+    with new_release(messages.sparkSession, output) as release:
+        return release.write("scores", scores).select("agent_ip", "hits", "bot_score")
+
+
 def _behaviour(lines: DataFrame) -> DataFrame:
     """Describe each visitor by pace, and by the share of their requests that show each habit."""
     habits = {

@@ -103,7 +103,8 @@ def components(edges: DataFrame) -> DataFrame:
     while not merges or not edges.isEmpty():
         priority = [F.xxhash64(F.lit(len(merges)), end) for end in ("source", "target")]
         favoured = F.when(priority[0] < priority[1], F.col("source")).otherwise(F.col("target"))
-        merge = checkpoint(
+        # A checkpoint would keep Spark's size estimate, which the two joins below cube every time.
+        merge = materialize(
             edges.withColumn("node", F.explode(F.array("source", "target")))
             .groupBy("node")
             .agg(F.min_by(favoured, F.least(*priority)).alias("root"))
@@ -119,7 +120,8 @@ def components(edges: DataFrame) -> DataFrame:
     roots = merges.pop()
     while merges:
         roots = _relabel(merges.pop(), "root", roots)
-    roots = materialize(roots)
+        if len(merges) % ITERATIONS_PER_CHECKPOINT == 0:
+            roots = materialize(roots)
     summary = roots.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return salted_join(roots, summary, ["root"]).drop("root")
 

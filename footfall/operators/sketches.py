@@ -17,15 +17,17 @@ def daily_visitor_sketches(lines: DataFrame, precision: int = DAY_PRECISION) ->
     )
 
 
+def merge_sketches(sketches: DataFrame, *groups: str) -> DataFrame:
+    """Merge the summaries of each group into one. A visitor who is in several of them counts once."""
+    return sketches.groupBy(*groups).agg(F.sum("pv").alias("pv"), F.hll_union_agg("visitors").alias("visitors"))
+
+
 def roll_up_sketches(sketches: DataFrame) -> DataFrame:
     """Estimate unique visitors by day, week (from Monday) and month from the daily sketches alone."""
     starts = {"day": F.col("day"), "week": F.trunc("day", "week"), "month": F.trunc("day", "month")}
     periods = [F.struct(F.lit(grain).alias("grain"), start.alias("period_start")) for grain, start in starts.items()]
-    return (
-        sketches.select(F.inline(F.array(*periods)), "pv", "visitors")
-        .groupBy("grain", "period_start")
-        .agg(F.sum("pv").alias("pv"), F.hll_sketch_estimate(F.hll_union_agg("visitors")).alias("uv_estimate"))
-    )
+    merged = merge_sketches(sketches.select(F.inline(F.array(*periods)), "pv", "visitors"), "grain", "period_start")
+    return merged.withColumn("uv_estimate", F.hll_sketch_estimate("visitors")).drop("visitors")
 
 
 def path_visitor_estimates(lines: DataFrame, precision: int = PATH_PRECISION) -> DataFrame:

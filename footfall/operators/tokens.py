@@ -15,6 +15,7 @@ def occurrences(messages: DataFrame) -> DataFrame:
 
 
 def token_counts(messages: DataFrame, *groups: Column | str) -> DataFrame:
+    """Count the occurrences of each token, overall or in each group."""
     return occurrences(messages).groupBy(*groups, "token").agg(F.count("*").alias("total"))
 
 

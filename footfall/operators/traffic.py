@@ -30,6 +30,7 @@ def pv_uv(lines: DataFrame, *groups: Column | str) -> DataFrame:
 
 
 def daily_pv_uv(lines: DataFrame) -> DataFrame:
+    """Count page views and visitors by the day written in the log."""
     return pv_uv(lines, "day")
 
 

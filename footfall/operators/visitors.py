@@ -13,6 +13,7 @@ SAMPLE_BUCKETS = 1_000_000
 
 
 def names_a_robot(browser: Column) -> Column:
+    """Tell whether a browser text contains `bot`, in any ASCII case."""
     return browser.rlike("(?i)bot")
 
 

@@ -13,10 +13,12 @@ Job = TypeVar("Job", bound=StreamJob)
 
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give a site's valid access lines."""
     return access_lines(read_table(spark, data_dir, "access_messages"))
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give a site's valid forum events."""
     return forum_events(read_table(spark, data_dir, "forum_messages"))
 
 
@@ -29,4 +31,5 @@ def caught_up(kind: type[Job], source: DataFrame, **settings) -> Job:
 
 
 def backfill(kind: type[StreamJob], source: DataFrame, **settings) -> DataFrame:
+    """Give the result of a job that has `caught_up` with a source."""
     return caught_up(kind, source, **settings).result()

@@ -4,6 +4,7 @@ Each run writes `<output>/release-<number>-<attempt>/<table>` and commits when i
 run leaves the previous release in force, and no run touches its input or an earlier release.
 """
 
+import logging
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -14,9 +15,13 @@ from pyspark.sql.types import StructType
 
 from footfall.sinks.folder import Folder
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class Release:
+    """The folder of one run's tables."""
+
     spark: SparkSession
     path: str
     _schemas: dict[str, StructType] = field(default_factory=dict)
@@ -30,6 +35,12 @@ class Release:
         self._schemas[name] = rows.schema
         return self.read(name)
 
+    def report(self, name: str, figures: DataFrame) -> None:
+        """Write a single row of figures about the run, and log it."""
+        stored = self.write(name, figures)
+        if log.isEnabledFor(logging.INFO):
+            log.info("%s: %s", name, stored.first().asDict())
+
     def read(self, name: str) -> DataFrame:
         schema = self._schemas.get(name)
         if schema is None:
@@ -45,6 +56,7 @@ def new_release(spark: SparkSession, output: str) -> Iterator[Release]:
     name = f"release-{number:06d}-{uuid.uuid4().hex[:8]}"
     yield Release(spark, f"{folder.path}/{name}")
     folder.commit(name)
+    log.info("Published %s/%s", folder.path, name)
 
 
 def latest_release(spark: SparkSession, output: str) -> Release:

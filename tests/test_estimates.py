@@ -28,6 +28,16 @@ def test_visitor_sketches_merge_into_weeks_and_months(spark, site):
         assert estimated == (grain, start.date(), pv, pytest.approx(uv, rel=0.03, abs=1))
 
 
+def test_late_lines_are_merged_into_the_stored_sketches(spark, tmp_path):
+    def log(*visitors: str):
+        return messages(spark, [access_line(datetime(2024, 3, 5), visitor) for visitor in visitors])
+
+    logs.sketch_visitors(log("a", "b"), tmp_path)
+    merged = logs.sketch_visitors(log("b", "c"), tmp_path, earlier=latest_release(spark, tmp_path).read("sketches"))
+    assert rows(merged.drop("period_start")) == [("day", 4, 3), ("month", 4, 3), ("week", 4, 3)]
+    assert latest_release(spark, tmp_path).read("sketches").count() == 1
+
+
 def test_a_day_sketch_stays_small_and_accurate_for_many_visitors(spark):
     lines = spark.range(600_000).selectExpr(
         "date_add('2024-03-04', int(id % 7)) AS day", "string(id % 250000) AS agent_ip"

@@ -41,9 +41,8 @@ def test_nothing_is_reached_from_a_start_outside_the_graph(spark):
 
 
 def test_components_of_a_long_chain_a_star_and_loops(spark, small_hot_keys):
-    chain = random.Random(0).sample(range(500), 500)
-    pairs = [*zip(chain, chain[1:]), *[(1050, leaf) for leaf in range(1000, 1050)]]
-    pairs += [(2000, 2000), (3001, 3000), (3000, 3001)]
-    expected = [(node, 0, 500) for node in range(500)] + [(node, 1000, 51) for node in range(1000, 1051)]
-    expected += [(2000, 2000, 1), (3000, 3000, 2), (3001, 3000, 2)]
+    chain, star = random.Random(0).sample(range(5000), 5000), range(6000, 6051)
+    pairs = [*zip(chain, chain[1:]), *[(6050, leaf) for leaf in star], (7000, 7000), (8001, 8000), (8000, 8001)]
+    expected = [(node, 0, 5000) for node in range(5000)] + [(node, 6000, 51) for node in star]
+    expected += [(7000, 7000, 1), (8000, 8000, 2), (8001, 8000, 2)]
     assert rows(graph.components(edges(spark, pairs))) == expected

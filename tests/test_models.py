@@ -12,7 +12,7 @@ from footfall.functions.clock import instant
 from footfall.models.forecast import forecast_views
 from footfall.models.recommend import recommend_pages
 from footfall.models.returning import predict_returns
-from footfall.models.robots import score_robots
+from footfall.models.robots import rescore_robots, score_robots
 from footfall.models.segments import segment_users
 from footfall.operators.decode import access_lines, forum_events
 from footfall.sinks.releases import latest_release
@@ -53,6 +53,9 @@ def test_robot_scores(spark, sample_site, tmp_path):
     held_out = auc([(scored[3], known[3]) for scored, known in zip(scores, expected) if known[2] is None])
     assert quality(spark, tmp_path).auc == pytest.approx(held_out) and held_out > 0.9
 
+    model = latest_release(spark, tmp_path).location("model")
+    assert rows(rescore_robots(log, model, tmp_path)) == [(visitor, hits, score) for visitor, hits, _, score in scores]
+
     early_labels = labels.where(F.col("reviewed_at") < instant(LABEL_CUTOFF))
     assert rows(score_robots(log.repartition(3), early_labels, LABEL_CUTOFF, tmp_path)) == scores
 
