@@ -125,7 +125,7 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
         source = open_stream(spark, arguments.source, job.source_schema)
     settings = {"topics": arguments.topics, "preview_rows": arguments.preview_rows}
     if arguments.once:
-        return job.catch_up(source, arguments.progress, **settings)
+        return job.catch_up(source, arguments.progress, **settings).result()
 
     asked_to_stop = threading.Event()
     signal.signal(signal.SIGTERM, lambda *_: asked_to_stop.set())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators import cells, traffic
 from footfall.operators.decode import accepted, access_lines, rejected
-from footfall.scratch import cached
+from footfall.scratch import materialize
 from footfall.sinks.cells import DailySummary, DetailCells
 from footfall.sinks.releases import new_release
 from footfall.sinks.tables import new_tag
@@ -60,9 +60,8 @@ def recount_day(
     table, tag = DetailCells(spark, detail), new_tag()
     if opening is not None:
         table.open_with(opening)
-    lines = access_lines(messages, day)
-    with cached(cells.detail_cells(traffic.visitor_hits(lines, "day"))) as recounted:
-        written = table.replace(table.read(days=[day]), recounted, tag)
+    recounted = cells.detail_cells(materialize(traffic.visitor_hits(access_lines(messages, day), "day")))
+    written = table.replace(table.read(days=[day]), recounted, tag)
     figures = written.select(
         F.lit(day).alias("day"), F.coalesce(F.sum("hits"), F.lit(0)).alias("pv"), F.count("*").alias("uv")
     )

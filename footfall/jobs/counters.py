@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from footfall.functions.clock import instant
 from footfall.operators import counters
 from footfall.operators.decode import accepted, rejected
-from footfall.scratch import cached
+from footfall.scratch import materialize
 from footfall.sinks.releases import new_release
 
 
@@ -32,8 +32,8 @@ def compact_counter_log(snapshot: DataFrame, log: DataFrame, cutoff: datetime, o
         checked = checked.withColumn("reject_reason", F.coalesce("reject_reason", too_old))
         new_cutoff = F.greatest(new_cutoff, old_cutoff)
 
-    is_due = F.col("sent_at") < new_cutoff
-    with cached(accepted(checked).distinct()) as increments, new_release(log.sparkSession, output) as release:
+    increments, is_due = materialize(accepted(checked).distinct()), F.col("sent_at") < new_cutoff
+    with new_release(log.sparkSession, output) as release:
         release.write("quarantine", rejected(checked))
         folded = counters.totals(snapshot, increments.where(is_due))
         new_snapshot = release.write("snapshot", folded.withColumn("cutoff", new_cutoff))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from footfall.models import training
 from footfall.operators.decode import access_lines
 from footfall.operators.traffic import visitor_hits
-from footfall.scratch import cached, materialize
+from footfall.scratch import materialize
 from footfall.sinks.releases import new_release
 
 WEEK = timedelta(days=7)
@@ -26,9 +26,9 @@ def predict_returns(messages: DataFrame, first_day: date, cutoff: date, output:
         raise ValueError("Learning who returns takes at least two weeks of log before the cutoff.")
     lines = access_lines(messages).where((F.col("day") >= first_day) & (F.col("day") < cutoff + WEEK))
     visitor_days = materialize(visitor_hits(lines, "day"))
+    examples = materialize(_as_of(visitor_days, first_day, cutoff - WEEK))
     with new_release(messages.sparkSession, output) as release:
-        with cached(_as_of(visitor_days, first_day, cutoff - WEEK)) as examples:
-            training.train_scorer(examples, "agent_ip", FEATURES, "returned", release.location("model"))
+        training.train_scorer(examples, "agent_ip", FEATURES, "returned", release.location("model"))
         visitors = _as_of(visitor_days, first_day, cutoff)
         scores = release.write("scores", training.score(visitors, release.location("model"), "return_score"))
         release.report("quality", training.ranking_quality(scores, "return_score", "returned"))

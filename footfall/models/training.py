@@ -1,6 +1,5 @@
 """Repeatable training and exact evaluation of scoring models."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
@@ -10,6 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+MIN_TASKS = 4
 EXAMPLES_PER_TASK = 100_000
 
 # Sums of doubles depend on which task finishes first. Scores are cut off well above that noise.
@@ -18,7 +18,7 @@ SCORE_DECIMALS = 6
 
 def in_fixed_order(examples: DataFrame, key: str, count: int) -> DataFrame:
     """Lay out `count` examples by their key alone, so that training does not depend on the input's files."""
-    return examples.repartition(math.ceil(count / EXAMPLES_PER_TASK), key).sortWithinPartitions(key)
+    return examples.repartition(MIN_TASKS + count // EXAMPLES_PER_TASK, key).sortWithinPartitions(key)
 
 
 def train_scorer(examples: DataFrame, key: str, features: Sequence[str], label: str, path: str) -> None:

@@ -25,9 +25,7 @@ def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def caught_up(kind: type[Job], source: DataFrame, **settings) -> Job:
     """Run a streaming job from scratch over all that a source holds."""
     folder = new_folder(source.sparkSession, kind.__name__)
-    job = kind(source.sparkSession, f"{folder}/output", **settings)
-    job.catch_up(source, f"{folder}/progress")
-    return job
+    return kind(source.sparkSession, f"{folder}/output", **settings).catch_up(source, f"{folder}/progress")
 
 
 def backfill(kind: type[StreamJob], source: DataFrame, **settings) -> DataFrame:

@@ -73,6 +73,7 @@ class NewVisitors(AccessJob):
     """Keep each visitor's first day, and per day the new, returning and cumulative visitors.
 
     A late line can move a first day back, which turns the visitor into a returning one on the old day.
+    Any visitor may come back, so each batch also scans `first_days`, which has one short row for each.
     """
 
     columns = ("day", "agent_ip")

@@ -4,6 +4,7 @@ import time
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from concurrent.futures import Future
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from footfall.sinks.tables import Table
 from footfall.sources.tables import MESSAGE
 
 PREVIEW_ROWS = 10
+ROWS_PER_FILE = 250_000
 
 
 class StreamJob(ABC):
@@ -64,14 +66,14 @@ class StreamJob(ABC):
         *,
         topics: Sequence[str] | None = None,
         preview_rows: int = PREVIEW_ROWS,
-    ) -> DataFrame:
-        """Process what the source holds now, stop, and give the result. For backfills and scheduled runs."""
+    ) -> Self:
+        """Process what the source holds now, then stop. For backfills and scheduled runs."""
         query = self._launch(source, progress, {"availableNow": True}, topics, preview_rows)
         try:
             query.awaitTermination()
         finally:
             query.stop()
-        return self.result()
+        return self
 
     def _launch(
         self, source: DataFrame, progress: str, trigger: dict, topics: Sequence[str] | None, preview_rows: int
@@ -80,6 +82,9 @@ class StreamJob(ABC):
         stream_id: Future[str] = Future()
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
+            # In the stream's own session. Without it, a small cached result is written as one file per
+            # shuffle partition.
+            batch.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
             shown = self.apply(batch, f"{stream_id.result()}-{batch_id}")
             if preview_rows:
                 print(f"{type(self).__name__}, batch {batch_id}")
@@ -154,8 +159,8 @@ class StatefulJob(StreamJob):
     def apply(self, batch: DataFrame, tag: str) -> DataFrame:
         with cached(batch):
             # The state advances only if the batch is computed, also when the table has it already.
-            batch.count()
-            return self.table.write(batch, tag)
+            files = 1 + batch.count() // ROWS_PER_FILE
+            return self.table.write(batch.coalesce(files), tag)
 
     def result(self) -> DataFrame:
         return self.table.read()

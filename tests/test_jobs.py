@@ -89,7 +89,7 @@ def test_a_stream_goes_on_from_a_recounted_day(spark, tmp_path):
     def stream(*visitors: str):
         deliver(tmp_path, "access_messages", message_rows([access_line(noon, visitor) for visitor in visitors]))
         source = stream_table(spark, tmp_path, "access_messages")
-        return VisitorDayDetail(spark, tmp_path).catch_up(source, tmp_path / "progress")
+        return VisitorDayDetail(spark, tmp_path).catch_up(source, tmp_path / "progress").result()
 
     stream("a", "a", "a", "b")
     cells.recount_day(messages(spark, [access_line(noon, "a")]), DAY, tmp_path / "detail", tmp_path / "summary")

@@ -42,7 +42,7 @@ class Feed:
 
     def send(self, lines, received_at=NOON, **options):
         deliver(self.folder, "access_messages", message_rows(lines, received_at))
-        return self.job.catch_up(self.source(), self.folder / "progress", **options)
+        return self.job.catch_up(self.source(), self.folder / "progress", **options).result()
 
 
 def test_daily_traffic_accumulates_hits_and_quarantines_the_rest(spark, tmp_path, capsys):
@@ -135,7 +135,7 @@ def test_landing_the_same_input_again_adds_nothing(spark, tmp_path):
     job = ingest.TopicLanding(spark, tmp_path / "output")
     for progress in ("first", "second"):
         source = union_feeds({"access": stream_table(spark, tmp_path, "access_messages")})
-        landed = job.catch_up(source, tmp_path / progress)
+        landed = job.catch_up(source, tmp_path / progress).result()
         assert rows(landed.select("log_offset", "line")) == [(0, "same"), (1, "same"), (2, None)]
     assert all("/feed=access/arrival_day=2024-02-13/" in file for file in landed.inputFiles())
 
@@ -157,7 +157,7 @@ def test_log_files_are_loaded_once_each_however_old_they_are(spark, tmp_path):
     job.catch_up(text_stream(spark, str(logs)), tmp_path / "progress")
     (logs / "b.log.gz").write_bytes(gzip.compress(f"No match!!!\r\n{access_line(after(9), 'b', size='-')}".encode()))
     os.utime(logs / "b.log.gz", (1, 1))
-    loaded = job.catch_up(text_stream(spark, str(logs)), tmp_path / "progress")
+    loaded = job.catch_up(text_stream(spark, str(logs)), tmp_path / "progress").result()
 
     assert rows(loaded) == [(date(2024, 3, 5), 2, 512, NOON, after(9))]
     assert rows(job.lines.read().select("agent_ip")) == [("b",), ("茶",)]
