@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -7,6 +8,8 @@ from footfall.session import build_session
 from footfall.sources.tables import SCHEMAS
 from tests import sites
 
+OUTCOMES = pytest.StashKey[dict]()
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -42,3 +45,21 @@ def empty_site(tmp_path_factory) -> str:
 def small_hot_keys(monkeypatch):
     """Treat every key with a dozen rows as hot, so that small data takes the paths meant for skew."""
     monkeypatch.setattr(skew, "HOT_ROWS", 12)
+
+
+@pytest.fixture
+def side_by_side(request):
+    """Give a function that runs `check(name)` for all selected cases of a test at once, in threads.
+
+    On small tables a query leaves most cores idle. Each case still passes or fails on its own.
+    """
+    outcomes = request.session.stash.setdefault(OUTCOMES, {})
+    cases = [item for item in request.session.items if item.function is request.function]
+
+    def run(check) -> None:
+        if request.node not in outcomes:
+            with ThreadPoolExecutor(max_workers=5) as pool:
+                outcomes.update({case: pool.submit(check, case.callspec.params["name"]) for case in cases})
+        outcomes[request.node].result()
+
+    return run

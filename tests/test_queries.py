@@ -1,5 +1,6 @@
 """Every exact query against its plain SQL, on realistic, odd and empty tables."""
 
+from functools import partial
 from importlib.resources import files
 
 import pytest
@@ -26,21 +27,29 @@ SKEW_AWARE = [
 ]
 
 
+def gives_the_rows_of_its_sql(spark, site: str, name: str) -> None:
+    assert assert_matches_sql(QUERIES[name](spark, site), site, STATEMENTS[name]) > 0
+
+
+def gives_no_rows(spark, site: str, name: str) -> None:
+    assert QUERIES[name](spark, site).collect() == []
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_sample_site(spark, sample_site, name):
-    assert_matches_sql(QUERIES[name](spark, sample_site), sample_site, STATEMENTS[name])
+def test_sample_site(spark, sample_site, side_by_side, name):
+    side_by_side(partial(gives_the_rows_of_its_sql, spark, sample_site))
 
 
 @pytest.mark.parametrize("name", BATCH_QUERIES)
-def test_odd_rows(spark, odd_site, name):
-    assert assert_matches_sql(QUERIES[name](spark, odd_site), odd_site, name) > 0
+def test_odd_rows(spark, odd_site, side_by_side, name):
+    side_by_side(partial(gives_the_rows_of_its_sql, spark, odd_site))
 
 
 @pytest.mark.parametrize("name", SKEW_AWARE)
-def test_hot_keys_do_not_change_results(spark, odd_site, small_hot_keys, name):
-    assert_matches_sql(QUERIES[name](spark, odd_site), odd_site, name)
+def test_hot_keys_do_not_change_results(spark, odd_site, small_hot_keys, side_by_side, name):
+    side_by_side(partial(gives_the_rows_of_its_sql, spark, odd_site))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows(spark, empty_site, name):
-    assert QUERIES[name](spark, empty_site).collect() == []
+def test_empty_tables(spark, empty_site, side_by_side, name):
+    side_by_side(partial(gives_no_rows, spark, empty_site))
