@@ -9,6 +9,9 @@ from footfall.scratch import materialize
 # Baskets with more items than this are looked up, rather than paired, wherever that is exact.
 LARGE_BASKET = 1000
 
+# What is left of a large basket is paired in pieces, each for this many of its items.
+ITEMS_PER_PIECE = 100
+
 
 def distinct_baskets(baskets: DataFrame) -> DataFrame:
     """Store each different non-empty set of `items` once, with an id and its number of `copies`."""
@@ -36,9 +39,10 @@ def frequent_pairs(baskets: DataFrame, min_support: int) -> DataFrame:
         items = items.join(_baskets_to_sit_out(in_large, min_support - 1), "item", "left")
         entries = salted_join(members, items, ["item"]).withColumn("skipped", F.coalesce("skipped", F.array()))
         taking_part = entries.where(~F.array_contains("skipped", F.col("basket")))
-        pairs = _add_skipped_baskets(_count_pairs(taking_part, "item", "support", "skipped"), in_large)
+        pieces = _spread(_pieces(taking_part, "item", "support", "skipped"), "basket", "start")
+        pairs = _add_skipped_baskets(_count_pairs(pieces), in_large)
     else:
-        pairs = _count_pairs(salted_join(members, items, ["item"]), "item", "support")
+        pairs = _count_pairs(_pieces(salted_join(members, items, ["item"]), "item", "support"))
     return pairs.where(F.col("support_both") >= min_support)
 
 
@@ -52,16 +56,29 @@ def _baskets_to_sit_out(members: DataFrame, max_copies: int) -> DataFrame:
     )
 
 
-def _count_pairs(entries: DataFrame, *fields: str) -> DataFrame:
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
     # Pairing multiplies rows, so the tasks are fixed in number instead of being sized by their input.
-    baskets = (
-        entries.repartition(shuffle_partitions(entries.sparkSession), "basket")
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
+def _pieces(entries: DataFrame, *fields: str) -> DataFrame:
+    """Give each basket's sorted `items` from every `ITEMS_PER_PIECE`-th one on."""
+    return (
+        _spread(entries, "basket")
         .groupBy("basket", "copies")
         .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("items"))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("items"), F.lit(ITEMS_PER_PIECE))))
+        .withColumn("items", F.slice("items", F.col("start"), F.size("items")))
     )
+
+
+def _count_pairs(pieces: DataFrame) -> DataFrame:
+    """Pair the leading items of each piece with all that follow them."""
+    fields = pieces.schema["items"].dataType.elementType.names
+    leading_items = F.slice("items", 1, ITEMS_PER_PIECE)
     later_items = F.slice("items", F.col("position") + 2, F.size("items"))
     return (
-        baskets.select("copies", "items", F.posexplode("items").alias("position", "a"))
+        pieces.select("copies", "items", F.posexplode(leading_items).alias("position", "a"))
         .select("copies", "a", F.explode(later_items).alias("b"))
         .groupBy(*[F.col(f"{side}.{name}").alias(f"{name}_{side}") for name in fields for side in "ab"])
         .agg(F.sum("copies").alias("support_both"))

@@ -20,6 +20,7 @@ def frequent_pairs(spark, baskets: list[list[str]], min_support: int):
 @pytest.mark.parametrize(("large_basket", "min_support"), [(1000, 1), (1, 2), (5, 3), (5, 4)])
 def test_frequent_pairs_are_exact_whichever_baskets_count_as_large(spark, monkeypatch, large_basket, min_support):
     monkeypatch.setattr(pairs, "LARGE_BASKET", large_basket)
+    monkeypatch.setattr(pairs, "ITEMS_PER_PIECE", 4)
     choose = random.Random(min_support)
     baskets = [[f"item-{n}" for n in choose.choices(range(40), k=choose.choice([1, 2, 4, 9, 25]))] for _ in range(40)]
     baskets += choose.choices(baskets, k=15)
