@@ -16,6 +16,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
+        if re.search(r"[*?{}\[\]\\]", self.path):
+            raise ValueError(f"Spark would read this path as a pattern and miss what is written to it: {self.path}")
         self._apache = spark.sparkContext._jvm.org.apache
         self._hadoop_path = self._apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

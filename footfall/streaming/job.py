@@ -82,8 +82,8 @@ class StreamJob(ABC):
         stream_id: Future[str] = Future()
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
-            # In the stream's own session. Without it, a small cached result is written as one file per
-            # shuffle partition.
+            # Keeps a small cached result from being written as one file per shuffle partition. The
+            # session is the stream's own copy, so the caller's settings are not touched.
             batch.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
             shown = self.apply(batch, f"{stream_id.result()}-{batch_id}")
             if preview_rows:
@@ -151,7 +151,10 @@ class ForumJob(CheckedJob):
 
 
 class StatefulJob(StreamJob):
-    """A job whose `prepare` aggregates in Spark's state store, and whose output rows go to `table`."""
+    """A job whose `prepare` aggregates in Spark's state store, and whose output rows go to `table`.
+
+    The state lies in the progress folder. A new one counts from zero, so give it a new output as well.
+    """
 
     output_mode = "update"
     table: Table

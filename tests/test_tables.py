@@ -120,3 +120,8 @@ def test_a_batch_must_fit_the_schema(spark, tmp_path):
     with pytest.raises(ValueError, match="tag"):
         table.write(counts(spark, a=1), "../batch")
     assert rows(table.write(counts(spark, a=1).select(F.lit(0).alias("extra"), "total", "name"), "batch")) == [("a", 1)]
+
+
+def test_a_path_that_reads_as_a_pattern_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="pattern"):
+        Table(spark, tmp_path / "run[1]", "name string")
