@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from footfall.scratch import materialize
 
@@ -16,6 +17,8 @@ HOT_ROWS = 200_000
 MAX_HOT_KEYS = 1000
 SAMPLED_ROWS_PER_HOT_KEY = 100
 
+MAX_BROADCAST_BYTES = 32 << 20
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -67,6 +70,34 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return hot.join(hot.scatter(rows), lookup, how)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether a stored table, uncompressed, is within `MAX_BROADCAST_BYTES`."""
+    return (rows.select(F.sum(_width(F.struct("*"), rows.schema))).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def _width(value: Column, kind: DataType) -> Column:
+    slot = F.lit(8).cast("long")
+    if isinstance(kind, StructType):
+        return sum((_width(value[field.name], field.dataType) for field in kind), 2 * slot)
+    if isinstance(kind, ArrayType):
+        return F.coalesce(F.aggregate(value, 3 * slot, lambda size, item: size + _width(item, kind.elementType)), slot)
+    return slot + F.zeroifnull(F.octet_length(value)) if isinstance(kind, StringType | BinaryType) else slot
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Store the side of a join, and have it broadcast if it proves small. Otherwise both sides are shuffled."""
+    rows = materialize(rows)
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Like `salted_join`, but store `lookup` first, and leave `rows` in place if it proves small."""
+    lookup = materialize(lookup)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how)
+
+
 def with_share(rows: DataFrame, keys: Sequence[str], amount: str, name: str) -> DataFrame:
     """Add each row's share of its key's total `amount`. `rows` are read three times, so store them first."""
     totals = rows.groupBy(*keys).agg(F.sum(amount).alias("_total"))

@@ -4,13 +4,22 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 SETTING = "spark.checkpoint.dir"
 
+Arguments = ParamSpec("Arguments")
+Result = TypeVar("Result")
+
+# The folders that `materialize` has written inside the innermost function that `releases_steps`.
+_steps: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("steps")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Give the folder named by `spark.checkpoint.dir`.
@@ -48,9 +57,34 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     """
     folder = new_folder(rows.sparkSession, "step")
     rows.write.parquet(folder)
+    _steps.get([]).append((rows.sparkSession, folder))
     return (session or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 
+def releases_steps(function: Callable[Arguments, Result]) -> Callable[Arguments, Result]:
+    """Make a function delete what it has materialized, except for what the DataFrame that it returns reads."""
+
+    @wraps(function)
+    def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> Result:
+        written: list[tuple[SparkSession, str]] = []
+        token, result = _steps.set(written), None
+        try:
+            result = function(*args, **kwargs)
+            return result
+        finally:
+            _steps.reset(token)
+            files = result.inputFiles() if written and isinstance(result, DataFrame) else []
+            needed = {file.split("/")[-2] for file in files}
+            for spark, folder in written:
+                if folder.split("/")[-1] in needed:
+                    _steps.get([]).append((spark, folder))
+                else:
+                    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+                    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+    return run
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of a block. Lost blocks are recomputed."""
