@@ -47,11 +47,11 @@ def stray_pairs(members: DataFrame, can_link: Callable[[Column, Column], Column]
     """Give the pairs (`node`, `pivot`) that share a `bucket` but not a `group`, and whose rows `can_link`."""
     members = materialize(contested(members))
     strays = members.where("group != largest").select("bucket", F.struct("*").alias("stray"))
-    stray, other = F.col("stray"), F.col("other")
+    stray, other, ends = F.col("stray"), F.col("other"), ("stray.node", "other.node")
     return (
         salted_join(members.select("bucket", F.struct("*").alias("other")), strays, ["bucket"])
         .where(((other["group"] == other["largest"]) | (other["group"] < stray["group"])) & can_link(stray, other))
-        .select(F.greatest("stray.node", "other.node").alias("node"), F.least("stray.node", "other.node").alias("pivot"))
+        .select(F.greatest(*ends).alias("node"), F.least(*ends).alias("pivot"))
         .distinct()
     )
 

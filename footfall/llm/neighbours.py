@@ -110,7 +110,7 @@ def _scan(index: VectorIndex, queries: DataFrame, places: range, k: int) -> Data
     """Scan the lists that come at the given `places` in each query's order of nearness."""
     scan, length = index.scan, index.centroids.shape[1]
     probed = F.explode(F.slice("lists", places.start + 1, len(places))).alias("list_no")
-    probes = materialize(_with_lists(queries, index.centroids, places.stop)).select("query_id", "vector", "radius", probed)
+    probes = materialize(_with_lists(queries, index.centroids, places.stop)).select(*queries.columns, probed)
 
     def shards(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("list_no").agg(F.ceil(F.count("*") / ROWS_PER_SHARD).alias(name))

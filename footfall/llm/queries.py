@@ -61,8 +61,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how many words the standard mix has `taken` from each document, repeats included."""
     sizes = materialize(read_corpus(spark, data_dir).select("doc_id", "source", word_count("text").alias("size")))
-    taken = (F.col("copies") * F.col("size")).alias("taken")
-    return Mixer().assign(sizes, standard_mix(sizes), MIX_BUDGET).select("doc_id", "size", "source_size", "target", taken)
+    mixed = Mixer().assign(sizes, standard_mix(sizes), MIX_BUDGET)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
