@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from footfall.scratch import materialize
 
@@ -19,6 +19,8 @@ SAMPLED_ROWS_PER_HOT_KEY = 100
 
 MAX_BROADCAST_BYTES = 32 << 20
 
+ROWS_PER_BLOCK = 1000
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -79,6 +81,9 @@ def _width(value: Column, kind: DataType) -> Column:
     slot = F.lit(8).cast("long")
     if isinstance(kind, StructType):
         return sum((_width(value[field.name], field.dataType) for field in kind), 2 * slot)
+    if isinstance(kind, MapType):
+        halves = (F.map_keys(value), kind.keyType), (F.map_values(value), kind.valueType)
+        return sum((_width(items, ArrayType(item_kind)) for items, item_kind in halves), slot)
     if isinstance(kind, ArrayType):
         return F.coalesce(F.aggregate(value, 3 * slot, lambda size, item: size + _width(item, kind.elementType)), slot)
     return slot + F.zeroifnull(F.octet_length(value)) if isinstance(kind, StringType | BinaryType) else slot
@@ -98,6 +103,28 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return salted_join(rows, lookup, keys, how)
 
 
+def block_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Inner-join two stored tables of distinct rows that may both hold many for one key.
+
+    Each side of a key is dealt into blocks of about `ROWS_PER_BLOCK`, and each two blocks meet on their own.
+    """
+
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_BLOCK).alias(name))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        cell = {own: F.pmod(F.xxhash64(*rows.columns), own), other: F.explode(F.sequence(F.lit(0), F.col(other) - 1))}
+        return spread(salted_join(rows, grid, [key]).withColumns(cell), *grid.columns)
+
+    grid = materialize(blocks(left, "_down").join(blocks(right, "_across"), key))
+    return dealt(left, "_down", "_across").join(dealt(right, "_across", "_down"), grid.columns).drop("_down", "_across")
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that are about to multiply. The tasks are fixed in number, not sized by their input."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
 def with_share(rows: DataFrame, keys: Sequence[str], amount: str, name: str) -> DataFrame:
     """Add each row's share of its key's total `amount`. `rows` are read three times, so store them first."""
     totals = rows.groupBy(*keys).agg(F.sum(amount).alias("_total"))

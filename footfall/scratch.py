@@ -73,8 +73,7 @@ def releases_steps(function: Callable[Arguments, Result]) -> Callable[Arguments,
             return result
         finally:
             _steps.reset(token)
-            files = result.inputFiles() if written and isinstance(result, DataFrame) else []
-            needed = {file.split("/")[-2] for file in files}
+            needed = _folders_read_by(result) if written and isinstance(result, DataFrame) else set()
             for spark, folder in written:
                 if folder.split("/")[-1] in needed:
                     _steps.get([]).append((spark, folder))
@@ -85,6 +84,15 @@ def releases_steps(function: Callable[Arguments, Result]) -> Callable[Arguments,
     return run
 
 
+def _folders_read_by(rows: DataFrame) -> set[str]:
+    """Give the names of the folders behind a plan. `inputFiles` alone misses subqueries and cached plans."""
+    spark, plan = rows.sparkSession, rows._jdf.queryExecution().analyzed()
+    as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    leaves = [leaf for query in [plan, *as_list(plan.subqueriesAll())] for leaf in as_list(query.collectLeaves())]
+    scans = [spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, leaf) for leaf in leaves]
+    return {files[0].split("/")[-2] for scan in scans if len(files := scan.inputFiles())}
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of a block. Lost blocks are recomputed."""

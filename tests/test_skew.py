@@ -78,3 +78,18 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_the_pairs_of_one_key_are_formed_in_blocks_across_tasks(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_BLOCK", 100)
+    left, right = (spark.range(1000).selectExpr("0 AS key", f"id AS {name}") for name in "ab")
+    pairs = skew.block_join(left, right, "key")
+    per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == pairs.distinct().count() == 1_000_000 and max(per_task) < 250_000
+
+
+def test_a_table_is_broadcast_only_within_the_limit(spark, monkeypatch, capsys):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 10_000)
+    for width, is_broadcast in [(10, True), (1000, False)]:
+        skew.broadcast_if_small(spark.range(10).selectExpr(f"map(id, array(repeat('x', {width}))) AS m")).explain(True)
+        assert ("strategy=broadcast" in capsys.readouterr().out) == is_broadcast
