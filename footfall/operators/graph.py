@@ -11,8 +11,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.skew import HotKeys, salted_join, with_share
-from footfall.scratch import cached, checkpoint, materialize
+from footfall.operators.skew import HotKeys, lookup_join, salted_join, with_share
+from footfall.scratch import cached, checkpoint, materialize, releases_steps
 
 ITERATIONS_PER_CHECKPOINT = 5
 
@@ -21,6 +21,7 @@ MIN_EDGES_PER_TASK = 10_000
 MAX_EDGES_PER_TASK = 2_000_000
 
 
+@releases_steps
 def propagate(edges: DataFrame, constant: DataFrame, start: DataFrame, iterations: int) -> DataFrame:
     """Iterate a linear system from `start`. Both it and `constant` hold a `value` for some of the nodes.
 
@@ -37,6 +38,7 @@ def propagate(edges: DataFrame, constant: DataFrame, start: DataFrame, iteration
         return materialize(values, edges.sparkSession)
 
 
+@releases_steps
 def page_rank(edges: DataFrame, unused_id: str | int, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Give each `node` its PageRank `score` over edges with a `weight`. Dead ends share theirs with all.
 
@@ -71,27 +73,30 @@ def page_rank(edges: DataFrame, unused_id: str | int, iterations: int = 20, damp
     return parts.where(F.col("node") != everyone).select("node", (F.col("value") + common).alias("score"))
 
 
+@releases_steps
 def hop_distances(edges: DataFrame, start: str | int) -> DataFrame:
-    """Give each `node` its `depth`, the fewest edges from `start` to it, or null if there is no way."""
+    """Give each `node` its `depth`, the fewest edges from `start` to it, or null if there is no way.
+
+    Only the frontier is sent along the edges. Every few levels, the edges into settled nodes are dropped.
+    """
     edges = materialize(edges.select("source", "target"))
     nodes = materialize(edges.select(F.explode(F.array("source", "target")).alias("node")).distinct())
-    # Through a loop on every node, one join both keeps the known depths and advances the frontier.
-    is_loop = F.col("source") == F.col("target")
-    reached = nodes.where(F.col("node") == start).withColumn("depth", F.lit(0))
-    with _resident(edges.union(nodes.select("node", "node"))) as follow:
-        for depth in count(1):
-            reached = (
-                follow(reached)
-                .where(is_loop | (F.col("depth") == depth - 1))
-                .groupBy(F.col("target").alias("node"))
-                .agg(F.min(F.when(is_loop, F.col("depth")).otherwise(depth)).alias("depth"))
-            )
-            if depth % ITERATIONS_PER_CHECKPOINT == 0:
-                reached = checkpoint(reached)
-                if reached.where(F.col("depth") == depth).isEmpty():
-                    return nodes.join(reached, "node", "left")
-
-
+    frontier = recent = nodes.where(F.col("node") == start).withColumn("depth", F.lit(0))
+    settled = recent.limit(0)
+    for depth in count(1):
+        targets = lookup_join(edges, frontier.select(F.col("node").alias("source")), ["source"]).select("target")
+        fresh = targets.toDF("node").distinct().join(recent, "node", "left_anti")
+        frontier = materialize(fresh.withColumn("depth", F.lit(depth)))
+        if frontier.isEmpty():
+            return nodes.join(settled.union(recent), "node", "left")
+        recent = recent.union(frontier)
+        if depth % ITERATIONS_PER_CHECKPOINT == 0:
+            recent = materialize(recent)
+            edges = materialize(edges.join(recent.withColumnRenamed("node", "target"), "target", "left_anti"))
+            settled, recent = settled.union(recent), recent.limit(0)
+
+
+@releases_steps
 def components(edges: DataFrame) -> DataFrame:
     """Give each `node` at an edge the least node (`component`) and the `size` of its connected component.
 

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.operators.skew import number_rows, salted_join, shuffle_partitions, top_rows
-from footfall.scratch import materialize
+from footfall.operators.skew import block_join, number_rows, salted_join, spread, top_rows
+from footfall.scratch import materialize, releases_steps
 
 # Baskets with more items than this are looked up, rather than paired, wherever that is exact.
 LARGE_BASKET = 1000
@@ -12,6 +12,10 @@ LARGE_BASKET = 1000
 # What is left of a large basket is paired in pieces, each for this many of its items.
 ITEMS_PER_PIECE = 100
 
+# Sets of up to this many members meet under pairs of members, and those of up to this many are compared as arrays.
+TINY_SET = 16
+SMALL_SET = 1000
+
 
 def distinct_baskets(baskets: DataFrame) -> DataFrame:
     """Store each different non-empty set of `items` once, with an id and its number of `copies`."""
@@ -39,7 +43,7 @@ def frequent_pairs(baskets: DataFrame, min_support: int) -> DataFrame:
         items = items.join(_baskets_to_sit_out(in_large, min_support - 1), "item", "left")
         entries = salted_join(members, items, ["item"]).withColumn("skipped", F.coalesce("skipped", F.array()))
         taking_part = entries.where(~F.array_contains("skipped", F.col("basket")))
-        pieces = _spread(_pieces(taking_part, "item", "support", "skipped"), "basket", "start")
+        pieces = spread(_pieces(taking_part, "item", "support", "skipped"), "basket", "start")
         pairs = _add_skipped_baskets(_count_pairs(pieces), in_large)
     else:
         pairs = _count_pairs(_pieces(salted_join(members, items, ["item"]), "item", "support"))
@@ -56,15 +60,10 @@ def _baskets_to_sit_out(members: DataFrame, max_copies: int) -> DataFrame:
     )
 
 
-def _spread(rows: DataFrame, *keys: str) -> DataFrame:
-    # Pairing multiplies rows, so the tasks are fixed in number instead of being sized by their input.
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
-
-
 def _pieces(entries: DataFrame, *fields: str) -> DataFrame:
     """Give each basket's sorted `items` from every `ITEMS_PER_PIECE`-th one on."""
     return (
-        _spread(entries, "basket")
+        spread(entries, "basket")
         .groupBy("basket", "copies")
         .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("items"))
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("items"), F.lit(ITEMS_PER_PIECE))))
@@ -105,6 +104,7 @@ def _add_skipped_baskets(pairs: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
+@releases_steps
 def similar_sets(memberships: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
     """Find all pairs of sets whose Jaccard similarity is at least `threshold`.
 
@@ -113,7 +113,8 @@ def similar_sets(memberships: DataFrame, threshold: float, min_size: int = 1) ->
     This is a prefix-filter join (Xiao et al., WWW 2008) with lengthened prefixes (Wang et al., SIGMOD
     2012). Each set lists its members from the rarest to the most widespread, and two similar sets must
     agree on several members near the front. A member of almost every set stands last in all of them and
-    brings no candidates, whereas in MinHash bands it would put all small sets into one bucket.
+    brings no candidates, whereas in MinHash bands it would put all small sets into one bucket. Tiny
+    sets, which may consist of little else, must agree on two members at once.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
@@ -122,20 +123,36 @@ def similar_sets(memberships: DataFrame, threshold: float, min_size: int = 1) ->
     reach = memberships.groupBy("member").agg(F.count("*").alias("reach"))
     sized = materialize(salted_join(memberships, sizes, ["set_id"]))
     described = materialize(salted_join(sized, reach, ["member"]))
-    listed = number_rows(described, ["set_id"], ["reach", "member"], "position")
+    listed = materialize(number_rows(described, ["set_id"], ["reach", "member"], "position"))
 
-    candidates = materialize(_candidate_pairs(listed, threshold))
-    common = F.count("*")
+    common = F.col("common")
     return (
-        candidates.join(sized.select(F.col("set_id").alias("small"), "member"), "small")
-        .join(sized.select(F.col("set_id").alias("large"), "member"), ["large", "member"])
-        .groupBy(F.least("small", "large").alias("set_a"), F.greatest("small", "large").alias("set_b"), "sizes")
-        .agg(common.alias("common"), (common / (F.col("sizes") - common)).alias("jaccard"))
+        _common_members(materialize(_candidate_pairs(listed, threshold)), sized)
+        .select(
+            F.least("small", "large").alias("set_a"),
+            F.greatest("small", "large").alias("set_b"),
+            common,
+            (common / (F.col("small_size") + F.col("large_size") - common)).alias("jaccard"),
+        )
         .where(F.col("jaccard") >= threshold)
-        .drop("sizes")
     )
 
 
+def _common_members(candidates: DataFrame, sized: DataFrame) -> DataFrame:
+    """Add the number of members that the two sets have in `common`. Large sets never sit in one row."""
+    is_small = F.col("large_size") <= SMALL_SET
+    arrays = materialize(sized.where(F.col("size") <= SMALL_SET).groupBy("set_id").agg(F.collect_list("member")))
+    pairs = candidates.where(is_small)
+    for side in ("small", "large"):
+        pairs = salted_join(pairs, arrays.toDF(side, f"{side}_members"), [side])
+    common = F.size(F.array_intersect("small_members", "large_members")).cast("long").alias("common")
+
+    members = sized.select("set_id", "member")
+    asked = block_join(candidates.where(~is_small), members.toDF("small", "member"), "small")
+    found = asked.join(members.toDF("large", "member"), ["large", "member"]).groupBy(*candidates.columns).count()
+    return pairs.select(*candidates.columns, common).union(found)
+
+
 def _candidate_pairs(listed: DataFrame, threshold: float) -> DataFrame:
     """Pair sets of comparable size that share enough members early enough in both lists."""
 
@@ -145,28 +162,47 @@ def _candidate_pairs(listed: DataFrame, threshold: float) -> DataFrame:
     def overlap_needed(both_sizes: Column) -> Column:
         return at_least(both_sizes * (threshold / (1 + threshold)))
 
+    def meets_by_pairs(size: Column) -> Column:
+        return (size <= TINY_SET * threshold) & (overlap_needed(2 * size) >= 2)
+
     def witnesses(size: Column) -> Column:
         # Two popular sets nearly always share someone, so large sets must show more early matches.
         # Small sets show one, which keeps their prefixes short and widespread members out of them.
         return at_least(size * (threshold / 8))
 
-    size, position = F.col("size"), F.col("position")
-    small = listed.where(position < size - overlap_needed(2 * size) + witnesses(size)).alias("s")
-    large = listed.where(position < size - at_least(size * threshold) + witnesses(size)).alias("l")
+    def meeting_places(single: DataFrame, paired: DataFrame, overlap: Column, side: str) -> DataFrame:
+        """Give the early members, or pairs of them, under which sets look for an `overlap`."""
+        singles = single.where(position < size - overlap + witnesses(size)).withColumn("place", F.array("member"))
+        early = paired.where(position < size - overlap + 2)
+        before = Window.partitionBy("set_id").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+        early = early.withColumn("earlier", F.collect_list("member").over(before))
+        doubles = early.withColumn("earlier", F.explode("earlier"))
+        # A pair stands for two matches, so it counts from the position before its second member.
+        doubles = doubles.withColumns({"place": F.array("earlier", "member"), "position": position - 1})
+        described = F.struct("size", "set_id", "position").alias(side)
+        return materialize(singles.select("place", described).union(doubles.select("place", described)))
+
+    size, position, shared = F.col("size"), F.col("position"), listed.where("reach > 1")
+    small = meeting_places(
+        shared.where(~meets_by_pairs(size)), shared.where(meets_by_pairs(size)), overlap_needed(2 * size), "s"
+    )
+    large = meeting_places(shared, shared.where(size <= TINY_SET), at_least(size * threshold), "l")
     small_size, large_size = F.col("s.size"), F.col("l.size")
-    left_over = overlap_needed(small_size + large_size) - witnesses(small_size)
+    needed = F.when(meets_by_pairs(small_size), 1).otherwise(witnesses(small_size))
+    left_over = overlap_needed(small_size + large_size) - needed
     return (
-        small.join(large, "member")
+        block_join(small, large, "place")
         .where(F.struct("s.size", "s.set_id") < F.struct("l.size", "l.set_id"))
         .where(small_size >= at_least(large_size * threshold))
         .where((F.col("s.position") < small_size - left_over) & (F.col("l.position") < large_size - left_over))
         .groupBy(
             F.col("s.set_id").alias("small"),
             F.col("l.set_id").alias("large"),
-            (small_size + large_size).alias("sizes"),
-            witnesses(small_size).alias("needed"),
+            small_size.alias("small_size"),
+            large_size.alias("large_size"),
+            needed.alias("needed"),
         )
         .count()
         .where(F.col("count") >= F.col("needed"))
-        .select("small", "large", "sizes")
+        .drop("needed", "count")
     )

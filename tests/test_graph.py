@@ -46,3 +46,16 @@ def test_components_of_a_long_chain_a_star_and_loops(spark, small_hot_keys):
     expected = [(node, 0, 5000) for node in range(5000)] + [(node, 6000, 51) for node in star]
     expected += [(7000, 7000, 1), (8000, 8000, 2), (8001, 8000, 2)]
     assert rows(graph.components(edges(spark, pairs))) == expected
+
+
+def test_only_the_frontier_moves_along_ever_fewer_edges(spark, monkeypatch):
+    sizes, join = [], graph.lookup_join
+
+    def measured(remaining, frontier, keys):
+        sizes.append((remaining.count(), frontier.count()))
+        return join(remaining, frontier, keys)
+
+    monkeypatch.setattr(graph, "lookup_join", measured)
+    chain = edges(spark, [(node, node + 1) for node in range(12)])
+    assert rows(graph.hop_distances(chain, 0)) == [(node, node) for node in range(13)]
+    assert sizes == [(12, 1)] * 5 + [(7, 1)] * 5 + [(2, 1)] * 3

@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.operators import pairs
+from footfall.operators import pairs, skew
 from tests.compare import assert_same_rows, rows
 from tests.sites import frame
 
@@ -41,7 +41,9 @@ def memberships(spark, sets: dict[int, set[int]]):
 
 
 @pytest.mark.parametrize("threshold", [0.3, 0.5, 0.8, 1.0])
-def test_similar_sets_are_all_found(spark, threshold):
+def test_similar_sets_are_all_found(spark, monkeypatch, threshold):
+    monkeypatch.setattr(pairs, "SMALL_SET", 10)
+    monkeypatch.setattr(skew, "ROWS_PER_BLOCK", 5)
     choose = random.Random(0)
     themes = [choose.sample(range(80), choose.choice([2, 4, 6, 12, 40])) for _ in range(15)]
     sets = {
@@ -59,3 +61,19 @@ def test_similar_sets_are_all_found(spark, threshold):
 def test_a_member_of_every_set_does_not_pair_them_all(spark):
     sets = {name: {-1, 2 * name, 2 * name + 1} for name in range(60_000)} | {-5: {-1, 0, -7}}
     assert rows(pairs.similar_sets(memberships(spark, sets), 0.5, min_size=3)) == [(-5, 0, 2, 0.5)]
+
+
+def test_sets_that_consist_of_crawlers_give_few_candidates(spark, monkeypatch):
+    candidates, common_members = [], pairs._common_members
+
+    def counting(proposed, sized):
+        candidates.append(proposed.count())
+        return common_members(proposed, sized)
+
+    monkeypatch.setattr(pairs, "_common_members", counting)
+    choose = random.Random(0)
+    sets = {name: {100 + name, *choose.sample(range(40), 5)} for name in range(2000)}
+    expected = [(a, b) for a, b in combinations(sets, 2) if len(sets[a] & sets[b]) >= 4]
+    assert [row[:2] for row in rows(pairs.similar_sets(memberships(spark, sets), 0.5))] == expected
+    # Half of the two million pairs share a crawler.
+    assert candidates[0] < 50_000
