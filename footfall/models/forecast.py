@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from footfall.functions.clock import HOUR, day_of, hour_of_day, interval_start, midnight_of, plus_seconds
 from footfall.operators.decode import forum_events, is_view
-from footfall.scratch import materialize
+from footfall.scratch import materialize, releases_steps
 from footfall.sinks.releases import new_release
 
 
+@releases_steps
 def forecast_views(messages: DataFrame, first_day: date, cutoff: date, output: str, days: int = 7) -> DataFrame:
     """Forecast each channel's views for every hour of `days` days from `cutoff`.
 

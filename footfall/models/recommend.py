@@ -8,43 +8,42 @@ from pyspark.sql import functions as F
 from footfall.functions.clock import midnight_of
 from footfall.operators.decode import EVENT_ORDER, forum_events, page_views
 from footfall.operators.journeys import with_successor
-from footfall.operators.skew import number_rows, salted_join, top_rows, with_share
-from footfall.scratch import materialize
+from footfall.operators.skew import block_join, number_rows, salted_join, top_rows, with_share
+from footfall.scratch import materialize, releases_steps
 from footfall.sinks.releases import new_release
 
 # Votes are whole billionths, so their sums are exact in any order.
 ONE_VOTE = 10**9
 POSITIONS_PER_ROW = 10_000
 
+# Votes of this size are always cast, so a page casts at most 500 at once. Suggestions do not depend on it.
+LARGE_VOTE = ONE_VOTE // 500
 
-def recommend_pages(
-    messages: DataFrame, cutoff: date, output: str, limit: int = 10, min_share: float = 0.01
-) -> DataFrame:
+
+@releases_steps
+def recommend_pages(messages: DataFrame, cutoff: date, output: str, limit: int = 10) -> DataFrame:
     """Suggest `limit` unread pages to each user, from the views before `cutoff`.
 
     Every page that a user has read casts one vote, split among the pages that people read right before
-    or after it; a neighbour with less than `min_share` of that is noise. One more vote is split by
-    overall popularity, which completes every list as long as the user has unread pages. Writes the
-    `suggestions` and their `quality` on later views, beside that of suggesting the most popular pages.
+    or after it. One more vote goes to the most popular pages, which completes every list as long as the
+    user has unread pages. Writes the `suggestions` and their `quality` on later views, beside that of
+    suggesting the most popular pages.
     """
     views = materialize(page_views(forum_events(messages)).select("user_id", "page_id", *EVENT_ORDER))
     is_training = F.col("ts") < midnight_of(F.lit(cutoff))
     read = materialize(views.where(is_training).select("user_id", "page_id").distinct())
     pages = materialize(_by_popularity(read))
 
-    votes = salted_join(read, _neighbours(views.where(is_training), min_share), ["page_id"])
+    neighbours, is_large = materialize(_neighbours(views.where(is_training))), F.col("votes") >= LARGE_VOTE
     popular = _popular_enough(read, pages, limit)
-    candidates = (
-        votes.select("user_id", F.col("neighbour").alias("page_id"), "votes")
-        .unionByName(popular.drop("position"))
-        .groupBy("user_id", "page_id")
-        .agg((F.sum("votes") / ONE_VOTE).alias("score"))
-    )
-    best = top_rows(_unread(candidates, read), ["user_id"], [F.desc("score"), "page_id"], limit)
+    tally = _tally(_cast(read, neighbours.where(is_large)).unionByName(popular.drop("position")), read)
+    if not neighbours.where(~is_large).isEmpty():
+        tally = _with_small_votes(materialize(tally), read, neighbours.where(~is_large), limit)
+    best = _leaders(tally, limit).select("user_id", "rank_no", "page_id", (F.col("votes") / ONE_VOTE).alias("score"))
     baseline = top_rows(_unread(popular, read), ["user_id"], ["position"], limit)
 
     with new_release(messages.sparkSession, output) as release:
-        suggestions = release.write("suggestions", best.select("user_id", "rank_no", "page_id", "score"))
+        suggestions = release.write("suggestions", best)
         later = _unread(views.where(~is_training).select("user_id", "page_id").distinct(), read)
         release.report("quality", _hits(later.join(pages, "page_id", "left_semi"), suggestions, baseline))
     return suggestions
@@ -58,13 +57,46 @@ def _unread(rows: DataFrame, read: DataFrame) -> DataFrame:
     return rows.join(read, ["user_id", "page_id"], "left_anti")
 
 
+def _tally(votes: DataFrame, read: DataFrame) -> DataFrame:
+    return _unread(votes.groupBy("user_id", "page_id").agg(F.sum("votes").alias("votes")), read)
+
+
+def _leaders(tally: DataFrame, limit: int) -> DataFrame:
+    return top_rows(tally, ["user_id"], [F.desc("votes"), "page_id"], limit)
+
+
+def _cast(read: DataFrame, neighbours: DataFrame) -> DataFrame:
+    return salted_join(read, neighbours, ["page_id"]).select("user_id", F.col("neighbour").alias("page_id"), "votes")
+
+
+def _with_small_votes(tally: DataFrame, read: DataFrame, small: DataFrame, limit: int) -> DataFrame:
+    """Add the `small` votes wherever they could change a user's leaders. A hub has too many to cast them all.
+
+    No page can gain more from them than the user's `slack`, the sum of the greatest small vote of each page
+    read. Only the pages within that of the last leader are asked for theirs, unless that is all pages.
+    """
+    hubs = materialize(salted_join(read, small.groupBy("page_id").agg(F.max("votes").alias("most")), ["page_id"]))
+    last_leaders = _leaders(tally, limit).where(F.col("rank_no") == limit)
+    users = materialize(
+        hubs.groupBy("user_id")
+        .agg(F.sum("most").alias("slack"))
+        .join(last_leaders, "user_id", "left")
+        .select("user_id", (F.zeroifnull("votes") - F.col("slack")).alias("needed"))
+    )
+    contenders = materialize(tally.join(users, "user_id").where("needed > 0 AND votes >= needed"))
+    asked = block_join(hubs, contenders.select("user_id", F.col("page_id").alias("neighbour")), "user_id")
+    unbounded = materialize(hubs.join(users.where("needed <= 0"), "user_id", "left_semi"))
+    votes = asked.join(small, ["page_id", "neighbour"]).unionByName(block_join(unbounded, small, "page_id"))
+    return _tally(tally.union(votes.select("user_id", "neighbour", "votes")), read)
+
+
 def _by_popularity(read: DataFrame) -> DataFrame:
     readers = read.groupBy("page_id").agg(F.count("*").alias("readers"))
     ranked = number_rows(readers, [], [F.desc("readers"), "page_id"], "position")
     return ranked.select("page_id", "position", _votes(F.col("readers") / read.select(F.count("*")).scalar()))
 
 
-def _neighbours(views: DataFrame, min_share: float) -> DataFrame:
+def _neighbours(views: DataFrame) -> DataFrame:
     """Split each page's vote by the users who moved between it and a `neighbour`, in either direction."""
     both_ways = F.array(
         F.struct(F.col("page_id"), F.col("next.page_id").alias("neighbour")),
@@ -77,7 +109,7 @@ def _neighbours(views: DataFrame, min_share: float) -> DataFrame:
         .groupBy("page_id", "neighbour")
         .agg(F.count_distinct("user_id").alias("users"))
     )
-    shares = with_share(pairs, ["page_id"], "users", "share").where(F.col("share") >= min_share)
+    shares = with_share(pairs, ["page_id"], "users", "share")
     return shares.select("page_id", "neighbour", _votes(F.col("share")))
 
 

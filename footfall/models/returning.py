@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from footfall.models import training
 from footfall.operators.decode import access_lines
 from footfall.operators.traffic import visitor_hits
-from footfall.scratch import materialize
+from footfall.scratch import materialize, releases_steps
 from footfall.sinks.releases import new_release
 
 WEEK = timedelta(days=7)
 FEATURES = ("active_days", "volume", "days_away", "earlier_day_share", "earlier_week_share")
 
 
+@releases_steps
 def predict_returns(messages: DataFrame, first_day: date, cutoff: date, output: str) -> DataFrame:
     """Give each visitor of the week before `cutoff` the chance of a visit in the week from `cutoff`.
 

@@ -10,13 +10,14 @@ from footfall.functions.web import has_no_referer, request_path
 from footfall.models import training
 from footfall.operators.decode import access_lines
 from footfall.operators.visitors import names_a_robot
-from footfall.scratch import materialize
+from footfall.scratch import materialize, releases_steps
 from footfall.sinks.releases import new_release
 
 # Hours of the site's clock before this one count as night.
 DAWN = 6
 
 
+@releases_steps
 def score_robots(messages: DataFrame, labels: DataFrame, cutoff: datetime, output: str) -> DataFrame:
     """Learn from the labels given before `cutoff`, and give every visitor a `bot_score`.
 

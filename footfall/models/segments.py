@@ -1,19 +1,19 @@
 """Sorting forum users by what they read."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from footfall.models.training import in_fixed_order
 from footfall.operators.decode import forum_events, identified, is_view
-from footfall.scratch import materialize
+from footfall.operators.skew import broadcast_if_small, lookup_join, number_rows
+from footfall.scratch import materialize, releases_steps
 from footfall.sinks.releases import new_release
 
-# The clustering has a dimension for each of this many most-read channels, and one for all the others.
-MAIN_CHANNELS = 255
-
 
+@releases_steps
 def segment_users(
     messages: DataFrame, output: str, segments: int = 5, min_views: int = 5, seed: int = 0
 ) -> DataFrame:
@@ -24,7 +24,7 @@ def segment_users(
     """
     users = _cluster(materialize(_profiles(forum_events(messages), min_views)), segments, seed)
     with new_release(messages.sparkSession, output) as release:
-        means = release.write("segments", _describe(users))
+        means = broadcast_if_small(release.write("segments", _describe(users)))
         distance = _distance(F.col("profile"), F.col("mean_profile")).alias("distance")
         return release.write("users", users.join(means, "segment").select("user_id", "views", "segment", distance))
 
@@ -48,16 +48,25 @@ def _profiles(events: DataFrame, min_views: int) -> DataFrame:
 
 
 def _cluster(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
-    count = profiles.count()
-    if count < 2:
+    """Run k-means on sparse vectors with a dimension for every channel."""
+    different = profiles.select(F.map_entries("profile")).distinct().limit(segments).count()
+    if different < 2:
         return profiles.withColumn("segment", F.lit(0))
-    audiences = profiles.select(F.explode(F.map_keys("profile")).alias("channel")).groupBy("channel").count()
-    main = [row.channel for row in audiences.orderBy(F.desc("count"), "channel").limit(MAIN_CHANNELS).collect()]
-    shares = F.transform(F.lit(main), lambda channel: F.zeroifnull(F.try_element_at("profile", channel)))
-    features = array_to_vector(F.array_append("shares", 1 - _total(F.col("shares"))))
-    points = profiles.withColumn("shares", shares).select(*profiles.columns, features.alias("features"))
-    k_means = KMeans(k=segments, seed=seed, maxIter=30, predictionCol="segment")
-    return k_means.fit(in_fixed_order(points, "user_id", count)).transform(points).drop("features")
+    shares = profiles.select("user_id", F.explode("profile").alias("channel", "share"))
+    channels = materialize(number_rows(shares.select("channel").distinct(), [], ["channel"], "index"))
+    entries = F.sort_array(F.collect_list(F.struct("index", "share")))
+    features = _sparse_vector(channels.count(), entries["index"], entries["share"]).alias("features")
+    points = materialize(lookup_join(shares, channels, ["channel"]).groupBy("user_id").agg(features))
+    k_means = KMeans(k=different, seed=seed, maxIter=30, predictionCol="segment")
+    model = k_means.fit(in_fixed_order(points, "user_id", points.count()))
+    return profiles.join(model.transform(points).drop("features"), "user_id")
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Build a vector through its stored form, as Spark has a function only for dense ones. Type 0 is sparse."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    stored = F.struct(*[field.alias(name) for name, field in fields.items()]).alias("vector")
+    return F.from_json(F.to_json(F.struct(stored)), StructType().add("vector", VectorUDT()))["vector"]
 
 
 def _describe(users: DataFrame) -> DataFrame:

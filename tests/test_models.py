@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import instant
+from footfall.models import recommend
 from footfall.models.forecast import forecast_views
 from footfall.models.recommend import recommend_pages
 from footfall.models.returning import predict_returns
@@ -184,3 +185,20 @@ def test_a_user_who_has_read_almost_everything_gets_the_rest(spark, tmp_path):
     suggestions = recommend_pages(messages(spark, lines), CUTOFF, tmp_path)
     assert rows(suggestions.where("user_id < 3").select("user_id", "page_id")) == [(2, 38), (2, 39)]
     assert suggestions.where("user_id = 3").count() == 10
+
+
+def test_channels_beyond_the_most_read_ones_tell_users_apart(spark, tmp_path):
+    time = datetime(2024, 3, 1)
+    lines = [forum_line(time, user, channel=f"c{n}") for user in range(30) for n in range(255)]
+    lines += [forum_line(time, user, channel=f"own{user // 20}") for user in range(100, 180)] * 5
+    users = rows(segment_users(messages(spark, lines), tmp_path))
+    assert len({(user // 20 if user >= 100 else 0, segment) for user, _, segment, _ in users}) == 5
+    assert len({segment for _, _, segment, _ in users}) == 5 and max(row[3] for row in users) < 1e-12
+
+
+def test_suggestions_are_those_of_casting_every_vote(spark, sample_site, tmp_path, monkeypatch):
+    outcomes = []
+    for large_vote in (0, recommend.ONE_VOTE // 20):
+        monkeypatch.setattr(recommend, "LARGE_VOTE", large_vote)
+        outcomes.append(rows(recommend_pages(read_table(spark, sample_site, "forum_messages"), CUTOFF, tmp_path)))
+    assert outcomes[0] == outcomes[1]
