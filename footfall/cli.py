@@ -17,8 +17,9 @@ from footfall import catalog
 from footfall.operators.decode import union_feeds
 from footfall.session import build_session
 from footfall.sinks.folder import Folder
-from footfall.sources.streams import open_stream
-from footfall.streaming.job import PREVIEW_ROWS, stop_gracefully
+from footfall.sinks.published import PublishedCells, is_published, read_published
+from footfall.sources.streams import names_files, open_stream
+from footfall.streaming.job import PREVIEW_ROWS, run_until
 
 # How a parameter is read from text, where its type is not the way. A DataFrame is a Parquet path and
 # a function is written as `module:name`.
@@ -48,6 +49,7 @@ def build_parser() -> argparse.ArgumentParser:
         ("job", "run a batch job", catalog.batch_jobs(), _call),
         ("stream", "run a streaming job", streams, _stream),
         ("result", "read what a streaming job has written", streams, _result),
+        ("compact", "merge the small files of a stopped streaming job", streams, _compact),
     )
     for command, purpose, targets, run in groups:
         names = commands.add_parser(command, help=purpose).add_subparsers(required=True, dest="name", metavar="name")
@@ -93,6 +95,9 @@ def _add_stream_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--progress", required=True, help="folder that records how far the stream has been read")
     options.add_argument("--topics", nargs="+", help="process only these topics")
     options.add_argument("--preview-rows", type=int, default=PREVIEW_ROWS, help="rows to show of each batch")
+    writers = options.add_mutually_exclusive_group()
+    writers.add_argument("--writer", type=pkgutil.resolve_name, help="module:function that gets each batch's changes")
+    writers.add_argument("--publish", dest="writer", type=PublishedCells, help="folder for the cells as plain Parquet")
     pace = options.add_mutually_exclusive_group()
     pace.add_argument("--trigger", help="time between batches, such as '5 seconds'")
     pace.add_argument("--once", action="store_true", help="process what is there and stop")
@@ -108,29 +113,34 @@ def _call(spark: SparkSession, arguments: argparse.Namespace):
 
 def _read(spark: SparkSession, path: str) -> DataFrame:
     if Folder(spark, path).committed():
-        raise SystemExit(f"{path} holds several versions. Name a table of one release, or use `result --save` first.")
-    return spark.read.parquet(path)
+        raise SystemExit(f"{path} holds several versions. Name a table of a release, or one from `--publish`.")
+    return read_published(spark, path) if is_published(spark, path) else spark.read.parquet(path)
 
 
 def _result(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return _call(spark, arguments).result()
 
 
+def _compact(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    return _call(spark, arguments).compact().result()
+
+
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run a streaming job once over its backlog, or until SIGTERM, which lets the running batch finish."""
     job = _call(spark, arguments)
-    if arguments.feed:
-        source = union_feeds({name: open_stream(spark, address, job.source_schema) for name, address in arguments.feed})
-    else:
-        source = open_stream(spark, arguments.source, job.source_schema)
-    settings = {"topics": arguments.topics, "preview_rows": arguments.preview_rows}
+    addresses = dict(arguments.feed or [(None, arguments.source)])
+    feeds = {name: open_stream(spark, at, job.source_schema, backlog=arguments.once) for name, at in addresses.items()}
+    source = union_feeds(feeds) if arguments.feed else feeds[None]
+    settings = {"topics": arguments.topics, "preview_rows": arguments.preview_rows, "writer": arguments.writer}
     if arguments.once:
         return job.catch_up(source, arguments.progress, **settings).result()
 
     asked_to_stop = threading.Event()
     signal.signal(signal.SIGTERM, lambda *_: asked_to_stop.set())
+    if all(map(names_files, addresses.values())):
+        job.catch_up(source, arguments.progress, should_stop=asked_to_stop.is_set, **settings)
+    if asked_to_stop.is_set():
+        return job.result()
     query = job.start(source, arguments.progress, trigger_interval=arguments.trigger, **settings)
-    while not query.awaitTermination(1):
-        if asked_to_stop.is_set():
-            stop_gracefully(query)
+    run_until(query, asked_to_stop.is_set)
     return job.result()

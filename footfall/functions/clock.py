@@ -4,7 +4,8 @@ A time written inside a line is the site's wall clock. It is kept as written by
 hit always belongs to the day printed in the log. Nothing here depends on the session's time zone.
 """
 
-from datetime import UTC, datetime
+from collections.abc import Sequence
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -79,6 +80,25 @@ def day_of(time: Column | str) -> Column:
     return F.date_from_unix_date(interval_no(time, DAY).cast("int"))
 
 
+def is_on_days(day: str, days: Sequence[date | str]) -> Column:
+    """Tell whether a date column holds one of the `days`, in a form that Parquet readers can skip by.
+
+    On its way to a reader a filter passes through Java's old calendar, which lacks ten days of 1582.
+    Dates before 1970 are therefore compared as numbers, which stay with Spark.
+    """
+    dates = [F.lit(str(value)).cast("date") for value in days]
+    if all(str(value) >= "1970" for value in days):
+        return F.col(day).isin(dates)
+    return F.unix_date(day).isin([F.unix_date(value) for value in dates])
+
+
+def is_between_micros(time: str, low: int | None, high: int | None) -> Column:
+    """Do for a range of microseconds since 1970 what `is_on_days` does for days."""
+    if low is None or low < 0:
+        return F.unix_micros(time).between(low, high)
+    return F.col(time).between(F.timestamp_micros(F.lit(low)), F.timestamp_micros(F.lit(high)))
+
+
 def hour_of_day(time: Column | str) -> Column:
     return F.pmod(interval_no(time, HOUR), F.lit(24))
 

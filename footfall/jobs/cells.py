@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators import cells, traffic
 from footfall.operators.decode import accepted, access_lines, rejected
-from footfall.scratch import materialize
+from footfall.scratch import materialize, releases_steps
 from footfall.sinks.cells import DailySummary, DetailCells
 from footfall.sinks.releases import new_release
 from footfall.sinks.tables import new_tag
@@ -28,6 +28,7 @@ def upsert_summary_columns(stored: DataFrame, puts: DataFrame, output: str) -> D
         return release.write("summary", cells.numeric_columns(merged, cells.SUMMARY_FAMILY, DailySummary.QUALIFIERS))
 
 
+@releases_steps
 def export_wide_rows(stored: DataFrame, output: str, chunk_size: int = 500) -> DataFrame:
     """Write a cell table as `wide_rows` of at most `chunk_size` cells each."""
     with new_release(stored.sparkSession, output) as release:
@@ -48,6 +49,7 @@ def roll_up_detail(detail: DataFrame, summary: str, output: str, day: date | Non
     return days
 
 
+@releases_steps
 def recount_day(
     messages: DataFrame, day: date, detail: str, summary: str, opening: DataFrame | None = None
 ) -> DataFrame:
@@ -57,13 +59,14 @@ def recount_day(
     as a copy of `opening`. Stop any stream that writes to the tables first. Gives the whole detail table.
     """
     spark = messages.sparkSession
-    table, tag = DetailCells(spark, detail), new_tag()
+    table, days, tag = DetailCells(spark, detail), DailySummary(spark, summary), new_tag()
     if opening is not None:
         table.open_with(opening)
     recounted = cells.detail_cells(materialize(traffic.visitor_hits(access_lines(messages, day), "day")))
-    written = table.replace(table.read(days=[day]), recounted, tag)
-    figures = written.select(
-        F.lit(day).alias("day"), F.coalesce(F.sum("hits"), F.lit(0)).alias("pv"), F.count("*").alias("uv")
+    figures = recounted.select(
+        F.lit(str(day)).cast("date").alias("day"), F.zeroifnull(F.sum("hits")).alias("pv"), F.count("*").alias("uv")
     )
-    DailySummary(spark, summary).upsert(figures, tag)
+    table.claim_days(figures, tag)
+    table.replace(table.read(days=[day]), recounted, tag)
+    days.upsert(figures, tag)
     return table.cells()

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import day_of, parse_event_time, parse_log_time
+from footfall.functions.clock import day_of, parse_event_time, parse_log_time, plus_seconds
 from footfall.functions.text import number
 from footfall.functions.web import request_path
 
@@ -82,6 +82,18 @@ def access_lines(messages: DataFrame, day: date | None = None) -> DataFrame:
     return access_lines(plausible).where(F.col("day") == day)
 
 
+def mended_access_lines(rejects: DataFrame, utc_offset: int) -> DataFrame:
+    """Give the rejected access messages that can be mended, with their `day` and `agent_ip`.
+
+    A line without a visitor gets its message's key, and one without a readable time that of its arrival
+    on the site's clock, which is `utc_offset` seconds ahead.
+    """
+    rows, field = _split(rejects.where(F.col("reject_reason").isin("short_line", "bad_time")), "\t", ACCESS_FIELDS)
+    time = F.coalesce(parse_log_time(F.substring_index(field["ts"], " ", 1)), plus_seconds("received_at", utc_offset))
+    visitor = F.when(_is_blank(field["agent_ip"]), F.col("msg_key")).otherwise(field["agent_ip"])
+    return rows.select(*rejects.columns, day_of(time).alias("day"), visitor.alias("agent_ip")).where("agent_ip != ''")
+
+
 def forum_events(messages: DataFrame) -> DataFrame:
     """Give the valid events of forum messages."""
     return accepted(decode_forum(messages))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import DAY, day_of, interval_start, seconds_between
+from footfall.functions.clock import DAY, day_of, seconds_between
 from footfall.operators.decode import EVENT_ORDER, identified, is_registration, is_view, page_views, viewer
 from footfall.operators.pairs import distinct_baskets, frequent_pairs, similar_sets
 
@@ -28,12 +28,6 @@ def viewer_views(events: DataFrame, *groups: Column | str) -> DataFrame:
     return events.where(is_view()).groupBy(*groups, viewer()).agg(F.count("*").alias("views"))
 
 
-def online_users(events: DataFrame, seconds: int = 1) -> DataFrame:
-    """Count the distinct viewers of each interval; `ts` is its start."""
-    viewers = viewer_views(events, interval_start("ts", seconds).alias("ts"))
-    return viewers.groupBy("ts").agg(F.count("*").alias("users"))
-
-
 def page_pv_uv(events: DataFrame) -> DataFrame:
     """Count the views and exact viewers of every page."""
     viewers = viewer_views(events.where(F.isnotnull("page_id")), "page_id")

@@ -1,14 +1,14 @@
 """What forum users do next: moves between pages, and the views that lead to a registration."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import interval_no, seconds_between
+from footfall.functions.clock import MINUTE, interval_no, seconds_between
 from footfall.operators import graph
 from footfall.operators.decode import EVENT_ORDER, identified, is_registration, is_view, page_views
 from footfall.operators.sessions import SESSION_GAP
 from footfall.operators.skew import with_next, with_share
-from footfall.scratch import materialize
+from footfall.scratch import materialize, releases_steps
 
 
 def with_successor(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
@@ -21,6 +21,7 @@ def with_successor(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     return linked.withColumn("next", F.when(seconds_between("ts", "next.ts") <= gap, F.col("next")))
 
 
+@releases_steps
 def page_transitions(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """Count the moves from each page to the next, their users and their share of that page's moves."""
     transitions = materialize(
@@ -32,6 +33,7 @@ def page_transitions(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     return with_share(transitions, ["from_page"], "moves", "move_share")
 
 
+@releases_steps
 def reading_clusters(
     events: DataFrame, min_moves: int = 2, min_share: float = 0.25, gap: int = SESSION_GAP
 ) -> DataFrame:
@@ -60,6 +62,7 @@ def reading_clusters(
     )
 
 
+@releases_steps
 def registration_chance(events: DataFrame, steps: int = 15, gap: int = SESSION_GAP) -> DataFrame:
     """Give each page the chance that a visit goes on from it to a registration within `steps` events."""
     # From here on, an event without a page is a registration.
@@ -91,31 +94,39 @@ def registration_chance(events: DataFrame, steps: int = 15, gap: int = SESSION_G
     return pages.drop("value").join(chances, "node").withColumnsRenamed({"node": "page_id", "value": "chance"})
 
 
-def registrations(events: DataFrame) -> DataFrame:
-    """Give each `user_id` and `ts` of a registration once."""
-    return identified(events).where(is_registration()).select("user_id", "ts").distinct()
+def lookback_blocks(events: DataFrame, lookback: int = SESSION_GAP) -> DataFrame:
+    """Give each user's seconds and minutes their last `view`, and the `registrations` that look back on them.
 
-
-def last_views(events: DataFrame) -> DataFrame:
-    """Keep each user's last `view` of every second `ts`. Of two views, the later one is the greater."""
-    view = F.max(F.struct(*EVENT_ORDER, "page_id", "channel")).alias("view")
-    return identified(events).where(is_view()).groupBy("user_id", "ts").agg(view)
-
-
-def attribute(signups: DataFrame, views: DataFrame, lookback: int = SESSION_GAP) -> DataFrame:
-    """Give `registrations` their user's last one of the `last_views` up to `lookback` seconds earlier.
-
-    This as-of join is a running maximum over a merged timeline, so it never pairs rows. The timeline is
-    cut into slots, and a registration looks into its own slot and the one before.
+    A registration is entered in the whole minutes of its `lookback` and in the odd seconds at both ends.
+    This as-of join is thus a single aggregation with bounded groups, which also runs on a stream: there,
+    a block comes out again whenever a view or a registration reaches it. Of two views, the later is greater.
     """
-    slot = interval_no("ts", lookback)
-    timeline = views.select("user_id", "ts", "view", slot.alias("slot")).unionByName(
-        signups.select("user_id", "ts", F.explode(F.array(slot - 1, slot)).alias("slot")), allowMissingColumns=True
+    second, minute = F.unix_seconds("ts"), interval_no("ts", MINUTE) * MINUTE
+    first = second - lookback
+    minutes_start = F.least(F.ceil(first / MINUTE) * MINUTE, second + 1)
+    minutes_end = F.greatest(F.floor((second + 1) / MINUTE) * MINUTE, minutes_start)
+
+    def blocks(start: Column, end: Column, width: int) -> Column:
+        starts = F.array_remove(F.sequence(start, end, F.lit(width)), end)
+        return F.transform(starts, lambda at: F.struct(at.alias("start"), F.lit(width).alias("width")))
+
+    own = F.concat(blocks(second, second + 1, 1), blocks(minute, minute + MINUTE, MINUTE))
+    earlier = F.concat(
+        blocks(first, minutes_start, 1), blocks(minutes_start, minutes_end, MINUTE), blocks(minutes_end, second + 1, 1)
     )
-    recent = seconds_between("latest.ts", "ts") <= lookback
     return (
-        timeline.withColumn("latest", F.max("view").over(Window.partitionBy("user_id", "slot").orderBy("ts")))
-        .where(F.isnull("view"))
-        .groupBy("user_id", "ts")
-        .agg(F.max(F.when(recent, F.col("latest"))).alias("view"))
+        identified(events)
+        .withColumn("block", F.explode(F.when(is_view(), own).when(is_registration(), earlier)))
+        .groupBy("user_id", "block.start", "block.width")
+        .agg(
+            F.max(F.when(is_view(), F.struct(*EVENT_ORDER, "page_id", "channel"))).alias("view"),
+            F.collect_set(F.when(is_registration(), F.col("ts"))).alias("registrations"),
+        )
+        .where(F.size("registrations") > 0)
     )
+
+
+def attribute(blocks: DataFrame) -> DataFrame:
+    """Give each registration (`user_id`, `ts`) the last `view` among its `lookback_blocks`, or null."""
+    offers = blocks.select("user_id", F.explode("registrations").alias("ts"), "view")
+    return offers.groupBy("user_id", "ts").agg(F.max("view").alias("view"))

@@ -1,9 +1,9 @@
 """Counts of the comma-separated tokens in messages, overall and in windows of arrival time."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import HOUR, interval_start, seconds_between
+from footfall.functions.clock import HOUR, interval_start, plus_seconds
 from footfall.functions.text import non_empty_tokens, tokens
 from footfall.operators.pairs import distinct_baskets, frequent_pairs
 from footfall.operators.skew import top_rows
@@ -26,18 +26,24 @@ def windowed_token_counts(messages: DataFrame, length: int = 10, slide: int | No
 
 
 def hourly_token_counts(messages: DataFrame) -> DataFrame:
-    """Count the non-empty tokens of every clock hour."""
-    hour = interval_start("received_at", HOUR).alias("hour_start")
-    return token_counts(messages, hour).where(F.col("token") != "")
+    """Count each non-empty token in every clock hour (`total`) and in the hour before (`previous_total`)."""
+    hour = interval_start("received_at", HOUR)
+    return (
+        occurrences(messages)
+        .where(F.col("token") != "")
+        .select("token", F.posexplode(F.array(hour, plus_seconds(hour, HOUR))).alias("hours_ago", "hour_start"))
+        .groupBy("hour_start", "token")
+        .agg(F.sum(1 - F.col("hours_ago")).alias("total"), F.sum("hours_ago").alias("previous_total"))
+    )
+
+
+def gain() -> Column:
+    return (F.col("total") - F.col("previous_total")).alias("gain")
 
 
 def rising_tokens(hourly: DataFrame, limit: int = 5) -> DataFrame:
     """Rank each hour's tokens by their gain over the hour before, from `hourly_token_counts`."""
-    in_order = Window.partitionBy("token").orderBy("hour_start")
-    follows_directly = seconds_between(F.lag("hour_start").over(in_order), "hour_start") == HOUR
-    previous = F.when(follows_directly, F.lag("total").over(in_order)).otherwise(0)
-    gains = hourly.withColumn("previous_total", previous).withColumn("gain", F.col("total") - F.col("previous_total"))
-    ranked = top_rows(gains.where(F.col("gain") > 0), ["hour_start"], [F.desc("gain"), "token"], limit)
+    ranked = top_rows(hourly.select("*", gain()).where("gain > 0"), ["hour_start"], [F.desc("gain"), "token"], limit)
     return ranked.select("hour_start", "rank_no", "token", "total", "previous_total")
 
 

@@ -7,7 +7,16 @@ with a third of the traffic sends one row per group and task through the shuffle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import DAY, HOUR, MINUTE, day_of, interval_start, midnight_of, plus_seconds
+from footfall.functions.clock import (
+    DAY,
+    HOUR,
+    MINUTE,
+    day_of,
+    interval_start,
+    midnight_of,
+    plus_seconds,
+    seconds_between,
+)
 from footfall.functions.web import referrer_host
 from footfall.operators.decode import page_requests
 from footfall.operators.skew import top_rows
@@ -139,22 +148,26 @@ def spike_alerts(lines: DataFrame, min_views: int = 5, factor: float = 3) -> Dat
     )
 
 
-def visitor_panes(lines: DataFrame, seconds: int) -> DataFrame:
-    """Count each visitor's requests and errors in the short panes that sliding windows are made of."""
-    return lines.groupBy("agent_ip", interval_start("ts", seconds).alias("pane_start")).agg(
-        F.count("*").alias("hits"), F.count_if(F.col("status").between(400, 599)).alias("errors")
-    )
+def rate_alerts(lines: DataFrame, length: int = 60, slide: int = 10, min_hits: int = 30) -> DataFrame:
+    """Find the sliding windows in which a visitor has at least `min_hits`, in a batch or on a stream.
 
+    The windows that start within one `length` of time share a row, so a line goes to two rows at most.
+    """
+    own = interval_start("ts", length)
+    age, is_error = seconds_between("slot", "ts"), F.col("status").between(400, 599)
+
+    def window(start: int) -> Column:
+        inside = age.between(start, start + length - 1)
+        return F.struct(
+            plus_seconds("slot", start).alias("window_start"),
+            F.count_if(inside).alias("hits"),
+            F.count_if(inside & is_error).alias("errors"),
+        )
 
-def rate_alerts(panes: DataFrame, length: int = 60, slide: int = 10, min_hits: int = 30) -> DataFrame:
-    """Find the sliding windows in which a visitor has at least `min_hits`, from panes `slide` wide."""
-    reach = length - slide
-    nearby = Window.partitionBy("agent_ip").orderBy(F.unix_seconds("pane_start")).rangeBetween(-reach, reach)
-    # Only the few panes with enough traffic around them are copied into their windows.
-    busy = panes.withColumn("nearby", F.sum("hits").over(nearby)).where(F.col("nearby") >= min_hits)
     return (
-        busy.withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(reach), F.lit(slide))))
-        .groupBy("agent_ip", plus_seconds("pane_start", -F.col("back")).alias("window_start"))
-        .agg(F.sum("hits").alias("hits"), F.sum("errors").alias("errors"))
-        .where(F.col("hits") >= min_hits)
+        lines.withColumn("slot", F.explode(F.array(own, plus_seconds(own, -length))))
+        .groupBy("agent_ip", "slot")
+        .agg(F.array(*map(window, range(0, length, slide))).alias("windows"))
+        .select("agent_ip", F.inline("windows"))
+        .where(F.col("hits") >= max(min_hits, 1))
     )

@@ -4,10 +4,11 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.operators.decode import access_lines, forum_events
+from footfall.operators.decode import access_lines, forum_events, union_feeds
 from footfall.scratch import new_folder
+from footfall.sources.streams import stream_table
 from footfall.sources.tables import read_table
-from footfall.streaming.job import StreamJob
+from footfall.streaming.job import BatchWriter, StreamJob
 
 Job = TypeVar("Job", bound=StreamJob)
 
@@ -22,10 +23,16 @@ def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return forum_events(read_table(spark, data_dir, "forum_messages"))
 
 
-def caught_up(kind: type[Job], source: DataFrame, **settings) -> Job:
+def stream_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give a site's access and forum messages as one stream."""
+    return union_feeds({feed: stream_table(spark, data_dir, f"{feed}_messages") for feed in ("access", "forum")})
+
+
+def caught_up(kind: type[Job], source: DataFrame, writer: BatchWriter | None = None, **settings) -> Job:
     """Run a streaming job from scratch over all that a source holds."""
     folder = new_folder(source.sparkSession, kind.__name__)
-    return kind(source.sparkSession, f"{folder}/output", **settings).catch_up(source, f"{folder}/progress")
+    job = kind(source.sparkSession, f"{folder}/output", **settings)
+    return job.catch_up(source, f"{folder}/progress", writer=writer)
 
 
 def backfill(kind: type[StreamJob], source: DataFrame, **settings) -> DataFrame:

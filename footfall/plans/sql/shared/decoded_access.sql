@@ -7,7 +7,7 @@ WITH fields AS (
             THEN try_strptime(split_part(f[2], ' ', 1), '%d/%b/%Y:%H:%M:%S') END AS parsed
     FROM fields
 )
-SELECT topic, shard_no, log_offset, line, make_timestamp(epoch_us(received_at)) AS received_at,
+SELECT topic, shard_no, log_offset, msg_key, line, make_timestamp(epoch_us(received_at)) AS received_at,
     f[1] AS ip, parsed AS ts, f[3] AS request,
     CASE WHEN regexp_full_match(f[4], '[0-9]{3}') THEN TRY_CAST(f[4] AS INTEGER) END AS status,
     CASE WHEN regexp_full_match(f[5], '[0-9]{1,18}') THEN TRY_CAST(f[5] AS BIGINT) END AS bytes_sent,

@@ -3,14 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.jobs.repairs import replay_quarantine
+from footfall.operators.cells import CELL_KEY
 from footfall.operators.decode import access_lines, forum_events, union_feeds
 from footfall.operators.forum import page_pv_uv
 from footfall.operators.tokens import token_counts
 from footfall.operators.traffic import daily_pv_uv
-from footfall.plans.inputs import backfill, caught_up
-from footfall.sources.streams import ALL_FILES, stream_table
+from footfall.plans.inputs import backfill, caught_up, stream_feeds
+from footfall.scratch import new_folder
+from footfall.sinks.published import PublishedCells
+from footfall.sources.streams import stream_table
 from footfall.sources.tables import read_table
-from footfall.streaming import current, daily, forum, ingest, keyed, pages, tokens, windows
+from footfall.streaming import current, daily, forum, ingest, keyed, pages, stalls, tokens, windows
 from footfall.streaming.preview import SourcePreview
 
 
@@ -19,6 +23,22 @@ def daily_traffic_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill(daily.DailyTraffic, stream_table(spark, data_dir, "access_messages"))
 
 
+def quarantine_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily page views and visitors once the quarantined lines that can be mended have been counted too."""
+    folder = new_folder(spark, "quarantine-replay")
+    daily.DailyTraffic(spark, folder).catch_up(stream_table(spark, data_dir, "access_messages"), f"{folder}/progress")
+    return replay_quarantine(spark, f"{folder}/quarantine", f"{folder}/detail", f"{folder}/summary")
+
+
+def shared_results_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells of the daily figures and of the channel views, as other programs read them once published."""
+    writer = PublishedCells(new_folder(spark, "published"))
+    caught_up(daily.DailyTraffic, stream_table(spark, data_dir, "access_messages"), writer)
+    caught_up(forum.ChannelViews, stream_table(spark, data_dir, "forum_messages"), writer)
+    tables = union_feeds({name: writer.read(spark, name) for name in ("detail", "summary", "channel")})
+    return tables.select(F.col("feed").alias("table_name"), *CELL_KEY, "cell_value")
+
+
 def visitor_day_detail_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored visitor-day cell table with all new hits added."""
     stored = read_table(spark, data_dir, "detail_cells")
@@ -52,13 +72,12 @@ def latest_message_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def closed_window_traffic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final page views and visitors per ten minutes, and the lines that came too late for them."""
-    # The job relies on the order of arrival. A table's files have none, so they are taken together.
-    return backfill(windows.ClosedWindowTraffic, stream_table(spark, data_dir, "access_messages", ALL_FILES))
+    return backfill(windows.ClosedWindowTraffic, stream_table(spark, data_dir, "access_messages"))
 
 
 def arrival_traffic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Page views and exact visitors of each minute of arrival that a ten-minute watermark has closed."""
-    return backfill(windows.ArrivalTraffic, stream_table(spark, data_dir, "access_messages", ALL_FILES))
+    """Page views and exact visitors of each minute of arrival, and whether that minute is still open."""
+    return backfill(windows.ArrivalTraffic, stream_table(spark, data_dir, "access_messages"))
 
 
 def visitor_rate_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,8 +158,12 @@ def counter_increment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message of both feeds, once."""
-    feeds = {feed: stream_table(spark, data_dir, f"{feed}_messages") for feed in ("access", "forum")}
-    return backfill(ingest.TopicLanding, union_feeds(feeds))
+    return backfill(ingest.TopicLanding, stream_feeds(spark, data_dir))
+
+
+def shard_stall_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each silence of over ten minutes on a shard of either feed, also those that have not ended."""
+    return backfill(stalls.ShardStallAlerts, stream_feeds(spark, data_dir))
 
 
 def live_source_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,5 @@
 """Where results are kept: plain Parquet folders that are written once and never overwritten.
 
-Streams write to the tables of `tables`; batch jobs publish the releases of `releases`.
+Streams write to the tables of `tables` and `logs`, and can hand their changes to a writer such as that of
+`published`. Batch jobs publish the releases of `releases`.
 """

@@ -1,11 +1,16 @@
 """The cell tables that several jobs share."""
 
+from collections.abc import Sequence
+from datetime import date
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.text import number
+from footfall.functions.text import composite_key, number
 from footfall.operators import cells
-from footfall.sinks.tables import AggregateTable, UpsertTable
+from footfall.sinks.parts import OPENING
+from footfall.sinks.tables import AggregateTable, UpsertTable, writer_of
 
 CELL_KEY_SCHEMA = "row_key string, col_family string, qualifier string"
 
@@ -20,15 +25,48 @@ class VersionedCells(AggregateTable):
         super().__init__(spark, path, CELL_KEY_SCHEMA, values, rules)
 
 
+class ClaimedDays(NamedTuple):
+    """The days that a write has `touched`, and those of them that are `shared` with other writers."""
+
+    touched: list[str]
+    shared: list[str]
+
+
 class DetailCells(UpsertTable):
     """The visitor-day cell table, laid out by the day in its row keys. `hits` is a cell's value as a number."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, f"{CELL_KEY_SCHEMA}, day date", "cell_value string, hits bigint", day="day")
+        self._writers = AggregateTable(spark, f"{path}/_writers", "day string, writer string", "claims bigint")
 
     def open_with(self, rows: DataFrame) -> None:
         """Start from a dump of cells. A table that has been written to is left as it is."""
-        super().open_with(rows.withColumns({"day": cells.detail_day(), "hits": number(F.col("cell_value"))}))
+        if self.last_tag is None:
+            dated = rows.withColumns({"day": cells.detail_day(), "hits": number(F.col("cell_value"))})
+            self.claim_days(dated, OPENING)
+            super().open_with(dated)
+
+    def claim_days(self, rows: DataFrame, tag: str) -> ClaimedDays:
+        """Note who is about to write to the days of `rows`. Every write must do this first."""
+        writer = writer_of(tag)
+        days = rows.select(F.col("day").cast("string")).dropna().distinct()
+        claims = days.join(self._writers.read(), "day", "left").select("day", "writer").collect()
+        touched = {day for day, _ in claims}
+        if unclaimed := sorted(touched - {day for day, claimant in claims if claimant == writer}):
+            new = self.spark.range(1, numPartitions=1).select(F.explode(F.lit(unclaimed)), F.lit(writer), F.lit(1))
+            self._writers.write(new.toDF(*self._writers.columns), tag)
+        return ClaimedDays(sorted(touched), sorted({day for day, claimant in claims if claimant not in (None, writer)}))
+
+    def plus_stored(self, visitor_days: DataFrame, tag: str) -> DataFrame:
+        """Add to each `(day, agent_ip, hits)` the hits that the table held before the write `tag`."""
+        keyed = visitor_days.withColumn("row_key", composite_key(F.col("day"), F.col("agent_ip")))
+        stored = self.lookup(cells.detail_cells(visitor_days), cells.CELL_KEY, without=tag)
+        both = keyed.join(stored.select("row_key", F.col("hits").alias("before")), "row_key", "left")
+        return both.select("day", "agent_ip", (F.col("hits") + F.zeroifnull("before")).alias("hits"))
+
+    def figures(self, days: Sequence[date | str] | None = None) -> DataFrame:
+        """Count `(day, pv, uv)` for all days that have cells, or for those among `days`."""
+        return cells.roll_up_detail(self.read(days)).select("day", "pv", "uv")
 
     def cells(self) -> DataFrame:
         return self.read().select(*cells.CELL_KEY, "cell_value")
@@ -42,14 +80,20 @@ class DailySummary(UpsertTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, CELL_KEY_SCHEMA, "cell_value string, written_at timestamp")
 
-    def upsert(self, days: DataFrame, tag: str) -> DataFrame:
-        """Write the figures of `(day, pv, uv)`; a cell that already has its value keeps its version."""
+    def upsert(self, days: DataFrame, tag: str, outdated: DataFrame | None = None) -> DataFrame:
+        """Write the figures of `(day, pv, uv)`, and delete the other cells of `outdated`.
+
+        A cell that already has its value keeps its version.
+        """
         figures = F.create_map(*[part for name in self.QUALIFIERS for part in (F.lit(name), F.col(name.lower()))])
         puts = days.select("day", F.explode(figures).alias("name", "figure")).select(
             *cells.cell(F.col("day").cast("string"), cells.SUMMARY_FAMILY, F.col("name"), F.col("figure"))
         )
         changed = puts.join(self.read(without=tag), puts.columns, "left_anti")
-        return self.write(changed.withColumn("written_at", F.current_timestamp()), tag)
+        changed = changed.withColumn("written_at", F.current_timestamp())
+        if outdated is None:
+            return self.write(changed, tag)
+        return self.replace(outdated.join(puts, self.key, "left_anti"), changed, tag)
 
     def figures(self, without: str | None = None) -> DataFrame:
         """Read the table as `(day, pv, uv)`."""

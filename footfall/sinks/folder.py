@@ -1,6 +1,7 @@
 """Commit markers on any file system that Spark can reach."""
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -44,3 +45,8 @@ class Folder:
 
     def _inside(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
+
+
+def any_of(names: Iterable[object]) -> str:
+    """Give a pattern that matches each of the names."""
+    return "{" + ",".join(map(str, names)) + "}"

@@ -3,6 +3,7 @@
 import re
 import time
 import uuid
+import zlib
 from typing import NamedTuple, Self
 
 from pyspark.sql import SparkSession
@@ -15,7 +16,7 @@ PART = "part"
 OPENING = "opening"
 FOLD = "fold"
 
-# Every so many writes are folded into one part, so a row is rewritten at most three times.
+# In a keyed table, every so many writes are folded into one part, so a row is rewritten at most three times.
 FOLD_SPANS = (4096, 256, 16)
 
 # Seconds for which a superseded part stays readable, for the queries that had started on it.
@@ -30,13 +31,6 @@ class Part(NamedTuple):
     attempt: str
     tag: str
 
-    @classmethod
-    def new(cls, first: int, last: int, tag: str) -> Self:
-        """Name a subfolder that no failed attempt can have left files in."""
-        if not re.fullmatch(r"[\w-]+", tag, re.ASCII):
-            raise ValueError(f"A tag may hold only letters, digits, '_' and '-': {tag!r}")
-        return cls(last, first, uuid.uuid4().hex[:8], tag)
-
     @classmethod
     def parse(cls, name: str) -> Self:
         last, first, attempt, tag = name.removeprefix(f"{PART}=").split("_", 3)
@@ -50,30 +44,42 @@ class Part(NamedTuple):
 class Parts:
     """The committed parts in a table's folder."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str):
         self.folder = Folder(spark, path)
+        self._schema, self._schema_mark = schema, f"{zlib.crc32(schema.encode()):08x}"
         self._own: set[Part] = set()
         self._superseded_at: dict[Part, float] = {}
 
     def location(self, part: Part) -> str:
         return f"{self.folder.path}/{part.name}"
 
+    def all(self) -> list[Part]:
+        names = self.folder.committed()
+        if not all(re.match(rf"{PART}=\d+_\d+_{self._schema_mark}", name) for name in names):
+            raise ValueError(f"{self.folder.path} holds a table with another schema than {self._schema}.")
+        return [Part.parse(name) for name in names]
+
     def live(self, without: str | None = None) -> list[Part]:
         """List the parts that no other part stands for, oldest first, ignoring the one tagged `without`."""
-        return _uncovered([part for part in self._all() if part.tag != without])
+        return _uncovered([part for part in self.all() if part.tag != without])
 
     def superseded(self) -> list[Part]:
-        parts = self._all()
+        parts = self.all()
         return sorted(set(parts) - set(_uncovered(parts)))
 
-    def for_tag(self, tag: str, replaces_all: bool) -> tuple[Part, bool]:
-        """Give the part for a write, and whether it has been written already."""
-        parts = self._all()
-        for part in parts:
-            if part.tag == tag:
-                return part, True
-        number = max((part.last for part in parts), default=-1) + 1
-        return Part.new(0 if replaces_all else number, number, tag), False
+    def find(self, tag: str) -> Part | None:
+        return next((part for part in self.all() if part.tag == tag), None)
+
+    def new(self, first: int, last: int, tag: str) -> Part:
+        """Name a subfolder that tells its schema, and that no failed attempt can have left files in."""
+        if not re.fullmatch(r"[\w-]+", tag, re.ASCII):
+            raise ValueError(f"A tag may hold only letters, digits, '_' and '-': {tag!r}")
+        return Part(last, first, self._schema_mark + uuid.uuid4().hex[:8], tag)
+
+    def next(self, tag: str, replaces_all: bool = False) -> Part:
+        """Name the subfolder of the next write."""
+        number = max((part.last for part in self.all()), default=-1) + 1
+        return self.new(0 if replaces_all else number, number, tag)
 
     def due_for_folding(self, before: Part) -> list[Part]:
         """List the parts to fold ahead of a new one. Opening contents may be huge and are left alone."""
@@ -95,9 +101,6 @@ class Parts:
                 self._own.remove(part)
                 del self._superseded_at[part]
 
-    def _all(self) -> list[Part]:
-        return [Part.parse(name) for name in self.folder.committed()]
-
 
 def _uncovered(parts: list[Part]) -> list[Part]:
     kept: list[Part] = []

@@ -3,11 +3,11 @@
 A write adds one subfolder, a *part*, with just that batch's changes, so its cost does not grow with the
 table. It carries a *tag* that names the batch, and a second write with the same tag does nothing. The
 current table is an ordinary aggregation over the parts: a sum for counters, the newest row for upserts.
-Small parts are folded into larger ones as they pile up. A table has one writer at a time.
+A table has one writer at a time, and refuses a folder that was written with another schema.
 """
 
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from itertools import groupby
 
@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType, TimestampType
 
+from footfall.functions.clock import is_between_micros, is_on_days
 from footfall.scratch import cached
+from footfall.sinks.folder import any_of
 from footfall.sinks.parts import FOLD, OPENING, PART, Part, Parts
 
 
@@ -24,30 +26,35 @@ def new_tag() -> str:
     return uuid.uuid4().hex
 
 
+def writer_of(tag: str) -> str:
+    """Give the part of a tag that all batches of one stream share."""
+    return tag.rpartition("-")[0] or tag
+
+
 class Table:
-    """A table whose rows pile up.
+    """A table whose rows pile up. Only `compact` ever rewrites them.
 
     `day` names a date column by which reads are narrowed. Large parts are partitioned by it. A single
-    batch is only sorted by it, so that a few late rows do not cost a file each, unless `partition_by`
-    asks for the same layout throughout.
+    batch is only sorted by it, so that a few late rows do not cost a file each.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        day: str | None = None,
-        partition_by: Sequence[str] = (),
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, day: str | None = None):
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
         self.columns = self.schema.names
         self.day = day
-        self._partition_by = list(partition_by)
-        self._parts = Parts(spark, path)
+        self._parts = Parts(spark, path, self.schema.simpleString())
+        self.name = self._parts.folder.path.rpartition("/")[2]
+
+    @property
+    def last_tag(self) -> str | None:
+        """The tag of the newest write, or None for a table that has never been written to."""
+        return next((part.tag for part in reversed(self._parts.all()) if part.tag != FOLD), None)
 
-    def read(self, days: Sequence[date] | None = None, without: str | None = None) -> DataFrame:
+    def has(self, tag: str) -> bool:
+        return self._parts.find(tag) is not None
+
+    def read(self, days: Sequence[date | str] | None = None, without: str | None = None) -> DataFrame:
         """Give the table, or only some days of it, or the table as it was before the write `without`."""
         parts = self._parts.live(without)
         return self._merge(self._scan(parts, days), len(parts))
@@ -62,6 +69,11 @@ class Table:
         stored = self._scan_near(probe, on[0], parts) if parts else self._scan(parts)
         return self._merge(stored.join(probe.select(*on), list(on), "left_semi"), len(parts))
 
+    def changes(self, tag: str) -> DataFrame:
+        """Give the rows that the newest write added or changed, whole, with its number as their `version`."""
+        part = self._parts.find(tag)
+        return self._whole_rows(part).withColumn("version", F.lit(part.last).cast("long"))
+
     def open_with(self, rows: DataFrame) -> None:
         """Give a new table its first contents. A table that has been written to is left as it is."""
         if not self._parts.live():
@@ -84,8 +96,9 @@ class Table:
         self._write_once(rows, tag, replace=True)
 
     def compact(self) -> None:
-        """Fold all but the newest write, which a restarted stream may still replay, into one part."""
-        self._fold(self._parts.live()[:-1])
+        """Fold the writes since the last compaction into one part, but for the newest, which may be replayed."""
+        parts = self._parts.live()[:-1]
+        self._fold(parts[max((n + 1 for n, part in enumerate(parts) if part.tag == FOLD), default=0) :])
 
     def superseded(self) -> list[str]:
         """List the folders that the table no longer reads. A run removes only those that it wrote."""
@@ -99,65 +112,100 @@ class Table:
         """Turn the stored rows of consecutive parts into those of one part that stands for them."""
         return rows
 
-    def _layout(self, part: Part) -> list[str]:
-        return self._partition_by or ([self.day] if self.day and part.tag in (OPENING, FOLD) else [])
+    def _whole_rows(self, part: Part) -> DataFrame:
+        return self._scan([part]).drop(PART)
+
+    def _due_for_folding(self, before: Part) -> list[Part]:
+        return []
 
-    def _scan(self, parts: list[Part], days: Sequence[date] | None = None) -> DataFrame:
-        """Read parts, with the name of each row's part in the column `PART`."""
+    def _layout(self, part: Part) -> list[str]:
+        return [self.day] if self.day and part.tag in (OPENING, FOLD) else []
+
+    def _folders(self, parts: list[Part], days: Sequence[date | str] | None) -> list[str]:
+        """Give the folders to read of parts with one layout."""
+        layout = self._layout(parts[0])
+        if days is None or not layout:
+            return [self._parts.location(part) for part in parts]
+        levels = [f"{name}={any_of(days) if name == self.day else '*'}" for name in layout]
+        return self._parts.folder.glob("/".join([any_of(part.name for part in parts), *levels]))
+
+    def _read_folders(self, folders: list[str]) -> DataFrame:
+        """Read folders of one layout, with the name of each row's part in the column `PART`."""
         schema = StructType(list(self.schema)).add(PART, "string")
-        reader = self.spark.read.schema(schema).option("basePath", self._parts.folder.path)
-        rows = self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
-        for layout, alike in groupby(parts, self._layout):
-            if days is not None and layout:
-                levels = [f"{name}={_any_of(days) if name == self.day else '*'}" for name in layout]
-                paths = self._parts.folder.glob("/".join([_any_of(part.name for part in alike), *levels]))
-            else:
-                paths = [self._parts.location(part) for part in alike]
-            if paths:
-                rows = rows.unionByName(reader.parquet(*paths))
-        return rows if days is None else rows.where(F.col(self.day).isin(*days))
+        if not folders:
+            return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+        return self.spark.read.schema(schema).option("basePath", self._parts.folder.path).parquet(*folders)
+
+    def _scan(self, parts: list[Part], days: Sequence[date | str] | None = None) -> DataFrame:
+        rows = self._read_folders([])
+        for _, alike in groupby(parts, self._layout):
+            rows = rows.unionByName(self._read_folders(self._folders(list(alike), days)))
+        return rows if days is None else rows.where(is_on_days(self.day, days))
 
     def _scan_near(self, probe: DataFrame, column: str, parts: list[Part]) -> DataFrame:
+        # Days and times stay text and numbers, because Python cannot hold or hand back all that Spark can.
         kind = self.schema[column].dataType
         value = F.unix_micros(column) if kind == TimestampType() else F.col(column)
-        days = F.collect_set(self.day) if self.day else F.lit(None)
+        days = F.collect_set(F.col(self.day).cast("string")) if self.day else F.lit(None)
         low, high, days = probe.select(F.min(value), F.max(value), days).first()
         stored = self._scan(parts, days)
         if kind == TimestampType():
-            low, high = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in (low, high))
-        elif kind != LongType():
-            return stored
-        return stored.where(F.col(column).between(low, high))
+            return stored.where(is_between_micros(column, low, high))
+        return stored.where(F.col(column).between(low, high)) if kind == LongType() else stored
 
     def _write_once(self, rows: DataFrame, tag: str, replace: bool = False) -> Part:
-        part, is_written = self._parts.for_tag(tag, replace)
-        if not is_written:
-            self._fold(self._parts.due_for_folding(before=part))
+        part = self._parts.find(tag)
+        if part is None:
+            part = self._parts.next(tag, replace)
+            self._fold(self._due_for_folding(before=part))
             self._store(rows, part)
+            self._parts.commit(part)
             self._parts.remove_own_superseded()
         return part
 
     def _fold(self, parts: list[Part]) -> None:
         if len(parts) > 1:
-            folded = Part.new(parts[0].first, parts[-1].last, FOLD)
+            folded = self._parts.new(parts[0].first, parts[-1].last, FOLD)
             rows = self._combine(self._scan(parts), from_start=folded.first == 0)
             self._store(rows.hint("rebalance", *self._layout(folded)), folded)
+            self._parts.commit(folded)
 
     def _store(self, rows: DataFrame, part: Part) -> None:
         rows, layout = rows.select(*self.schema.names).to(self.schema), self._layout(part)
         if self.day and not layout:
             rows = rows.sortWithinPartitions(self.day)
         rows.write.partitionBy(*layout).parquet(self._parts.location(part))
-        self._parts.commit(part)
 
 
-class AggregateTable(Table):
-    """A table with one row per key, in which a batch is combined with what is stored.
+class KeyedTable(Table):
+    """A table in which rows with the same `key` combine, so that its parts shrink as they are folded together.
 
-    `key` and `values` are the two halves of the schema; the key includes `day`, if there is one. `rules`
-    gives the aggregate for a value, and all other values are summed. A batch holds each key at most once.
+    `key` and `values` are the two halves of the schema; the key includes `day`, if there is one. A batch
+    holds each key at most once.
     """
 
+    def __init__(self, spark: SparkSession, path: str, key: str, values: str, day: str | None = None):
+        super().__init__(spark, path, f"{key}, {values}", day)
+        self.key = StructType.fromDDL(key).names
+
+    def compact(self) -> None:
+        """Fold all but the newest write, which a restarted stream may still replay, into one part."""
+        self._fold(self._parts.live()[:-1])
+
+    def _due_for_folding(self, before: Part) -> list[Part]:
+        return self._parts.due_for_folding(before)
+
+    def _merge(self, rows: DataFrame, part_count: int) -> DataFrame:
+        return (self._combine(rows, from_start=True) if part_count > 1 else rows).select(*self.columns)
+
+    def _whole_rows(self, part: Part) -> DataFrame:
+        batch = super()._whole_rows(part)
+        return self.lookup(batch, self.key) if part.first else batch
+
+
+class AggregateTable(KeyedTable):
+    """A table with one row per key. `rules` gives the aggregate for a value, and all other values are summed."""
+
     def __init__(
         self,
         spark: SparkSession,
@@ -167,8 +215,7 @@ class AggregateTable(Table):
         rules: Mapping[str, Column] | None = None,
         day: str | None = None,
     ):
-        super().__init__(spark, path, f"{key}, {values}", day)
-        self.key = StructType.fromDDL(key).names
+        super().__init__(spark, path, key, values, day)
         self._rules = {name: F.sum(name) for name in self.columns if name not in self.key} | dict(rules or {})
 
     def write_and_compare(self, rows: DataFrame, tag: str) -> DataFrame:
@@ -177,31 +224,18 @@ class AggregateTable(Table):
         stored = self.lookup(batch, self.key, without=tag)
         return batch.join(stored.select(*self.key, F.struct(*self._rules).alias("before")), self.key, "left")
 
-    def combined_with(self, rows: DataFrame, tag: str) -> DataFrame:
-        """Give the table as it would be after the write of a batch, without writing it."""
-        parts = self._parts.live(without=tag)
-        return self._merge(self._scan(parts).drop(PART).unionByName(rows), len(parts) + 1)
-
     def _combine(self, rows: DataFrame, from_start: bool) -> DataFrame:
         return rows.groupBy(*self.key).agg(*[rule.alias(name) for name, rule in self._rules.items()])
 
-    def _merge(self, rows: DataFrame, part_count: int) -> DataFrame:
-        return (self._combine(rows, from_start=True) if part_count > 1 else rows).select(*self.columns)
-
 
-class UpsertTable(Table):
-    """A table with one row per key, in which the newest batch wins and absent keys keep their value.
-
-    `key` and `values` are the two halves of the schema; the key includes `day`, if there is one. A batch
-    holds each key at most once.
-    """
+class UpsertTable(KeyedTable):
+    """A table with one row per key, in which the newest batch wins and absent keys keep their value."""
 
     def __init__(self, spark: SparkSession, path: str, key: str, values: str, day: str | None = None):
-        super().__init__(spark, path, f"{key}, {values}, deleted boolean", day)
-        self.key = StructType.fromDDL(key).names
+        super().__init__(spark, path, key, f"{values}, deleted boolean", day)
         self.columns = self.schema.names[:-1]
 
-    def read(self, days: Sequence[date] | None = None, without: str | None = None) -> DataFrame:
+    def read(self, days: Sequence[date | str] | None = None, without: str | None = None) -> DataFrame:
         # The oldest part is by far the largest. Taking the changed keys out of it need not shuffle it.
         parts = self._parts.live(without)
         base, changes = self._merge(self._scan(parts[:1], days), 1), self._scan(parts[1:], days)
@@ -227,6 +261,5 @@ class UpsertTable(Table):
         current = self._combine(rows, from_start=False) if part_count > 1 else rows
         return current.where(~F.col("deleted")).select(*self.columns)
 
-
-def _any_of(names: Iterable[object]) -> str:
-    return "{" + ",".join(map(str, names)) + "}"
+    def _whole_rows(self, part: Part) -> DataFrame:
+        return self._scan([part]).drop(PART)

@@ -9,11 +9,9 @@ from pyspark.sql.streaming import DataStreamReader
 
 from footfall.sources.tables import MESSAGE, SCHEMAS, table_path
 
-# A backlog of files is taken in batches of this many bytes per core, so that progress is saved on the way.
+# A backlog is taken in batches of about this size, so that progress is saved on the way. No result depends on it.
 BATCH_BYTES_PER_CORE = 512 * 2**20
-
-# As `files_per_batch`, takes a whole backlog in one batch.
-ALL_FILES = 2**31 - 1
+BATCH_MESSAGES_PER_CORE = 2_000_000
 
 
 def kafka_options(
@@ -23,6 +21,7 @@ def kafka_options(
     group: str | None = None,
     min_partitions: int | None = None,
     starting_offsets: str = "latest",
+    messages_per_batch: int | None = None,
 ) -> dict[str, str]:
     """Give the reader options of a subscription.
 
@@ -37,6 +36,7 @@ def kafka_options(
         "startingOffsets": starting_offsets,
         "groupIdPrefix": group,
         "minPartitions": min_partitions,
+        "maxOffsetsPerTrigger": messages_per_batch,
     }
     return {key: str(value) for key, value in options.items() if value is not None}
 
@@ -99,25 +99,37 @@ def stream_table(
     return parquet_stream(spark, table_path(data_dir, name), SCHEMAS[name], files_per_batch)
 
 
-def open_stream(spark: SparkSession, address: str, schema: str = MESSAGE) -> DataFrame:
+def open_stream(spark: SparkSession, address: str, schema: str = MESSAGE, backlog: bool = False) -> DataFrame:
     """Open a source by its address.
 
     - `kafka://host:9092,host2:9092/topic,topic2?minPartitions=64` (any reader options may follow `?`)
     - `socket://host:9999`
     - `text:<folder>` for log files
     - any other address is a Parquet file or folder with the given schema
+
+    A new subscription starts at the newest message, or with `backlog` at the oldest that the broker keeps.
     """
     if address.startswith("text:"):
         return text_stream(spark, address.removeprefix("text:"))
     url = urlsplit(address)
     if url.scheme == "kafka":
-        options = kafka_options(url.netloc, url.path.lstrip("/").split(","))
+        options = kafka_options(
+            url.netloc,
+            url.path.lstrip("/").split(","),
+            starting_offsets="earliest" if backlog else "latest",
+            messages_per_batch=BATCH_MESSAGES_PER_CORE * spark.sparkContext.defaultParallelism,
+        )
         return kafka_stream(spark, options | dict(parse_qsl(url.query)))
     if url.scheme == "socket":
         return socket_stream(spark, url.hostname, url.port)
     return parquet_stream(spark, address, schema)
 
 
+def names_files(address: str) -> bool:
+    """Tell whether an address of `open_stream` is that of files, whose backlog comes in no order of arrival."""
+    return urlsplit(address).scheme not in ("kafka", "socket")
+
+
 def _file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     # By default Spark skips a file that is a week older than the newest one, such as a restored log.
     reader = spark.readStream.option("maxFileAge", "36500d")

@@ -11,7 +11,7 @@ from footfall.functions.clock import day_of, interval_start
 from footfall.operators import cells, traffic
 from footfall.operators.decode import MESSAGE_ID
 from footfall.sinks.cells import CELL_KEY_SCHEMA, LatestCounts, VersionedCells
-from footfall.sinks.tables import AggregateTable
+from footfall.sinks.tables import AggregateTable, Table
 from footfall.streaming.job import AccessJob, StreamJob
 
 
@@ -36,6 +36,9 @@ class Gauge:
         self.current.write(put.orderBy(F.desc("written_at")).limit(1), tag)
         return changed.select("interval_start", total.alias(self.column))
 
+    def tables(self) -> dict[str, Table]:
+        return {"intervals": self.intervals, "current": self.current}
+
     def history(self) -> DataFrame:
         newest = self.current.read().select(F.max("written_at")).scalar()
         return self.intervals.read().withColumn("is_current", F.col("interval_start") == newest)
@@ -54,6 +57,9 @@ class CurrentPageViews(StreamJob):
     def apply(self, batch: DataFrame, tag: str) -> DataFrame:
         return self.gauge.add(traffic.messages_per_interval(batch, self.interval_seconds), tag)
 
+    def tables(self) -> dict[str, Table]:
+        return self.gauge.tables()
+
     def result(self) -> DataFrame:
         return self.gauge.history()
 
@@ -76,6 +82,9 @@ class CurrentVisitors(AccessJob):
         newcomers = self.visitors.write_and_compare(visitors, tag).where(F.isnull("before"))
         return self.gauge.add(newcomers.groupBy("interval_start").agg(F.count("*").alias("uv")), tag)
 
+    def tables(self) -> dict[str, Table]:
+        return super().tables() | self.gauge.tables()
+
     def result(self) -> DataFrame:
         return self.gauge.history()
 

@@ -1,55 +1,31 @@
 """Daily figures from the access log.
 
-What these jobs remember lies in tables laid out by day, not behind a watermark, so a line counts for its
-own day however late it comes. A batch reads back only the days that it touches.
+Each visitor-day is remembered in Spark's state store, with no watermark. A line therefore counts for its
+own day however late it comes, and a batch still touches only its own keys.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.clock import is_on_days
 from footfall.operators import cells
 from footfall.operators.traffic import visitor_hits
 from footfall.scratch import cached
 from footfall.sinks.cells import DailySummary, DetailCells
-from footfall.sinks.tables import AggregateTable
-from footfall.streaming.job import AccessJob
+from footfall.sinks.tables import AggregateTable, UpsertTable
+from footfall.streaming.job import AccessJob, TalliedJob
 
 
-def _visitor_days(spark: SparkSession, path: str) -> AggregateTable:
-    return AggregateTable(spark, path, "day date, agent_ip string", "hits bigint", day="day")
-
-
-class DailyTraffic(AccessJob):
-    """Keep each visitor's hits per day, and from them the daily page views and exact unique visitors."""
-
-    columns = ("day", "agent_ip")
-
-    def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output)
-        self.detail = _visitor_days(spark, f"{output}/detail")
-        self.summary = DailySummary(spark, f"{output}/summary")
-
-    def add(self, lines: DataFrame, tag: str) -> DataFrame:
-        hits = self.detail.write_and_compare(visitor_hits(lines, "day"), tag)
-        gains = hits.select("day", F.col("hits").alias("pv"), F.isnull("before").cast("long").alias("uv"))
-        days = (
-            gains.unionByName(self.summary.figures(without=tag))
-            .groupBy("day")
-            .agg(F.sum("pv").alias("pv"), F.sum("uv").alias("uv"))
-        )
-        return self.summary.upsert(days, tag)
-
-    def result(self) -> DataFrame:
-        return self.summary.figures()
-
-
-class VisitorDayDetail(AccessJob):
+class VisitorDayDetail(AccessJob, TalliedJob):
     """Add new hits to a visitor-day cell table, which may start from the dump of an earlier deployment.
 
     A stored value that is no number counts as 0 once a line touches it; untouched cells stay as they are.
+    The state knows only this stream's lines. Days that anything else has written to, be it the dump, a
+    recount or another stream, are therefore read back from the table when a batch touches them.
     """
 
     columns = ("day", "agent_ip")
+    shares_output = True
 
     def __init__(self, spark: SparkSession, output: str, opening: DataFrame | None = None):
         super().__init__(spark, output)
@@ -57,56 +33,94 @@ class VisitorDayDetail(AccessJob):
         if opening is not None:
             self.detail.open_with(opening)
 
-    def add(self, lines: DataFrame, tag: str) -> DataFrame:
-        with cached(cells.detail_cells(visitor_hits(lines, "day"))) as touched:
-            stored = self.detail.lookup(touched, cells.CELL_KEY, without=tag)
-            before = stored.select(*cells.CELL_KEY, F.col("hits").alias("before"))
-            hits = F.col("hits") + F.coalesce("before", F.lit(0))
-            updated = touched.join(before, list(cells.CELL_KEY), "left")
-            return self.detail.write(updated.withColumns({"hits": hits, "cell_value": hits.cast("string")}), tag)
+    def tally(self, lines: DataFrame) -> DataFrame:
+        return visitor_hits(lines, "day")
+
+    def update(self, totals: DataFrame, gains: DataFrame, tag: str) -> DataFrame:
+        return self._write_detail(totals, gains, self.detail.claim_days(totals, tag).shared, tag)
 
     def result(self) -> DataFrame:
         return self.detail.cells()
 
+    def _write_detail(self, totals: DataFrame, gains: DataFrame, shared_days: list[str], tag: str) -> DataFrame:
+        if shared_days:
+            is_shared = is_on_days("day", shared_days)
+            totals = totals.where(~is_shared).unionByName(self.detail.plus_stored(gains.where(is_shared), tag))
+        return self.detail.write(cells.detail_cells(totals).hint("rebalance"), tag)
 
-class NewVisitors(AccessJob):
+
+class DailyTraffic(VisitorDayDetail):
+    """Keep each visitor's hits per day, and from them the daily page views and exact unique visitors."""
+
+    def __init__(self, spark: SparkSession, output: str):
+        super().__init__(spark, output)
+        self.summary = DailySummary(spark, f"{output}/summary")
+
+    def update(self, totals: DataFrame, gains: DataFrame, tag: str) -> DataFrame:
+        days = self.detail.claim_days(totals, tag)
+        # After a crash between the two writes, the summary may have been rebuilt with this batch in it.
+        recounted = days.touched if self.detail.has(tag) else days.shared
+        self._write_detail(totals, gains, days.shared, tag)
+
+        # A visitor is new to a day if all their hits there are from this batch.
+        visitors = gains.join(totals.withColumnRenamed("hits", "total"), ["day", "agent_ip"])
+        figures = (
+            visitors.select("day", F.col("hits").alias("pv"), F.expr("bigint(hits = total) AS uv"))
+            .unionByName(self.summary.figures(without=tag))
+            .groupBy("day")
+            .agg(F.sum("pv").alias("pv"), F.sum("uv").alias("uv"))
+        )
+        if recounted:
+            figures = figures.where(~is_on_days("day", recounted)).unionByName(self.detail.figures(recounted))
+        return self.summary.upsert(figures, tag)
+
+    def result(self) -> DataFrame:
+        return self.summary.figures()
+
+
+class NewVisitors(AccessJob, TalliedJob):
     """Keep each visitor's first day, and per day the new, returning and cumulative visitors.
 
     A late line can move a first day back, which turns the visitor into a returning one on the old day.
-    Any visitor may come back, so each batch also scans `first_days`, which has one short row for each.
     """
 
     columns = ("day", "agent_ip")
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.detail = _visitor_days(spark, f"{output}/detail")
-        self.first_days = AggregateTable(
-            spark, f"{output}/first_days", "agent_ip string", "first_day date", {"first_day": F.min("first_day")}
-        )
+        self.first_days = UpsertTable(spark, f"{output}/first_days", "agent_ip string", "first_day date")
         self.days = AggregateTable(spark, f"{output}/days", "day date", "visitors bigint, new_visitors bigint")
 
-    def add(self, lines: DataFrame, tag: str) -> DataFrame:
-        visits = self.detail.write_and_compare(visitor_hits(lines, "day"), tag).where(F.isnull("before"))
-        earliest = visits.groupBy("agent_ip").agg(F.min("day").alias("first_day"))
-        moved = self.first_days.write_and_compare(earliest, tag).where(
-            F.isnull("before") | (F.col("first_day") < F.col("before.first_day"))
+    def tally(self, lines: DataFrame) -> DataFrame:
+        """Count each visitor's `hits` per day. Under a null day, gather all their `days`."""
+        keyed = lines.withColumn("seen", F.col("day")).withColumn("day", F.explode(F.array("seen", F.lit(None))))
+        days = F.collect_set(F.when(F.isnull("day"), F.col("seen"))).alias("days")
+        return keyed.groupBy("agent_ip", "day").agg(F.count("*").alias("hits"), days)
+
+    def update(self, totals: DataFrame, gains: DataFrame, tag: str) -> DataFrame:
+        new_days = (
+            totals.join(gains, ["agent_ip", "day", "hits"], "left_semi")
+            .groupBy("agent_ip")
+            .agg(F.collect_list("day").alias("new_days"))
         )
-        corrections = F.array(
-            F.struct(F.col("first_day").alias("day"), F.lit(1).alias("change")),
-            F.struct(F.col("before.first_day").alias("day"), F.lit(-1).alias("change")),
+        visitors = new_days.join(totals.where(F.isnull("day")), "agent_ip").select(
+            "agent_ip",
+            "new_days",
+            F.array_min("days").alias("first_day"),
+            F.array_min(F.array_except("days", "new_days")).alias("former_first_day"),
         )
-        changes = (
-            visits.select("day")
-            .unionByName(moved.select(F.inline(corrections)), allowMissingColumns=True)
-            .where(F.isnotnull("day"))
-            .groupBy("day")
-            .agg(
-                F.count_if(F.isnull("change")).alias("visitors"),
-                F.coalesce(F.sum("change"), F.lit(0)).alias("new_visitors"),
+        with cached(visitors):
+            moved = visitors.where(~F.col("first_day").eqNullSafe(F.col("former_first_day")))
+            self.first_days.write(moved, tag)
+            changes = (
+                visitors.select(F.explode("new_days").alias("day"), F.lit(1).alias("seen"), F.lit(0).alias("new"))
+                .union(moved.select("first_day", F.lit(0), F.lit(1)))
+                .union(moved.select("former_first_day", F.lit(0), F.lit(-1)).dropna())
+                .groupBy("day")
+                .agg(F.sum("seen").alias("visitors"), F.sum("new").alias("new_visitors"))
             )
-        )
-        return self.days.write(changes, tag)
+            self.days.write(changes, tag)
+        return self.result()
 
     def result(self) -> DataFrame:
         # The running total is over one row per date.

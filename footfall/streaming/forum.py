@@ -5,12 +5,10 @@ from pyspark.sql import functions as F
 
 from footfall.functions.clock import day_of, format_second, interval_start
 from footfall.functions.text import composite_key
-from footfall.operators import forum, journeys, sessions
+from footfall.operators import cells, forum, journeys, sessions
 from footfall.operators.decode import ANONYMOUS, EVENT_ORDER, forum_events, is_registration, is_view, viewer
-from footfall.scratch import cached
-from footfall.sinks.tables import AggregateTable, UpsertTable
-from footfall.streaming.job import ForumJob, StatefulJob
-from footfall.streaming.slots import SLOT_SCHEMA, in_slots
+from footfall.sinks.tables import AggregateTable, KeyedTable, UpsertTable
+from footfall.streaming.job import ForumJob, StatefulJob, TalliedJob
 
 
 class ChannelViews(ForumJob):
@@ -20,18 +18,27 @@ class ChannelViews(ForumJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        key = "row_key string, ts timestamp, channel string"
-        self.views = AggregateTable(spark, f"{output}/views", key, "views bigint")
+        key = "ts timestamp, day date, channel string, row_key string"
+        self.views = AggregateTable(spark, f"{output}/views", key, "views bigint", day="day")
 
     def add(self, events: DataFrame, tag: str) -> DataFrame:
-        row_key = composite_key(format_second("ts"), F.col("channel"))
-        return self.views.write(forum.channel_views(events).withColumn("row_key", row_key), tag)
+        keys = {"row_key": composite_key(format_second("ts"), F.col("channel")), "day": day_of("ts")}
+        self.views.write(forum.channel_views(events).withColumns(keys), tag)
+        return self.views.changes(tag).select("row_key", "views")
+
+    def changes(self, tag: str) -> dict[str, DataFrame]:
+        """Give a writer the changed `views` as cells too, under the name `channel`."""
+        changes = super().changes(tag)
+        if "views" in changes:
+            cell = cells.cell(F.col("row_key"), cells.DEFAULT_FAMILY, F.col("row_key"), F.col("views"))
+            changes["channel"] = changes["views"].select(*cell, "version")
+        return changes
 
     def result(self) -> DataFrame:
-        return self.views.read()
+        return self.views.read().select("row_key", "ts", "channel", "views")
 
 
-class OnlineUsers(ForumJob):
+class OnlineUsers(ForumJob, TalliedJob):
     """Keep the exact number of users viewing in each interval; all anonymous ones count as one."""
 
     columns = ("ts", "user_id", "action")
@@ -39,55 +46,48 @@ class OnlineUsers(ForumJob):
     def __init__(self, spark: SparkSession, output: str, interval_seconds: int = 1):
         super().__init__(spark, output)
         self.interval_seconds = interval_seconds
-        key = "ts timestamp, day date, viewer bigint"
-        self.viewers = AggregateTable(spark, f"{output}/viewers", key, "views bigint", day="day")
-        self.online = AggregateTable(spark, f"{output}/online", "ts timestamp", "users bigint")
+        self.online = AggregateTable(spark, f"{output}/online", "ts timestamp, day date", "users bigint", day="day")
 
-    def add(self, events: DataFrame, tag: str) -> DataFrame:
-        viewers = forum.viewer_views(events, interval_start("ts", self.interval_seconds).alias("ts"))
-        compared = self.viewers.write_and_compare(viewers.withColumn("day", day_of("ts")), tag)
-        newcomers = compared.where(F.isnull("before")).groupBy("ts").agg(F.count("*").alias("users"))
-        return self.online.write(newcomers, tag)
+    def tally(self, events: DataFrame) -> DataFrame:
+        return forum.viewer_views(events, interval_start("ts", self.interval_seconds).alias("ts"))
+
+    def update(self, totals: DataFrame, gains: DataFrame, tag: str) -> DataFrame:
+        # A user is new to an interval if all their views in it are from this batch.
+        newcomers = totals.join(gains, ["ts", "viewer", "views"], "left_semi")
+        self.online.write(newcomers.groupBy("ts", day_of("ts").alias("day")).agg(F.count("*").alias("users")), tag)
+        return self.online.changes(tag).select("ts", "users")
 
     def result(self) -> DataFrame:
-        return self.online.read()
+        return self.online.read().drop("day")
 
 
-class ForumDashboard(ForumJob):
+class ForumDashboard(ForumJob, TalliedJob):
     """Keep views, unique users, registrations and bounce rate per day and channel."""
 
     columns = ("day", "channel", "user_id", "action")
+    COUNTS = ("pv", "uv", "registrations", "identified", "bounced")
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.users = AggregateTable(
-            spark,
-            f"{output}/users",
-            "day date, channel string, viewer bigint",
-            "views bigint, registrations bigint",
-            day="day",
-        )
-        self.dashboard = AggregateTable(
-            spark,
-            f"{output}/dashboard",
-            "day date, channel string",
-            "pv bigint, uv bigint, registrations bigint, identified bigint, bounced bigint",
-        )
+        values = ", ".join([*(f"{name} bigint" for name in self.COUNTS), "bounce_rate double"])
+        self.dashboard = UpsertTable(spark, f"{output}/dashboard", "day date, channel string", values, day="day")
 
-    def add(self, events: DataFrame, tag: str) -> DataFrame:
-        activity = events.groupBy("day", "channel", viewer()).agg(
+    def tally(self, events: DataFrame) -> DataFrame:
+        return events.groupBy("day", "channel", viewer()).agg(
             F.count_if(is_view()).alias("views"), F.count_if(is_registration()).alias("registrations")
         )
-        before = F.coalesce("before.views", F.lit(0))
-        after = before + F.col("views")
-        known = F.col("viewer") != ANONYMOUS
+
+    def update(self, totals: DataFrame, gains: DataFrame, tag: str) -> DataFrame:
+        key = self.dashboard.key
+        after, known = F.col("total"), F.col("viewer") != ANONYMOUS
+        before = after - F.col("views")
 
         def change(then: Column, now: Column) -> Column:
             return F.count_if(now) - F.count_if(then)
 
-        changes = (
-            self.users.write_and_compare(activity, tag)
-            .groupBy("day", "channel")
+        rows = (
+            gains.join(totals.select(*key, "viewer", F.col("views").alias("total")), [*key, "viewer"])
+            .groupBy(*key)
             .agg(
                 F.sum("views").alias("pv"),
                 change(before > 0, after > 0).alias("uv"),
@@ -95,46 +95,53 @@ class ForumDashboard(ForumJob):
                 change(known & (before > 0), known & (after > 0)).alias("identified"),
                 change(known & (before == 1), known & (after == 1)).alias("bounced"),
             )
+            .unionByName(self.dashboard.lookup(totals.select(*key).distinct(), key, without=tag).drop("bounce_rate"))
+            .groupBy(*key)
+            .agg(*[F.sum(name).alias(name) for name in self.COUNTS])
+            .withColumn("bounce_rate", F.try_divide("bounced", "identified"))
         )
-        return self.dashboard.write(changes, tag)
+        return self.dashboard.write(rows, tag).drop("identified", "bounced")
 
     def result(self) -> DataFrame:
-        bounce_rate = F.try_divide("bounced", "identified").alias("bounce_rate")
-        return self.dashboard.read().select("day", "channel", "pv", "uv", "registrations", bounce_rate)
+        return self.dashboard.read().drop("identified", "bounced")
+
+
+class SessionTable(KeyedTable):
+    """The sessions of each user. Those of different batches merge when they lie within `gap` seconds."""
+
+    def __init__(self, spark: SparkSession, path: str, gap: int):
+        values = (
+            "session_start timestamp, session_end timestamp, event_count bigint, channel_names array<string>, "
+            "registered boolean"
+        )
+        super().__init__(spark, path, "user_id bigint", values)
+        self.gap = gap
+
+    def _combine(self, rows: DataFrame, from_start: bool) -> DataFrame:
+        return sessions.merge_forum_sessions(rows, self.gap)
 
 
 class ForumSessions(ForumJob):
     """Keep the sessions of identified users, merging those that a late event joins.
 
-    A session is stored under every day that it touches, so a batch finds all sessions near its events
-    by reading only the days of those events.
+    A batch writes, and shows, the sessions of its own events, and reads nothing back. The table merges
+    them with their neighbours as it sums the rows of a counter: whenever it is read or folded.
     """
 
     columns = ("ts", "user_id", "channel", "action")
 
     def __init__(self, spark: SparkSession, output: str, gap_seconds: int = sessions.SESSION_GAP):
         super().__init__(spark, output)
-        self.gap = gap_seconds
-        self.sessions = UpsertTable(
-            spark,
-            f"{output}/sessions",
-            "user_id bigint, session_start timestamp, day date",
-            "session_end timestamp, event_count bigint, channel_names array<string>, registered boolean",
-            day="day",
-        )
+        self.sessions = SessionTable(spark, f"{output}/sessions", gap_seconds)
 
     def add(self, events: DataFrame, tag: str) -> DataFrame:
-        with cached(sessions.forum_session_pieces(events, self.gap)) as pieces:
-            within_reach = sessions.per_open_day(pieces, margin=self.gap)
-            copies = self.sessions.lookup(within_reach, ["user_id", "day"], without=tag)
-            nearby = copies.drop("day").dropDuplicates(["user_id", "session_start"])
-            merged = sessions.merge_forum_sessions(pieces.unionByName(nearby), self.gap)
-            return self.sessions.replace(sessions.per_open_day(nearby), sessions.per_open_day(merged), tag)
+        gap = self.sessions.gap
+        return self.sessions.write(sessions.merge_forum_sessions(sessions.forum_session_pieces(events, gap), gap), tag)
 
     def result(self) -> DataFrame:
-        first_copies = self.sessions.read().where(F.col("day") == day_of("session_start"))
         channels = F.size("channel_names").cast("long").alias("channels")
-        return first_copies.select("user_id", "session_start", "session_end", "event_count", channels, "registered")
+        stored = self.sessions.read()
+        return stored.select("user_id", "session_start", "session_end", "event_count", channels, "registered")
 
 
 class UserStates(StatefulJob):
@@ -153,7 +160,7 @@ class UserStates(StatefulJob):
         return forum.user_states(forum_events(source))
 
 
-class RegistrationAttribution(ForumJob):
+class RegistrationAttribution(ForumJob, TalliedJob):
     """Match each registration with its user's last view before it, whichever of the two arrives first."""
 
     columns = ("user_id", *EVENT_ORDER, "page_id", "channel", "action")
@@ -161,32 +168,24 @@ class RegistrationAttribution(ForumJob):
     def __init__(self, spark: SparkSession, output: str, lookback_seconds: int = sessions.SESSION_GAP):
         super().__init__(spark, output)
         self.lookback = lookback_seconds
-        key = f"{SLOT_SCHEMA}, user_id bigint, ts timestamp"
+        key = "ts timestamp, day date, user_id bigint"
         view = (
             "view struct<ts: timestamp, topic: string, shard_no: bigint, log_offset: bigint, "
             "page_id: bigint, channel: string>"
         )
         latest = {"view": F.max("view")}
-        self.views = AggregateTable(spark, f"{output}/views", key, view, latest, day="day")
         self.attributions = AggregateTable(spark, f"{output}/attributions", key, view, latest, day="day")
 
-    def add(self, events: DataFrame, tag: str) -> DataFrame:
-        on = ["slot", "user_id"]
-        new_views = self.views.write(self._slotted(journeys.last_views(events), 0), tag)
-        new_signups = journeys.registrations(events)
-        old_views = self.views.lookup(self._slotted(new_signups, -1, 0), on, without=tag)
-        old_signups = self.attributions.lookup(self._slotted(new_views, 0, 1), on, without=tag)
-        attributed = journeys.attribute(
-            new_signups.union(old_signups.select("user_id", "ts")), new_views.union(old_views), self.lookback
-        )
-        return self._flatten(self.attributions.write(self._slotted(attributed, 0), tag))
+    def tally(self, events: DataFrame) -> DataFrame:
+        return journeys.lookback_blocks(events, self.lookback)
+
+    def update(self, totals: DataFrame, gains: DataFrame, tag: str) -> DataFrame:
+        self.attributions.write(journeys.attribute(totals).withColumn("day", day_of("ts")), tag)
+        return self._flatten(self.attributions.changes(tag))
 
     def result(self) -> DataFrame:
         return self._flatten(self.attributions.read())
 
-    def _slotted(self, rows: DataFrame, *shifts: int) -> DataFrame:
-        return in_slots(rows, "ts", self.lookback, shifts)
-
     @staticmethod
     def _flatten(attributions: DataFrame) -> DataFrame:
         times = [F.col("ts").alias("registered_at"), F.col("view.ts").alias("viewed_at")]

@@ -5,32 +5,50 @@ from pyspark.sql import functions as F
 
 from footfall.functions.clock import day_of
 from footfall.operators.decode import ACCESS_FIELDS, decode_access
-from footfall.sinks.tables import Table
+from footfall.scratch import cached
+from footfall.sinks.logs import LogTable
+from footfall.sinks.tables import AggregateTable
 from footfall.streaming.job import AccessJob, StreamJob
 
 
+class LandedMessages(LogTable):
+    """Raw messages by feed and day of arrival."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        schema = (
+            "feed string, topic string, shard_no bigint, log_offset bigint, line string, "
+            "received_at timestamp, arrival_day date"
+        )
+        super().__init__(spark, path, schema, ["feed", "arrival_day"])
+
+
 class TopicLanding(StreamJob):
     """Land every raw message of several feeds exactly once, laid out by feed and day of arrival.
 
-    The source is the `union_feeds` of the feeds' streams. A redelivery is a copy of its original, so it
-    is looked for under its own arrival day only, and is recognised however much later it comes.
+    The source is the `union_feeds` of the feeds' streams. The stream writes each message once and never
+    reads it again: `offsets` has one bit for each, by which a redelivery is recognised however late.
     """
 
     def __init__(self, spark: SparkSession, output: str):
-        schema = (
-            "feed string, topic string, shard_no bigint, log_offset bigint, line string, "
-            "received_at timestamp, arrival_day date"
-        )
-        layout = ["feed", "arrival_day"]
-        self.messages = Table(spark, f"{output}/messages", schema, day="arrival_day", partition_by=layout)
+        self.messages = LandedMessages(spark, f"{output}/messages")
+        key = "word_no bigint, shard_no bigint, topic string, feed string, arrival_day date"
+        landed = {"bits": F.bit_or("bits")}
+        self.offsets = AggregateTable(spark, f"{output}/offsets", key, "bits bigint", landed, day="arrival_day")
 
     def prepare(self, source: DataFrame) -> DataFrame:
         offset = F.coalesce("log_offset", F.raise_error("Without an offset, a message looks like its redelivery."))
         dated = source.withColumns({"log_offset": offset, "arrival_day": day_of("received_at")})
-        return dated.select(*self.messages.columns)
+        place = [F.shiftright("log_offset", 6).alias("word_no"), F.expr("shiftleft(1L, int(log_offset & 63)) AS bit")]
+        return dated.select(*self.messages.columns, *place)
 
     def apply(self, batch: DataFrame, tag: str) -> DataFrame:
-        return self.messages.write_unseen(batch, ["log_offset", "shard_no", "topic", "feed"], tag)
+        key = self.offsets.key
+        with cached(batch):
+            words = batch.groupBy(*key).agg(F.bit_or("bit").alias("bits"))
+            again = F.col("bits").bitwiseAND(F.col("before.bits")).alias("again")
+            redelivered = self.offsets.write_and_compare(words, tag).select(*key, again).where("again != 0")
+            fresh = batch.join(redelivered, key, "left").where("coalesce(again & bit, 0) = 0")
+            return self.messages.write(fresh.select(*self.messages.columns).distinct(), tag)
 
     def result(self) -> DataFrame:
         return self.messages.read()
@@ -48,7 +66,7 @@ class AccessLogIngest(AccessJob):
             "ip string, ts timestamp, request string, status int, bytes_sent bigint, referer string, "
             "browser string, agent_ip string, day date"
         )
-        self.lines = Table(spark, f"{output}/lines", schema, day="day", partition_by=["day"])
+        self.lines = LogTable(spark, f"{output}/lines", schema, ["day"])
 
     def check(self, source: DataFrame) -> DataFrame:
         return decode_access(source.withColumnRenamed("topic", "file_name"))

@@ -1,9 +1,10 @@
-"""What all streaming jobs share: triggers, previews, quarantine, recovery and a graceful stop."""
+"""What all streaming jobs share: triggers, previews, writers, quarantine, state, recovery and a graceful stop."""
 
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future
+from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from footfall.operators.decode import decode_access, decode_forum
 from footfall.scratch import cached
-from footfall.sinks.tables import Table
+from footfall.sinks.tables import Table, writer_of
 from footfall.sources.tables import MESSAGE
 
 PREVIEW_ROWS = 10
-ROWS_PER_FILE = 250_000
+
+# Takes the name of one of a job's tables and the `Table.changes` that a batch has made to it.
+BatchWriter = Callable[[str, DataFrame], None]
 
 
 class StreamJob(ABC):
@@ -28,11 +31,16 @@ class StreamJob(ABC):
     Spark records in `progress` what has been read and, after a failure, hands the last batch over again.
     Each table knows the batches that it has, so the repeat fills in only the writes that were missed.
     A new `progress` folder is a new stream, whose rows are added to whatever the output already holds.
+    A job that keeps state in that folder would count from zero, and refuses another stream's output.
+
+    A `writer` gets every batch's changed rows, to put them into any other store. After a failure it may
+    get a batch again, with the same rows.
     """
 
     source_schema = MESSAGE
     trigger_interval = "5 seconds"
     output_mode = "append"
+    shares_output = True
 
     def prepare(self, source: DataFrame) -> DataFrame:
         """Give the part of the job that Spark plans on the stream itself."""
@@ -46,6 +54,26 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """Read the job's outcome from its tables, whether or not it is running."""
 
+    def advance(self, tag: str) -> None:
+        """Act on the passing of time, now that all that the source had up to the batch `tag` is applied."""
+
+    def finish_advance(self) -> None:
+        """Complete an `advance` that a failure has interrupted."""
+
+    def tables(self) -> dict[str, Table]:
+        """Give the job's tables by the names of their folders."""
+        return {member.name: member for member in vars(self).values() if isinstance(member, Table)}
+
+    def changes(self, tag: str) -> dict[str, DataFrame]:
+        """Give what a writer gets after the newest batch."""
+        return {name: table.changes(tag) for name, table in self.tables().items() if table.has(tag)}
+
+    def compact(self) -> Self:
+        """Merge the small files of all tables. Stop the stream first."""
+        for table in self.tables().values():
+            table.compact()
+        return self
+
     def start(
         self,
         source: DataFrame,
@@ -54,10 +82,11 @@ class StreamJob(ABC):
         trigger_interval: str | None = None,
         topics: Sequence[str] | None = None,
         preview_rows: int = PREVIEW_ROWS,
+        writer: BatchWriter | None = None,
     ) -> StreamingQuery:
         """Run in the background until stopped, on all of the source's topics or the given ones."""
         trigger = {"processingTime": trigger_interval or self.trigger_interval}
-        return self._launch(source, progress, trigger, topics, preview_rows)
+        return self._launch(source, progress, trigger, topics, preview_rows, writer)
 
     def catch_up(
         self,
@@ -66,26 +95,54 @@ class StreamJob(ABC):
         *,
         topics: Sequence[str] | None = None,
         preview_rows: int = PREVIEW_ROWS,
+        writer: BatchWriter | None = None,
+        should_stop: Callable[[], bool] = lambda: False,
     ) -> Self:
-        """Process what the source holds now, then stop. For backfills and scheduled runs."""
-        query = self._launch(source, progress, {"availableNow": True}, topics, preview_rows)
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        """Process what the source holds now, in whatever order, then stop. For backfills and scheduled runs."""
+        query = self._launch(source, progress, {"availableNow": True}, topics, preview_rows, writer)
+        run_until(query, should_stop)
+        if not should_stop() and (last_batch := self._last_batch()):
+            tag = f"{last_batch}-end"
+            self.advance(tag)
+            self._hand_over(tag, writer)
         return self
 
+    def _last_batch(self) -> str | None:
+        """Give the tag of the newest batch. Every batch writes to the job's first table."""
+        return next(iter(self.tables().values())).last_tag
+
+    def _hand_over(self, tag: str, writer: BatchWriter | None) -> None:
+        if writer is not None:
+            for name, rows in self.changes(tag).items():
+                writer(name, rows)
+
     def _launch(
-        self, source: DataFrame, progress: str, trigger: dict, topics: Sequence[str] | None, preview_rows: int
+        self,
+        source: DataFrame,
+        progress: str,
+        trigger: dict,
+        topics: Sequence[str] | None,
+        preview_rows: int,
+        writer: BatchWriter | None,
     ) -> StreamingQuery:
         # A query keeps its id across restarts, but tells it only once the first batch may be under way.
         stream_id: Future[str] = Future()
+        if last_batch := self._last_batch():
+            # Spark replays an unfinished batch, but not what followed the last one of a `catch_up`.
+            self.finish_advance()
+            self._hand_over(f"{last_batch}-end", writer)
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
+            if last_batch and not self.shares_output and writer_of(last_batch) != stream_id.result():
+                raise ValueError("This output's state is in another progress folder. Use that one, or a new output.")
             # Keeps a small cached result from being written as one file per shuffle partition. The
             # session is the stream's own copy, so the caller's settings are not touched.
             batch.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
-            shown = self.apply(batch, f"{stream_id.result()}-{batch_id}")
+            tag = f"{stream_id.result()}-{batch_id}"
+            shown = self.apply(batch, tag)
+            if "processingTime" in trigger:
+                self.advance(tag)
+            self._hand_over(tag, writer)
             if preview_rows:
                 print(f"{type(self).__name__}, batch {batch_id}")
                 shown.show(preview_rows, truncate=60)
@@ -132,8 +189,11 @@ class CheckedJob(StreamJob):
 
     def apply(self, batch: DataFrame, tag: str) -> DataFrame:
         with cached(batch):
-            self.quarantine.write(batch.where(F.isnotnull("reject")).select("reject.*"), tag)
-            return self.add(batch.where(F.isnull("reject")).drop("reject"), tag)
+            return self._split(batch, tag)
+
+    def _split(self, batch: DataFrame, tag: str) -> DataFrame:
+        self.quarantine.write(batch.where(F.isnotnull("reject")).select("reject.*"), tag)
+        return self.add(batch.where(F.isnull("reject")).drop("reject"), tag)
 
 
 class AccessJob(CheckedJob):
@@ -150,25 +210,83 @@ class ForumJob(CheckedJob):
         return decode_forum(source)
 
 
-class StatefulJob(StreamJob):
-    """A job whose `prepare` aggregates in Spark's state store, and whose output rows go to `table`.
+class TalliedJob(CheckedJob):
+    """A job that keeps running totals in Spark's state store, so that a batch costs only as much as its keys.
 
-    The state lies in the progress folder. A new one counts from zero, so give it a new output as well.
+    There is no watermark: a late row always counts, and the state lasts as long as the progress folder.
     """
 
     output_mode = "update"
+    shares_output = False
+
+    @abstractmethod
+    def tally(self, valid: DataFrame, /) -> DataFrame:
+        """Aggregate valid rows, in a single aggregation."""
+
+    @abstractmethod
+    def update(self, totals: DataFrame, gains: DataFrame, tag: str) -> DataFrame:
+        """Write a micro-batch under its tag, and give the rows to preview.
+
+        For the keys of the batch, `totals` is the tally of the whole stream and `gains` that of the batch.
+        """
+
+    def prepare(self, source: DataFrame) -> DataFrame:
+        rows = super().prepare(source)
+        totals = self.tally(rows.where(F.isnull("reject"))).select(F.struct("*").alias("total"))
+        return rows.unionByName(totals, allowMissingColumns=True)
+
+    def apply(self, batch: DataFrame, tag: str) -> DataFrame:
+        with state_output(batch) as rows:
+            return self._split(rows, tag)
+
+    def add(self, rows: DataFrame, tag: str) -> DataFrame:
+        totals = rows.where(F.isnotnull("total")).select("total.*")
+        return self.update(totals, self.tally(rows.where(F.isnull("total"))), tag)
+
+
+class StatefulJob(StreamJob):
+    """A job whose `prepare` aggregates in Spark's state store, and whose output rows go to `table`."""
+
+    output_mode = "update"
+    shares_output = False
     table: Table
 
     def apply(self, batch: DataFrame, tag: str) -> DataFrame:
-        with cached(batch):
-            # The state advances only if the batch is computed, also when the table has it already.
-            files = 1 + batch.count() // ROWS_PER_FILE
-            return self.table.write(batch.coalesce(files), tag)
+        with state_output(batch) as rows:
+            return self.table.write(rows.hint("rebalance"), tag)
 
     def result(self) -> DataFrame:
         return self.table.read()
 
 
+@contextmanager
+def state_output(batch: DataFrame) -> Iterator[DataFrame]:
+    """Compute and cache a micro-batch that comes from the state store, even if all tables have it already.
+
+    The state advances only when the whole batch is computed.
+    """
+    # Spark turns adaptive execution off for a stateful stream. What is done with its batches may adapt.
+    settings, adaptive = batch.sparkSession.conf, "spark.sql.adaptive.enabled"
+    before = settings.get(adaptive)
+    with cached(batch):
+        batch.count()
+        settings.set(adaptive, "true")
+        try:
+            yield batch
+        finally:
+            settings.set(adaptive, before)
+
+
+def run_until(query: StreamingQuery, should_stop: Callable[[], bool]) -> None:
+    """Wait for a query to end, and stop it gracefully once `should_stop` says so."""
+    try:
+        while not query.awaitTermination(1):
+            if should_stop():
+                stop_gracefully(query)
+    finally:
+        query.stop()
+
+
 def stop_gracefully(query: StreamingQuery, timeout: float = 600) -> None:
     """Let the running batch finish and be recorded, waiting at most `timeout` seconds, then stop."""
 

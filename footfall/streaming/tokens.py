@@ -1,15 +1,14 @@
-"""Streaming token counts. The vocabulary never stops growing, so counts live in tables, not in memory."""
+"""Streaming token counts. The vocabulary never stops growing, so counts live on disk, not in memory."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import HOUR, day_of, interval_no, interval_start, plus_seconds
+from footfall.functions.clock import day_of, interval_no, interval_start, plus_seconds
 from footfall.operators import tokens
 from footfall.operators.cells import COUNTER_ROW
 from footfall.sinks.cells import LatestCounts
 from footfall.sinks.tables import AggregateTable, UpsertTable
-from footfall.streaming.job import StreamJob
-from footfall.streaming.slots import in_slots
+from footfall.streaming.job import StatefulJob, StreamJob, state_output
 
 WINDOW_KEY = "window_start timestamp, token string, day date"
 
@@ -95,35 +94,36 @@ class SlidingTokenWindows(TimedTokenJob):
         return self.windows.read().drop("day")
 
 
-class TrendingTokens(TimedTokenJob):
-    """Keep the `limit` fastest-rising tokens of every hour."""
+class TrendingTokens(StatefulJob):
+    """Keep the `limit` fastest-rising tokens of every hour.
+
+    A batch ranks only the tokens that it changed against the stored leaders. An hour is read again only
+    if one of its leaders has lost ground, through late lines for the hour before.
+    """
 
     def __init__(self, spark: SparkSession, output: str, limit: int = 5):
         self.limit = limit
-        self.hours = AggregateTable(
-            spark, f"{output}/hours", "hour_start timestamp, token string, day date", "total bigint", day="day"
-        )
-        self.ranking = UpsertTable(
-            spark,
-            f"{output}/ranking",
-            "hour_start timestamp, rank_no int",
-            "token string, total bigint, previous_total bigint",
+        counts = "total bigint, previous_total bigint"
+        key = "hour_start timestamp, token string, day date"
+        self.hours = UpsertTable(spark, f"{output}/hours", key, counts, day="day")
+        self.table = UpsertTable(
+            spark, f"{output}/ranking", "hour_start timestamp, rank_no int", f"token string, {counts}"
         )
 
-    def apply(self, batch: DataFrame, tag: str) -> DataFrame:
-        counts = self.hours.write(tokens.hourly_token_counts(batch).withColumn("day", day_of("hour_start")), tag)
-        touched = counts.select("hour_start").distinct()
-
-        def hours(*shifts: int) -> DataFrame:
-            # At most three rows per clock hour.
-            shifted = in_slots(touched, "hour_start", HOUR, shifts)
-            return F.broadcast(shifted.select(F.col("slot").alias("hour_start"), "day"))
-
-        # New counts change the ranking of their own hour and of the next, and each needs the hour before.
-        changed = hours(0, 1)
-        ranked = tokens.rising_tokens(self.hours.lookup(hours(-1, 0, 1), ["hour_start"]), self.limit)
-        outdated = self.ranking.lookup(changed, ["hour_start"], without=tag)
-        return self.ranking.replace(outdated, ranked.join(changed, "hour_start", "left_semi"), tag)
+    def prepare(self, source: DataFrame) -> DataFrame:
+        return tokens.hourly_token_counts(source).where(F.col("total") > 0)
 
-    def result(self) -> DataFrame:
-        return self.ranking.read()
+    def apply(self, batch: DataFrame, tag: str) -> DataFrame:
+        key = ["hour_start", "token"]
+        with state_output(batch) as rows:
+            changed = self.hours.write(rows.withColumn("day", day_of("hour_start")).hint("rebalance"), tag)
+        leaders = self.table.lookup(changed.select("hour_start").distinct(), ["hour_start"], without=tag)
+        candidates = changed.unionByName(leaders.join(changed, key, "left_anti"), allowMissingColumns=True)
+
+        both = changed.join(leaders.select(*key, tokens.gain().alias("former_gain")), key)
+        unsettled = both.where(tokens.gain() < F.col("former_gain")).select("hour_start", "day").distinct()
+        if not unsettled.isEmpty():
+            whole_hours = self.hours.lookup(unsettled, ["hour_start"])
+            settled = candidates.join(unsettled, "hour_start", "left_anti")
+            candidates = settled.unionByName(whole_hours, allowMissingColumns=True)
+        return self.table.replace(leaders, tokens.rising_tokens(candidates, self.limit), tag)

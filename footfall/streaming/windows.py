@@ -3,14 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import MINUTE, SITE_UTC_OFFSET, interval_start, plus_seconds
+from footfall.functions.clock import HOUR, MINUTE, SITE_UTC_OFFSET, interval_start, plus_seconds
 from footfall.operators import traffic
-from footfall.operators.decode import MESSAGE_ID, access_lines, decode_access
-from footfall.sinks.tables import AggregateTable, Table
-from footfall.streaming.job import AccessJob, StatefulJob
-from footfall.streaming.slots import SLOT_SCHEMA, in_slots
-
-WINDOW_FIGURES = "window_start timestamp, pv bigint, uv bigint"
+from footfall.operators.decode import MESSAGE_ID, decode_access
+from footfall.sinks.tables import AggregateTable, Table, UpsertTable
+from footfall.streaming.job import AccessJob, TalliedJob
 
 
 class ClosedWindowTraffic(AccessJob):
@@ -18,11 +15,13 @@ class ClosedWindowTraffic(AccessJob):
 
     A window closes when the broker's clock is `grace_seconds` past its end. Spark's watermark cannot do
     this: it would follow the time inside the lines, and one line with a clock in the future would close
-    every window. The stream should come in order of `received_at`. Where shards lag behind each other,
-    `lag_seconds` delays publication; a line that misses its window even so is diverted like a late one.
+    every window. The broker's clock is that of the slowest shard, unless a shard has fallen more than
+    `max_lag_seconds` behind the fastest; a line that misses its window that way is diverted like a late
+    one. `catch_up` stops the clock until it has read the whole backlog, which may thus come in any order.
     """
 
     columns = ("window_start", "agent_ip", "received_at", "line", *MESSAGE_ID)
+    window_time = "ts"
 
     def __init__(
         self,
@@ -30,15 +29,17 @@ class ClosedWindowTraffic(AccessJob):
         output: str,
         window_seconds: int = 10 * MINUTE,
         grace_seconds: int = 30 * MINUTE,
-        lag_seconds: int = 0,
+        max_lag_seconds: int = HOUR,
         utc_offset: int = SITE_UTC_OFFSET,
     ):
         super().__init__(spark, output)
-        self.window_seconds, self.lag_seconds = window_seconds, lag_seconds
+        self.window_seconds, self.max_lag_seconds = window_seconds, max_lag_seconds
         self.clock_shift = utc_offset - grace_seconds
+        newest = {"received_at": F.max("received_at")}
+        self.shards = AggregateTable(spark, f"{output}/shards", "shard string", "received_at timestamp", newest)
         self.clock = Table(spark, f"{output}/clock", "first_open bigint")
         self.open = AggregateTable(spark, f"{output}/open", "window_start timestamp, agent_ip string", "hits bigint")
-        self.published = Table(spark, f"{output}/published", WINDOW_FIGURES)
+        self.published = Table(spark, f"{output}/published", "window_start timestamp, pv bigint, uv bigint")
         self.late = Table(
             spark,
             f"{output}/late",
@@ -47,29 +48,31 @@ class ClosedWindowTraffic(AccessJob):
         )
 
     def check(self, source: DataFrame) -> DataFrame:
-        return decode_access(source).withColumn("window_start", interval_start("ts", self.window_seconds))
+        return decode_access(source).withColumn("window_start", interval_start(self.window_time, self.window_seconds))
 
     def add(self, lines: DataFrame, tag: str) -> DataFrame:
-        now = plus_seconds(F.max("received_at"), -self.lag_seconds)
-        self.clock.write(lines.select(F.unix_seconds(self._first_open_at(now)).alias("first_open")), tag)
-        open_before, open_now = self._first_open(without=tag), self._first_open()
-
-        is_late = (F.col("window_start") < self._first_open_at("received_at")) | _starts_before(open_before)
+        is_late = (F.col("window_start") < self._first_open_at("received_at")) | _starts_before(self._first_open())
         self.late.write(lines.where(is_late), tag)
-        hits = traffic.visitor_hits(lines.where(~is_late), "window_start")
-        if open_now == open_before:
-            return self.open.write(hits, tag)
-
-        pending = self.open.combined_with(hits, tag)
-        closed = self.published.write(traffic.roll_up(pending.where(_starts_before(open_now))), tag)
-        self.open.overwrite(pending.where(~_starts_before(open_now)), tag)
-        return closed
+        # Text files have no shards, and count as one.
+        shards = lines.groupBy(F.concat("topic", F.lit("/"), "shard_no").alias("shard"))
+        self.shards.write(shards.agg(F.max("received_at").alias("received_at")), tag)
+        return self.open.write(traffic.visitor_hits(lines.where(~is_late), "window_start"), tag)
+
+    def advance(self, tag: str) -> None:
+        now = F.greatest(F.min("received_at"), plus_seconds(F.max("received_at"), -self.max_lag_seconds))
+        clock = self.shards.read().select(F.unix_seconds(self._first_open_at(now)).alias("first_open"))
+        before, after = self._first_open(), clock.first().first_open
+        if after is not None and (before is None or after > before):
+            self.clock.overwrite(clock, tag)
+            self.finish_advance()
 
     def result(self) -> DataFrame:
         """Give the published windows, the open ones as they stand, and the late lines of each."""
-        figures = self.published.read().unionByName(traffic.roll_up(self.open.read()))
+        still_open = self.open.read().join(self.published.read(), "window_start", "left_anti")
         return (
-            figures.unionByName(self.late.read().select("window_start"), allowMissingColumns=True)
+            self.published.read()
+            .unionByName(traffic.roll_up(still_open))
+            .unionByName(self.late.read().select("window_start"), allowMissingColumns=True)
             .groupBy("window_start")
             .agg(
                 F.coalesce(F.sum("pv"), F.lit(0)).alias("pv"),
@@ -78,42 +81,51 @@ class ClosedWindowTraffic(AccessJob):
             )
         )
 
+    def finish_advance(self) -> None:
+        """Publish and forget the windows that the clock has closed, unless that has been completed."""
+        tag = self.clock.last_tag
+        if tag is not None and not tag.endswith("-done"):
+            is_closed = _starts_before(self._first_open())
+            self.published.write(traffic.roll_up(self.open.read().where(is_closed)), tag)
+            self.open.overwrite(self.open.read().where(~is_closed), f"{tag}-done")
+            self.clock.overwrite(self.clock.read(), f"{tag}-done")
+
     def _first_open_at(self, received_at: Column | str) -> Column:
         """Give the start of the oldest window that is still open at a time on the broker's clock."""
         return interval_start(plus_seconds(received_at, self.clock_shift), self.window_seconds)
 
-    def _first_open(self, without: str | None = None) -> int | None:
-        return self.clock.read(without=without).select(F.max("first_open")).first()[0]
+    def _first_open(self) -> int | None:
+        return self.clock.read().select(F.max("first_open")).first()[0]
 
 
 def _starts_before(epoch_second: int | None) -> Column:
     return F.lit(False) if epoch_second is None else F.unix_seconds("window_start") < epoch_second
 
 
-class ArrivalTraffic(StatefulJob):
-    """Publish page views and exact visitors per window of arrival time, once a watermark has passed it.
+class ArrivalTraffic(ClosedWindowTraffic):
+    """Publish page views and exact visitors per window of arrival time, `delay_seconds` after its end.
 
-    The visitors of open windows live in Spark's state store, so a batch never reads a table back: the
-    cheapest way to exact visitors on a very busy feed. In return, a message that is delivered more than
-    `delay_seconds` behind the newest one is not counted, and invalid lines are skipped without a record.
+    The result accounts for every valid line: it marks the windows that are still open, and counts the
+    lines that were delivered after theirs had closed.
     """
 
-    output_mode = "append"
+    window_time = "received_at"
 
     def __init__(
-        self, spark: SparkSession, output: str, window_seconds: int = MINUTE, delay_seconds: int = 10 * MINUTE
+        self,
+        spark: SparkSession,
+        output: str,
+        window_seconds: int = MINUTE,
+        delay_seconds: int = 10 * MINUTE,
+        max_lag_seconds: int = HOUR,
     ):
-        self.window_seconds, self.delay_seconds = window_seconds, delay_seconds
-        self.table = Table(spark, f"{output}/published", WINDOW_FIGURES)
+        super().__init__(spark, output, window_seconds, delay_seconds, max_lag_seconds, utc_offset=0)
 
-    def prepare(self, source: DataFrame) -> DataFrame:
-        lines = access_lines(source).select("received_at", "agent_ip")
-        watched = lines.withWatermark("received_at", f"{self.delay_seconds} seconds")
-        windows = traffic.pv_uv(watched, F.window("received_at", f"{self.window_seconds} seconds"))
-        return windows.select(F.col("window.start").alias("window_start"), "pv", "uv")
+    def result(self) -> DataFrame:
+        return super().result().withColumn("is_open", ~_starts_before(self._first_open()))
 
 
-class VisitorRateAlerts(AccessJob):
+class VisitorRateAlerts(AccessJob, TalliedJob):
     """Flag the visitors with at least `min_hits` requests in a sliding window, however late the lines come."""
 
     columns = ("agent_ip", "ts", "status")
@@ -125,21 +137,15 @@ class VisitorRateAlerts(AccessJob):
             raise ValueError("The window must be a whole number of slides long.")
         super().__init__(spark, output)
         self.length, self.slide, self.min_hits = window_seconds, slide_seconds, min_hits
-        counts = "hits bigint, errors bigint"
-        pane_key = f"{SLOT_SCHEMA}, agent_ip string, pane_start timestamp"
-        self.panes = AggregateTable(spark, f"{output}/panes", pane_key, counts, day="day")
-        # A window's counts only grow, so the greatest ones written are the current ones.
-        greatest = {name: F.max(name) for name in ("hits", "errors")}
-        self.alerts = AggregateTable(
-            spark, f"{output}/alerts", "agent_ip string, window_start timestamp", counts, greatest
+        self.alerts = UpsertTable(
+            spark, f"{output}/alerts", "agent_ip string, window_start timestamp", "hits bigint, errors bigint"
         )
 
-    def add(self, lines: DataFrame, tag: str) -> DataFrame:
-        panes = self.panes.write(in_slots(traffic.visitor_panes(lines, self.slide), "pane_start", self.length), tag)
-        around = in_slots(panes, "pane_start", self.length, shifts=(-1, 0, 1))
-        earlier = self.panes.lookup(around, ["slot", "agent_ip"], without=tag)
-        alerts = traffic.rate_alerts(panes.unionByName(earlier), self.length, self.slide, self.min_hits)
-        return self.alerts.write(alerts, tag)
+    def tally(self, lines: DataFrame) -> DataFrame:
+        return traffic.rate_alerts(lines, self.length, self.slide, self.min_hits)
+
+    def update(self, totals: DataFrame, gains: DataFrame, tag: str) -> DataFrame:
+        return self.alerts.write(totals.hint("rebalance"), tag)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

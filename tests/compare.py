@@ -45,7 +45,8 @@ def assert_matches_statement(result: DataFrame, data_dir: str, sql: str) -> int:
     actual, expected = _naive(result.toArrow()), connect(data_dir).sql(sql).to_arrow_table()
     assert actual.schema.names == expected.schema.names
     assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
-    assert_same_rows(_sorted_rows(actual), _sorted_rows(expected))
+    # Python has no times before the year 1, where a window may start.
+    assert_same_rows(*[_sorted_rows(_with_times_as(table, pa.int64())) for table in (actual, expected)])
     return len(actual)
 
 
@@ -62,7 +63,11 @@ def _same_value(got: object, wanted: object) -> bool:
 
 
 def _naive(table: pa.Table) -> pa.Table:
-    kinds = [pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
+    return _with_times_as(table, pa.timestamp("us"))
+
+
+def _with_times_as(table: pa.Table, time: pa.DataType) -> pa.Table:
+    kinds = [time if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
     return table.cast(pa.schema(zip(table.schema.names, kinds)))
 
 

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 
 from footfall import cli
 from footfall.sinks.tables import Table
+from footfall.sources import streams
 from footfall.sources.tables import table_path
+from tests import sites
 from tests.compare import assert_matches_sql, rows, sql_rows
 
 
@@ -49,6 +51,35 @@ def test_a_stream_table_is_not_taken_for_bare_parquet(run, spark, tmp_path):
         run("job", "export_wide_rows", "--stored", tmp_path / "cells", "--output", tmp_path / "output")
 
 
+def test_published_cells_are_taken_as_input(run, odd_site, tmp_path):
+    folders = ["--output", tmp_path / "output", "--progress", tmp_path / "progress", "--publish", tmp_path / "shared"]
+    run("stream", "daily_traffic", "--source", table_path(odd_site, "access_messages"), *folders, "--once")
+    tables = ["--detail", tmp_path / "shared/detail", "--summary", tmp_path / "summary", "--output", tmp_path / "runs"]
+    assert_matches_sql(run("job", "roll_up_detail", *tables).drop("unreadable"), odd_site, "daily_pv_uv")
+    assert_matches_sql(run("compact", "daily_traffic", *folders[:2]), odd_site, "daily_pv_uv")
+
+
+@pytest.mark.parametrize("job", ["closed_window_traffic", "arrival_traffic"])
+def test_windows_do_not_depend_on_the_order_and_batches_of_a_backlog(run, odd_site, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(streams, "BATCH_BYTES_PER_CORE", 1)
+    for quarter in range(4):
+        sites.deliver(tmp_path, "access_messages", sites.odd_tables()["access_messages"][quarter::4])
+    folders = ["--output", tmp_path / "output", "--progress", tmp_path / "progress"]
+    result = run("stream", job, "--source", table_path(tmp_path, "access_messages"), *folders, "--once")
+    assert (tmp_path / "progress" / "commits" / "3").exists()
+    assert_matches_sql(result, odd_site, f"{job}_stream")
+
+
+def test_a_catch_up_reads_a_broker_from_its_oldest_message(run, tmp_path, monkeypatch):
+    def refuse(_, options):
+        raise ConnectionError(options["startingOffsets"])
+
+    monkeypatch.setattr(streams, "kafka_stream", refuse)
+    folders = ["--output", tmp_path / "output", "--progress", tmp_path / "progress"]
+    with pytest.raises(ConnectionError, match="earliest"):
+        run("stream", "daily_traffic", "--source", "kafka://a.example:1/web", *folders, "--once")
+
+
 def count_and_ask_to_stop(batch: DataFrame) -> DataFrame:
     os.kill(os.getpid(), signal.SIGTERM)
     return batch.groupBy().count()

@@ -4,9 +4,12 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import functions as F
 
-from footfall.operators import audit, cells, decode, forum, journeys, sessions, traffic
+from footfall.operators import audit, cells, decode, forum, journeys, sessions, traffic, visitors
+from footfall.plans.inputs import backfill
+from footfall.sources.streams import stream_table
+from footfall.streaming.forum import OnlineUsers
 from tests.compare import rows
-from tests.sites import access_line, forum_line, frame, messages
+from tests.sites import access_line, deliver, forum_line, frame, message_rows, messages
 
 NOON = datetime(2024, 3, 5, 12)
 
@@ -59,7 +62,7 @@ def test_five_second_intervals(spark):
     ]
 
 
-def test_anonymous_viewers_are_one_user_and_actions_match_exactly(spark):
+def test_anonymous_viewers_are_one_user_and_actions_match_exactly(spark, tmp_path):
     lines = [
         forum_line(NOON, 305, channel="Chess"),
         forum_line(NOON, 305, channel="Chess"),
@@ -71,8 +74,10 @@ def test_anonymous_viewers_are_one_user_and_actions_match_exactly(spark):
     ]
     events = decode.forum_events(messages(spark, lines))
     assert rows(forum.channel_views(events)) == [(NOON, "Baking", 2), (NOON, "Chess", 2), (after(1), "Chess", 1)]
-    assert rows(forum.online_users(events)) == [(NOON, 2), (after(1), 1)]
-    assert rows(forum.online_users(events, seconds=60)) == [(NOON, 2)]
+    deliver(tmp_path, "forum_messages", message_rows(lines))
+    source = stream_table(spark, tmp_path, "forum_messages")
+    assert rows(backfill(OnlineUsers, source)) == [(NOON, 2), (after(1), 1)]
+    assert rows(backfill(OnlineUsers, source, interval_seconds=60)) == [(NOON, 2)]
 
 
 def test_columns_of_a_row_are_written_independently(spark):
@@ -103,7 +108,7 @@ def test_attribution_includes_both_ends_of_the_lookback(spark):
     views = {1: -1800, 2: -1801, 3: 0, 4: 1}
     lines = [forum_line(after(second), user, page=user * 10) for user, second in views.items()]
     events = decode.forum_events(messages(spark, [forum_line(NOON, user, action="Register") for user in views] + lines))
-    sources = journeys.attribute(journeys.registrations(events), journeys.last_views(events))
+    sources = journeys.attribute(journeys.lookback_blocks(events))
     assert rows(sources.select("user_id", "view.page_id")) == [(1, 10), (2, None), (3, 30), (4, None)]
 
 
@@ -113,3 +118,41 @@ def test_offset_gaps_inside_and_across_words(spark):
     (found,) = audit.offset_gaps(shard.withColumn("feed", F.lit("access"))).collect()
     assert (found.first_offset, found.last_offset, found.messages, found.redelivered) == (-2, 2**40, 7, 1)
     assert (found.missing, found.gaps, found.longest_gap) == (2**40 + 3 - 7, 4, 2**40 - 65)
+
+
+def test_a_spike_is_strictly_above_three_times_the_sixty_minutes_before(spark):
+    midnight = 12 * 3600
+    views = {midnight - 1800: 100, midnight + 1800: 5, midnight + 1860: 5, 3 * midnight: 4}
+    lines = [access_line(after(second), f"v{n % 2}") for second, count in views.items() for n in range(count)]
+    alerts = traffic.spike_alerts(decode.access_lines(messages(spark, lines)))
+    assert rows(alerts) == [(after(midnight - 1800), 100, 2, 0.0), (after(midnight + 1860), 5, 2, 5 / 60)]
+
+
+def test_the_funnel_takes_registrations_after_the_first_view_and_up_to_a_week_later(spark):
+    week, midnight = 7 * 86_400, 12 * 3600
+    registered = {1: 0, 2: 1, 3: week, 4: week + 1, 5: 1}
+    came_back = {1: midnight, 2: midnight, 3: week + 1, 5: midnight - 1}
+    lines = [forum_line(NOON, user) for user in registered] + [forum_line(NOON, 6, action="Register")]
+    lines += [forum_line(after(second), user, action="Register") for user, second in registered.items()]
+    lines += [forum_line(after(second), user) for user, second in came_back.items()]
+    assert rows(forum.registration_funnel(decode.forum_events(messages(spark, lines)))) == [(NOON.date(), 5, 3, 1, 0.6)]
+
+
+def test_a_visitor_leaves_the_rolling_counts_after_7_and_28_days(spark):
+    lines = [access_line(after(day * 86_400), "later" if day else "first") for day in (0, 6, 7, 27, 28)]
+    found = rows(visitors.rolling_active_visitors(decode.access_lines(messages(spark, lines))))
+    assert [row[1:] for row in found] == [(1, 1, 1, 1), (1, 2, 2, 0.5), (1, 1, 2, 0.5), (1, 1, 2, 0.5), (1, 1, 1, 1)]
+
+
+def test_a_request_without_a_path_neither_ends_nor_prolongs_a_visit(spark):
+    requests = {0: "GET /in?x", 1800: "GET /out", 2700: "-", 3601: "GET /in"}
+    lines = [access_line(after(second), "a", request=request) for second, request in requests.items()]
+    pages = sessions.landing_exit_pages(decode.access_lines(messages(spark, lines)))
+    assert rows(pages) == [("/in", 2, 2, 1, 1, 0.5), ("/out", 1, 0, 1, 0, None)]
+
+
+def test_the_chance_to_register_reaches_back_fifteen_steps_and_half_an_hour(spark):
+    lines = [forum_line(after(-page), 1, page) for page in range(1, 17)] + [forum_line(after(-2), 2, 1)]
+    lines += [forum_line(after(1799), user, action="Register") for user in (1, 2)]
+    chances = journeys.registration_chance(decode.forum_events(messages(spark, lines)))
+    assert rows(chances) == [(1, 2, 0.5), *[(page, 1, 0.5) for page in range(2, 16)], (16, 1, 0.0)]

@@ -28,7 +28,9 @@ def test_a_kafka_address_becomes_reader_options(spark, monkeypatch):
         "kafka.bootstrap.servers": "a.example:1,b.example:2",
         "subscribe": "web,app",
         "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": str(streams.BATCH_MESSAGES_PER_CORE * spark.sparkContext.defaultParallelism),
     }
+    assert streams.open_stream(spark, "kafka://a.example:1/web")["startingOffsets"] == "latest"
     with pytest.raises(ValueError, match="topic"):
         streams.open_stream(spark, "kafka://a.example:1")
 

@@ -40,8 +40,11 @@ class Feed:
     def source(self):
         return stream_table(self.spark, self.folder, "access_messages", files_per_batch=1)
 
-    def send(self, lines, received_at=NOON, **options):
+    def deliver(self, lines, received_at=NOON):
         deliver(self.folder, "access_messages", message_rows(lines, received_at))
+
+    def send(self, lines, received_at=NOON, **options):
+        self.deliver(lines, received_at)
         return self.job.catch_up(self.source(), self.folder / "progress", **options).result()
 
 
@@ -51,7 +54,8 @@ def test_daily_traffic_accumulates_hits_and_quarantines_the_rest(spark, tmp_path
     summary = feed.send([access_line(NOON, "a"), None], received_at=NOON + timedelta(days=400))
 
     assert rows(summary) == [(NOON.date(), 4, 2)]
-    assert rows(feed.job.detail.read()) == [(NOON.date(), "a", 3), (NOON.date(), "b", 1)]
+    detail = feed.job.detail.read().select("row_key", "day", "hits")
+    assert rows(detail) == [("2024-03-05+a", NOON.date(), 3), ("2024-03-05+b", NOON.date(), 1)]
     assert rows(feed.job.summary.read().drop("written_at")) == [
         ("2024-03-05", "info", "PV", "4"),
         ("2024-03-05", "info", "UV", "2"),
