@@ -2,46 +2,66 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import instant
+from footfall.functions.clock import day_of, instant
 from footfall.operators import counters
 from footfall.operators.decode import accepted, rejected
-from footfall.scratch import materialize
-from footfall.sinks.releases import new_release
+from footfall.scratch import materialize, releases_steps
+from footfall.sinks.folder import Folder, any_of
+from footfall.sinks.releases import Release, new_release
 
 
 class TotalsChanged(RuntimeError):
     """A compaction would have changed a counter, and was not published."""
 
 
+@releases_steps
 def compact_counter_log(snapshot: DataFrame, log: DataFrame, cutoff: datetime, output: str) -> DataFrame:
     """Fold the increments sent before `cutoff` (UTC unless it says otherwise) into a new snapshot.
 
     The new `snapshot`, the remaining `log` and a `quarantine` become one release, after the written files
-    have been checked against the input. A snapshot records its cutoff. When it is compacted again, any
-    increment from before that time may be in it already and is quarantined as `before_snapshot`, so
-    neither an old log nor a late retry is ever folded twice.
+    have been checked against the input. The release also lists the ids that it has `folded`, by day, and
+    its `lineage`: the releases whose increments its snapshot holds. An increment that turns up again in
+    their lists is quarantined as `before_snapshot`, and any other is folded however late it comes. Keep
+    these two tables of old releases for as long as a snapshot descends from them.
     """
-    checked, new_cutoff = counters.check_deltas(log.select(*counters.DELTA_COLUMNS)), instant(cutoff)
-    if "cutoff" in snapshot.columns:
-        micros = snapshot.select(F.unix_micros(F.max("cutoff"))).first()[0]
-        old_cutoff = F.timestamp_micros(F.lit(micros).cast("long"))
-        too_old = F.when(F.col("sent_at") < old_cutoff, "before_snapshot")
-        checked = checked.withColumn("reject_reason", F.coalesce("reject_reason", too_old))
+    spark, new_cutoff = log.sparkSession, instant(cutoff)
+    checked = counters.check_deltas(log.select(*counters.DELTA_COLUMNS))
+    lineage = []
+    if "cutoff" in snapshot.columns and (origin := snapshot.select(F.unix_micros("cutoff"), "release").first()):
+        old_cutoff = F.timestamp_micros(F.lit(origin[0]))
+        lineage = [row.release for row in Release(spark, origin.release).read("lineage").collect()]
+        checked = _reject_folded(checked, old_cutoff, lineage)
         new_cutoff = F.greatest(new_cutoff, old_cutoff)
 
     increments, is_due = materialize(accepted(checked).distinct()), F.col("sent_at") < new_cutoff
-    with new_release(log.sparkSession, output) as release:
+    with new_release(spark, output) as release:
         release.write("quarantine", rejected(checked))
-        folded = counters.totals(snapshot, increments.where(is_due))
-        new_snapshot = release.write("snapshot", folded.withColumn("cutoff", new_cutoff))
-        new_log = release.write("log", increments.where(~is_due))
+        release.write("lineage", spark.range(1).select(F.explode(F.lit([*lineage, release.path])).alias("release")))
+        due = increments.where(is_due)
+        ids = due.select("delta_id", day_of("sent_at").alias("day"))
+        release.write("folded", ids.hint("rebalance", "day"), partition_by=["day"])
+        totals = counters.totals(snapshot, due).withColumns({"cutoff": new_cutoff, "release": F.lit(release.path)})
+        new_snapshot, new_log = release.write("snapshot", totals), release.write("log", increments.where(~is_due))
         _verify(snapshot, increments, new_snapshot, new_log)
     return counters.pending_summary(new_snapshot, new_log)
 
 
+def _reject_folded(checked: DataFrame, cutoff: Column, lineage: list[str]) -> DataFrame:
+    """Mark the increments that a release has folded. Only the days of those before `cutoff` are looked at."""
+    spark, old = checked.sparkSession, checked.where(F.col("sent_at") < cutoff)
+    days = old.select(F.collect_set(day_of("sent_at").cast("string"))).first()[0]
+    lists = [Folder(spark, Release(spark, path).location("folded")) for path in lineage if days]
+    if lost := [ids.path for ids in lists if not ids.glob("_SUCCESS")]:
+        raise FileNotFoundError(f"Without {lost[0]}, a late increment cannot be told from one that is folded.")
+    folders = [folder for ids in lists for folder in ids.glob(f"day={any_of(days)}")]
+    folded = spark.read.schema("delta_id bigint").parquet(*folders).withColumn("known", F.lit("before_snapshot"))
+    marked = checked.join(folded, "delta_id", "left")
+    return marked.withColumn("reject_reason", F.coalesce("reject_reason", "known")).drop("known")
+
+
 def _verify(snapshot: DataFrame, log: DataFrame, new_snapshot: DataFrame, new_log: DataFrame) -> None:
     key = counters.COUNTER_KEY
     differences = counters.totals(

@@ -15,7 +15,7 @@ from footfall.sources.streams import stream_table
 from footfall.sources.tables import read_table
 from footfall.streaming.daily import VisitorDayDetail
 from tests.compare import assert_matches_sql, rows, sql_rows
-from tests.sites import access_line, deliver, message_rows, messages
+from tests.sites import access_line, deliver, frame, message_rows, messages
 
 DAY = date(2024, 2, 13)
 
@@ -116,9 +116,22 @@ def test_the_old_log_is_not_folded_into_the_new_snapshot_again(spark, odd_site,
     assert ("before_snapshot",) in rows(latest_release(spark, tmp_path).read("quarantine").select("reject_reason"))
 
 
+def test_an_increment_that_arrives_after_its_cutoff_is_folded_once(spark, tmp_path):
+    deltas = [(day, "r", "c", delta, datetime(2024, 3, day)) for delta, day in [(5, 1), (7, 5), (1000, 3)]]
+    snapshot = frame(spark, "stored_counters", [("r", "c", 100)])
+    for log, day, expected in [(deltas[:2], 4, (105, 1, 7)), (deltas[1:], 6, (1112, 0, 0)), (deltas, 7, (1112, 0, 0))]:
+        result = compact_counter_log(snapshot, frame(spark, "counter_deltas", log), datetime(2024, 3, day), tmp_path)
+        assert rows(result) == [("r", "c", *expected)]
+        snapshot = latest_release(spark, tmp_path).read("snapshot")
+
+
 def test_a_compaction_that_loses_increments_is_not_published(spark, odd_site, tmp_path, monkeypatch):
     write = Release.write
-    monkeypatch.setattr(Release, "write", lambda self, name, data: write(self, name, data.where(F.lit(name != "log"))))
+
+    def lose_the_log(release, name, data, **layout):
+        return write(release, name, data.where(F.lit(name != "log")), **layout)
+
+    monkeypatch.setattr(Release, "write", lose_the_log)
     snapshot, log = read_table(spark, odd_site, "stored_counters"), read_table(spark, odd_site, "counter_deltas")
     with pytest.raises(TotalsChanged):
         compact_counter_log(snapshot, log, datetime(2024, 3, 1), tmp_path)
