@@ -25,7 +25,7 @@ from footfall.llm.arrays import GOLDEN, list_array, offsets_of, run_starts
 from footfall.llm.batches import annotate
 from footfall.llm.columns import extended_rows, keyed_texts, let, utf8
 from footfall.llm.suffixes import suffix_array
-from footfall.operators.skew import broadcast_if_small, lookup_join
+from footfall.operators.skew import broadcast_if_small, lookup_join, salted_join
 from footfall.scratch import materialize, releases_steps
 
 # More slack means fewer segments to shuffle, but more symbols to sort.
@@ -62,7 +62,7 @@ def _repeated_spans(texts: DataFrame, length: int, slack: int) -> DataFrame:
     anchors = segments.groupBy("anchor").agg(
         F.count("*").alias("uses"), (F.min("content") < F.max("content")).alias("varies")
     )
-    shared = materialize(lookup_join(segments, anchors.where("uses > 1"), ["anchor"]))
+    shared = materialize(salted_join(segments, anchors.where("uses > 1"), ["anchor"]))
     copied = shared.where("NOT varies").select("doc", "start", (F.col("start") + F.col("size")).alias("end"))
     varied = shared.where("varies").withColumn("segment", F.struct("anchor", "content"))
     if varied.isEmpty():
