@@ -5,17 +5,14 @@ copies of any size with as many comparisons as it has members. A pair inside one
 nothing, so only the members that are left outside a bucket's largest group need further partners.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.operators.skew import fits_broadcast, lookup_join, salted_join
 from footfall.scratch import materialize, releases_steps
 
-LINKS_PER_TASK = 500_000
-
 
 @releases_steps
 def with_pivots(entries: DataFrame) -> DataFrame:
@@ -62,35 +59,20 @@ def connect(links: DataFrame) -> DataFrame:
 
     `links` has two columns of any orderable type. Only built-in operators are used.
     """
-    edges = materialize(_downwards(links))
+    edges = materialize(downwards(links))
     is_small = fits_broadcast(edges)
     while True:
-        edges = materialize(_contract(edges, is_small))
+        edges = materialize(contract(edges, is_small))
         if edges.where("moved").isEmpty():
             return edges.select("node", "root").distinct()
 
 
-@releases_steps
-def union_find(links: DataFrame) -> DataFrame:
-    """Do what `connect` does for whole-number nodes, in fewer rounds.
-
-    Each task merges `LINKS_PER_TASK` links in a disjoint-set forest, and a contraction joins the forests.
-    """
-    edges = materialize(_downwards(links))
-    is_small, tasks = fits_broadcast(edges), 1 + edges.count() // LINKS_PER_TASK
-    dealt = edges.repartition(tasks)
-    while True:
-        edges = materialize(_contract(materialize(dealt.mapInArrow(_merge_sets, "node long, root long")), is_small))
-        if edges.where("moved").isEmpty():
-            return edges.select("node", "root").distinct()
-        dealt = edges.select("node", "root").distinct().repartitionByRange(tasks, "root", "node")
-
-
-def _downwards(links: DataFrame) -> DataFrame:
+def downwards(links: DataFrame) -> DataFrame:
+    """Turn links into edges from the greater `node` to the lesser `root`."""
     return links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
 
 
-def _contract(edges: DataFrame, is_small: bool) -> DataFrame:
+def contract(edges: DataFrame, is_small: bool) -> DataFrame:
     """Point each node at its grandparent, and hand its other edges to its parent (Liu and Tarjan, SOSA 2019).
 
     A node's parent is its least neighbour. Edges never multiply, and they stop moving once they form stars.
@@ -106,22 +88,3 @@ def _contract(edges: DataFrame, is_small: bool) -> DataFrame:
     return edges.where(~ends[0].eqNullSafe(ends[1])).select(
         F.greatest(*ends).alias("node"), F.least(*ends).alias("root"), moved.alias("moved")
     )
-
-
-def _merge_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents: dict[int, int] = {}
-
-    def find(node: int) -> int:
-        while node in parents:
-            grandparent = parents.get(parents[node], parents[node])
-            parents[node] = grandparent
-            node = grandparent
-        return node
-
-    for batch in batches:
-        for link in zip(batch["node"].to_pylist(), batch["root"].to_pylist()):
-            low, high = sorted(map(find, link))
-            if low != high:
-                parents[high] = low
-    nodes = list(parents)
-    yield pa.record_batch({"node": pa.array(nodes, pa.int64()), "root": pa.array(map(find, nodes), pa.int64())})

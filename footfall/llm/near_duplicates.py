@@ -19,6 +19,7 @@ from footfall.llm import groups, minhash
 from footfall.llm.arrays import list_array
 from footfall.llm.batches import annotate
 from footfall.llm.columns import utf8
+from footfall.llm.disjoint_sets import union_find
 from footfall.operators.skew import broadcast_if_small, lookup_join, salted_join
 from footfall.scratch import materialize, releases_steps
 
@@ -110,13 +111,13 @@ def _link(entries: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
     candidates = broadcast_if_small(pairs.select(F.explode(F.array("node", "pivot")).alias("node")).distinct())
     candidate_texts = texts.toDF("node", "text").join(candidates, "node", "left_semi")
     sets = materialize(_shingle_sets(candidate_texts, similarity.words))
-    roots = groups.union_find(_verified(pairs, sets, similarity))
+    roots = union_find(_verified(pairs, sets, similarity))
 
     unsettled = groups.contested(groups.with_groups(members, roots)).select("node", "group").distinct()
     strays = materialize(_prefix_pairs(sets.join(broadcast_if_small(unsettled), "node"), similarity))
     if strays.isEmpty():
         return roots
-    return groups.union_find(roots.union(_verified(strays, sets, similarity)))
+    return union_find(roots.union(_verified(strays, sets, similarity)))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:

@@ -2,14 +2,14 @@ import random
 
 import pytest
 
-from footfall.llm import groups
+from footfall.llm import disjoint_sets, groups
 from tests.compare import rows
 from tests.llm.corpus import table
 
 
-@pytest.mark.parametrize("method", [groups.connect, groups.union_find])
+@pytest.mark.parametrize("method", [groups.connect, disjoint_sets.union_find])
 def test_a_chain_and_a_star_spread_over_tasks(spark, monkeypatch, method):
-    monkeypatch.setattr(groups, "LINKS_PER_TASK", 50)
+    monkeypatch.setattr(disjoint_sets, "LINKS_PER_TASK", 50)
     chain = random.Random(0).sample(range(100), 100)
     links = [*zip(chain, chain[1:]), *[(599, leaf) for leaf in range(500, 599)], (-1, -2), (-2, -1), (700, 700)]
     expected = [(-1, -2), *[(node, 0) for node in range(1, 100)], *[(node, 500) for node in range(501, 600)]]
