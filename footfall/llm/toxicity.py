@@ -60,10 +60,8 @@ def fit_toxicity(
     no language. Unless both labels occur all texts get one score, which without labels is below 0.5.
     """
     verdicts = labels.groupBy(F.col(key).alias("key")).agg(F.max(F.col(label).cast("boolean")).alias("label"))
-    verdicts = broadcast_if_small(verdicts.dropna())
-    labelled = docs.select(F.col(key).alias("key"), utf8(text).alias("text"), F.col(language).alias("lang")).join(
-        verdicts, "key"
-    )
+    texts = docs.select(F.col(key).alias("key"), utf8(text).alias("text"), F.col(language).cast("string").alias("lang"))
+    labelled = materialize(texts.join(broadcast_if_small(verdicts.dropna()), "key"))
     network = convolution.train(*_examples(labelled, max_examples, max_bytes))
     model = ToxicityModel(network, fit_languages(labelled, PROFILER), Thresholds(0.0, {}))
 
