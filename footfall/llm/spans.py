@@ -66,7 +66,8 @@ LOOSE = (
         r"(?i)(?<![\w.+-])[\w.+-]++(?: ?[(\[]at[)\]] ?| at )[\w-]++(?:(?:\.| ?[(\[]dot[)\]] ?| dot )[\w-]++)++",
     ),
     Generator("host", ":", r"(?<![\w:])(?:\p{XDigit}{0,4}+:){2,7}+\p{XDigit}{1,4}+(?![\w:])"),
-    Generator("number", "[0-9]", r"(?<![\w+])[+(]?[0-9](?:[ ()./-]{0,2}+[0-9]){6,}+(?!\w)"),
+    # A run of thirteen digits is a number of its own, and does not continue the groups before it.
+    Generator("number", "[0-9]", r"(?<![\w+])(?:\d{13,}+|[+(]?\d(?:[ ()./-]{0,2}+(?!\d{13})\d){6,}+)(?!\w)"),
     Generator("iban", "[0-9]", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}+(?: ?[0-9]{1,3})?\b"),
     Generator("secret", "[0-9]", r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])(?=[0-9_+/-]*+[A-Za-z])[\w+/-]{8,}+={0,2}"),
 )
