@@ -1,7 +1,7 @@
 """Iterative computations on a table of edges from `source` to `target`.
 
-The edges are partitioned once, with hubs salted, and stay where they are. An iteration moves only one
-value per node, and every few iterations a checkpoint cuts the lineage.
+An iteration moves one value per node, or only a frontier, to the edges. Hubs are salted, and stored steps
+cut the lineage.
 """
 
 from collections.abc import Callable, Iterator
@@ -11,7 +11,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.skew import HotKeys, lookup_join, salted_join, with_share
+from footfall.operators.skew import HotKeys, measured_join, salted_join, with_share
 from footfall.scratch import cached, checkpoint, materialize, releases_steps
 
 ITERATIONS_PER_CHECKPOINT = 5
@@ -84,7 +84,7 @@ def hop_distances(edges: DataFrame, start: str | int) -> DataFrame:
     frontier = recent = nodes.where(F.col("node") == start).withColumn("depth", F.lit(0))
     settled = recent.limit(0)
     for depth in count(1):
-        targets = lookup_join(edges, frontier.select(F.col("node").alias("source")), ["source"]).select("target")
+        targets = measured_join(edges, frontier.select(F.col("node").alias("source")), ["source"]).select("target")
         fresh = targets.toDF("node").distinct().join(recent, "node", "left_anti")
         frontier = materialize(fresh.withColumn("depth", F.lit(depth)))
         if frontier.isEmpty():

@@ -96,8 +96,12 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Like `salted_join`, but store `lookup` first, and leave `rows` in place if it proves small."""
-    lookup = materialize(lookup)
+    """Store `lookup`, and make a `measured_join` with it."""
+    return measured_join(rows, materialize(lookup), keys, how)
+
+
+def measured_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Like `salted_join`, but leave `rows` in place if the stored table `lookup` proves small."""
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, how)

@@ -8,7 +8,12 @@ from footfall.functions.text import composite_key
 from footfall.operators import cells, forum, journeys, sessions
 from footfall.operators.decode import ANONYMOUS, EVENT_ORDER, forum_events, is_registration, is_view, viewer
 from footfall.sinks.tables import AggregateTable, KeyedTable, UpsertTable
-from footfall.streaming.job import ForumJob, StatefulJob, TalliedJob
+from footfall.streaming.job import PREVIEW_ROWS, ForumJob, StatefulJob, TalliedJob
+
+
+def _newest_totals(table: AggregateTable, written: DataFrame) -> DataFrame:
+    """Give the whole counts of a batch's newest rows. These lie close in time, so few stored rows are read."""
+    return table.lookup(written.orderBy(*table.key, ascending=False).limit(PREVIEW_ROWS), table.key)
 
 
 class ChannelViews(ForumJob):
@@ -23,8 +28,8 @@ class ChannelViews(ForumJob):
 
     def add(self, events: DataFrame, tag: str) -> DataFrame:
         keys = {"row_key": composite_key(format_second("ts"), F.col("channel")), "day": day_of("ts")}
-        self.views.write(forum.channel_views(events).withColumns(keys), tag)
-        return self.views.changes(tag).select("row_key", "views")
+        written = self.views.write(forum.channel_views(events).withColumns(keys), tag)
+        return _newest_totals(self.views, written).select("row_key", "views")
 
     def changes(self, tag: str) -> dict[str, DataFrame]:
         """Give a writer the changed `views` as cells too, under the name `channel`."""
@@ -54,8 +59,8 @@ class OnlineUsers(ForumJob, TalliedJob):
     def update(self, totals: DataFrame, gains: DataFrame, tag: str) -> DataFrame:
         # A user is new to an interval if all their views in it are from this batch.
         newcomers = totals.join(gains, ["ts", "viewer", "views"], "left_semi")
-        self.online.write(newcomers.groupBy("ts", day_of("ts").alias("day")).agg(F.count("*").alias("users")), tag)
-        return self.online.changes(tag).select("ts", "users")
+        gained = newcomers.groupBy("ts", day_of("ts").alias("day")).agg(F.count("*").alias("users"))
+        return _newest_totals(self.online, self.online.write(gained, tag)).drop("day")
 
     def result(self) -> DataFrame:
         return self.online.read().drop("day")
@@ -180,8 +185,9 @@ class RegistrationAttribution(ForumJob, TalliedJob):
         return journeys.lookback_blocks(events, self.lookback)
 
     def update(self, totals: DataFrame, gains: DataFrame, tag: str) -> DataFrame:
-        self.attributions.write(journeys.attribute(totals).withColumn("day", day_of("ts")), tag)
-        return self._flatten(self.attributions.changes(tag))
+        written = self.attributions.write(journeys.attribute(totals).withColumn("day", day_of("ts")), tag)
+        # The batch's own registrations have seen all their blocks. For older ones, the table picks the later view.
+        return self._flatten(written.join(journeys.attribute(gains), ["user_id", "ts"], "left_semi"))
 
     def result(self) -> DataFrame:
         return self._flatten(self.attributions.read())

@@ -49,13 +49,13 @@ def test_components_of_a_long_chain_a_star_and_loops(spark, small_hot_keys):
 
 
 def test_only_the_frontier_moves_along_ever_fewer_edges(spark, monkeypatch):
-    sizes, join = [], graph.lookup_join
+    sizes, join = [], graph.measured_join
 
     def measured(remaining, frontier, keys):
         sizes.append((remaining.count(), frontier.count()))
         return join(remaining, frontier, keys)
 
-    monkeypatch.setattr(graph, "lookup_join", measured)
+    monkeypatch.setattr(graph, "measured_join", measured)
     chain = edges(spark, [(node, node + 1) for node in range(12)])
     assert rows(graph.hop_distances(chain, 0)) == [(node, node) for node in range(13)]
     assert sizes == [(12, 1)] * 5 + [(7, 1)] * 5 + [(2, 1)] * 3
