@@ -30,7 +30,7 @@ FOUND = "query_id long, id long, score double"
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Every usable row as `id`, `vector` and `list_no`, with the lists' `centroids` and the `sample` behind them."""
+    """Every usable row as `id`, `vector` and `list_no`, with the lists' `centroids` and a `sample` not fitted on."""
 
     entries: DataFrame
     centroids: np.ndarray
@@ -51,7 +51,7 @@ class VectorIndex:
 
 
 def build_index(
-    rows: DataFrame, max_sample: int = 20_000, key: str = "vec_id", vector: str = "embedding"
+    rows: DataFrame, max_sample: int = 30_000, key: str = "vec_id", vector: str = "embedding"
 ) -> VectorIndex:
     """Fit the lists by k-means on at most `max_sample` rows, in this process, and put every row into its list.
 
@@ -65,10 +65,12 @@ def build_index(
     draw = F.pmod(F.xxhash64("id"), F.lit(1 << 53))
     offered = usable.where(draw < min(1, 2 * max_sample / max(count, 1)) * (1 << 53))
     sample = _matrix(offered.orderBy(draw, "vector").limit(max_sample).toArrow()["vector"], length)
-    centroids = _k_means(sample, min(math.isqrt(count), len(sample) // SAMPLED_ROWS_PER_LIST))
+    # Rows that shaped the lists lie unusually well in them, so recall is judged on the others.
+    fitted, held_out = sample[0::2], sample[1::2]
+    centroids = _k_means(fitted, min(math.isqrt(count), len(fitted) // SAMPLED_ROWS_PER_LIST))
     entries = materialize(_with_lists(usable, centroids, 1).select("id", "vector", F.col("lists")[0].alias("list_no")))
     rotation = np.linalg.qr(np.random.default_rng(0).normal(size=(length, length))).Q
-    return VectorIndex(entries, centroids, sample, DimensionScan(rotation))
+    return VectorIndex(entries, centroids, held_out, DimensionScan(rotation))
 
 
 @releases_steps
@@ -76,7 +78,7 @@ def search(
     index: VectorIndex,
     queries: DataFrame,
     k: int = 10,
-    recall: float = 0.98,
+    recall: float = 0.99,
     key: str = "vec_id",
     vector: str = "embedding",
 ) -> DataFrame:
