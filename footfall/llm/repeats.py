@@ -72,7 +72,7 @@ def _repeated_spans(texts: DataFrame, length: int, slack: int) -> DataFrame:
     distinct = materialize(
         varied.groupBy("segment").agg(F.count("*").alias("copies"), example).select("segment", "copies", "example.*")
     )
-    fetched = materialize(_with_bytes(distinct.drop("copies"), texts))
+    fetched = materialize(_with_bytes(distinct, texts))
     is_crowded = (F.col("uses") > MAX_SEGMENTS_PER_ANCHOR) & F.lit(slack > 0)
     inner = _equal_windows(fetched.where(~is_crowded), length, slack)
     inner = inner.union(distinct.where("copies > 1").select("segment", F.lit(0), "size"))
@@ -122,10 +122,17 @@ def _segments(texts: DataFrame, length: int, slack: int) -> DataFrame:
 
 
 def _with_bytes(segments: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add each segment's `text`. Requests are gathered by document, so a long text is handled once."""
-    requests = segments.groupBy("doc").agg(F.collect_list(F.struct(*segments.drop("doc").columns)).alias("requests"))
-    answers = F.transform("requests", lambda it: it.withField("text", F.substring("text", it.start + 1, it.size)))
-    return texts.join(broadcast_if_small(requests), "doc").select(F.inline(answers))
+    """Fetch each segment's `text`. Requests are gathered by document, so a long text is handled once."""
+    # A request is one number, with the start in its upper half and the size in its lower.
+    placed = segments.withColumn("place", F.shiftleft(F.col("start").cast("long"), 32) + F.col("size"))
+    requests = placed.groupBy("doc").agg(F.collect_list("place").alias("places"))
+
+    def answer(place: Column) -> Column:
+        text = F.substring("text", F.shiftright(place, 32) + 1, place.bitwiseAND(0xFFFFFFFF))
+        return F.struct(place.alias("place"), text.alias("text"))
+
+    answers = texts.join(broadcast_if_small(requests), "doc").select("doc", F.inline(F.transform("places", answer)))
+    return placed.join(answers.dropDuplicates(["doc", "place"]), ["doc", "place"]).select("segment", "lead", "uses", "text")
 
 
 def _equal_windows(segments: DataFrame, length: int, slack: int) -> DataFrame:
