@@ -58,11 +58,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, key: str = "doc_id", text
 @releases_steps
 def _repeated_spans(texts: DataFrame, length: int, slack: int) -> DataFrame:
     """Give spans (`doc`, `start`, `end`), which may overlap, that cover exactly the repeated windows."""
-    segments = materialize(_segments(texts, length, slack))
-    anchors = segments.groupBy("anchor").agg(
-        F.count("*").alias("uses"), (F.min("content") < F.max("content")).alias("varies")
-    )
-    shared = materialize(salted_join(segments, anchors.where("uses > 1"), ["anchor"]))
+    shared = _with_shared_anchors(_segments(texts, length, slack))
     copied = shared.where("NOT varies").select("doc", "start", (F.col("start") + F.col("size")).alias("end"))
     varied = shared.where("varies").withColumn("segment", F.struct("anchor", "content"))
     if varied.isEmpty():
@@ -83,6 +79,15 @@ def _repeated_spans(texts: DataFrame, length: int, slack: int) -> DataFrame:
     return copied.union(placed.select("doc", F.col("offset") + F.col("start"), F.col("offset") + F.col("end")))
 
 
+@releases_steps
+def _with_shared_anchors(segments: DataFrame) -> DataFrame:
+    """Keep the segments whose anchor has several `uses`, and tell whether their content `varies`."""
+    segments = materialize(segments)
+    varies = (F.min("content") < F.max("content")).alias("varies")
+    anchors = segments.groupBy("anchor").agg(F.count("*").alias("uses"), varies)
+    return materialize(salted_join(segments, anchors.where("uses > 1"), ["anchor"]))
+
+
 def _segments(texts: DataFrame, length: int, slack: int) -> DataFrame:
     """Give each segment its two hashes, its place in the text, and the number of bytes that `lead` its anchor."""
     width = length - slack
