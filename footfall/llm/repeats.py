@@ -25,7 +25,7 @@ from footfall.llm.arrays import GOLDEN, list_array, offsets_of, run_starts
 from footfall.llm.batches import annotate
 from footfall.llm.columns import extended_rows, keyed_texts, let, utf8
 from footfall.llm.suffixes import suffix_array
-from footfall.operators.skew import broadcast_if_small, lookup_join, salted_join
+from footfall.operators.skew import broadcast_if_small, lookup_join, salted_join, spread
 from footfall.scratch import materialize, releases_steps
 
 # More slack means fewer segments to shuffle, but more symbols to sort.
@@ -153,8 +153,7 @@ def _equal_windows(segments: DataFrame, length: int, slack: int) -> DataFrame:
             yield pa.record_batch([*names, *spans], names=["anchor", "content", "start", "end"])
 
     return (
-        segments.select("segment.*", "lead", "text")
-        .repartition("anchor")
+        spread(segments.select("segment.*", "lead", "text"), "anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(search, "anchor long, content long, start int, end int")
         .select(F.struct("anchor", "content").alias("segment"), "start", "end")
