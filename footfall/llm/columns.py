@@ -5,8 +5,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A letter, mark or digit of any script. The plain range comes first because it is the quickest to test.
-TERM_CHARACTER = r"[a-z\p{L}\p{M}\p{N}]"
+# A letter, digit or mark of any script.
+TERM_CHARACTER = r"[\p{LD}\p{M}]"
 
 
 def terms(text: Column | str) -> Column:
