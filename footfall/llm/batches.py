@@ -10,7 +10,9 @@ from pyspark.sql.types import StructField, StructType
 
 from footfall.llm.arrays import stretches
 
-SLICE_BYTES = 1 << 20
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 4_000_000
+SLICE_BYTES = 1 << 19
 # Charged for every row besides its text, so that a slice of empty texts is bounded too.
 ROW_BYTES = 256
 
@@ -43,5 +45,22 @@ def annotate(
             for part in stretches(lengths.fill_null(0).to_numpy() + ROW_BYTES, slice_bytes):
                 columns = batch[part].columns
                 yield pa.record_batch([*columns[:width], *compute(*columns[width:])], names=names)
+        release_memory()
 
-    return source.mapInArrow(run, result).toDF(*carried.names, *added.names)
+    return map_batches(source, run, result).toDF(*carried.names, *added.names)
+
+
+def map_batches(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """Like `mapInArrow`, but first give the session `ARROW_BATCH_BYTES`, unless it has a limit of its own.
+
+    Spark's default lets a batch of texts take tens of megabytes, several times over and outside the heap.
+    """
+    if rows.sparkSession.conf.get(ARROW_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+    return rows.mapInArrow(function, schema)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its tasks, and would otherwise keep their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

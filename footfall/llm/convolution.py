@@ -5,7 +5,7 @@ slide over the embeddings, each keeps its strongest response in the text, and a
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -96,7 +96,11 @@ def train(
         network.filters -= np.einsum("tf,tfi->fi", blame, inputs) * reach
         np.subtract.at(network.embeddings, windows, input_blame)
         network.embeddings[0] = 0
-    return Network(*(np.round(getattr(network, field.name) / GRID) * GRID for field in fields(Network)))
+    for weights in vars(network).values():
+        weights /= GRID
+        np.round(weights, out=weights)
+        weights *= GRID
+    return network
 
 
 def _initial(
@@ -115,7 +119,8 @@ def _initial(
     # The lower end of Wilson's interval, at three standard deviations, for the share of positive texts.
     share = uses[1] / count
     lower = (share + 4.5 / count - 3 * np.sqrt(share * (1 - share) / count + 2.25 / count**2)) / (1 + 9 / count)
-    embeddings = random.normal(0, 0.01, (BUCKETS, DIMENSIONS)) * (count > 1)[:, None]
+    embeddings = np.zeros((BUCKETS, DIMENSIONS), np.float32)
+    embeddings[count > 1] = random.normal(0, 0.01, (np.sum(count > 1), DIMENSIONS))
     embeddings[:, 0] = 2 * np.maximum(lower - base_rate, 0) / (1 - base_rate)
 
     reach = np.arange(max(WIDTHS) * DIMENSIONS) < np.repeat(WIDTHS, FILTERS_PER_WIDTH)[:, None] * DIMENSIONS

@@ -17,12 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import GOLDEN, letter_codes, scramble, stretches
-from footfall.llm.batches import ROW_BYTES, annotate
+from footfall.llm.batches import ROW_BYTES, SLICE_BYTES, annotate, map_batches
 from footfall.llm.columns import utf8
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2000
-SLICE_BYTES = 1 << 20
 GRAMS_PER_PRODUCT = 512
 
 
@@ -96,19 +95,20 @@ def fit_languages(
     """
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(profiler.dimensions, np.int64))
         for batch in batches:
-            sums: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(profiler.dimensions, np.int64))
             for part in stretches(pc.binary_length(batch["text"]).to_numpy() + ROW_BYTES, SLICE_BYTES):
                 names = batch["language"][part].dictionary_encode()
                 profiles = profiler.profiles(*letter_codes(batch["text"][part].to_pylist()), names.indices.to_numpy())
                 for name, profile in zip(names.dictionary.to_pylist(), profiles):
                     sums[name] += profile.astype(np.int64)
+            _check_count(len(sums), language)
+        if sums:
             yield pa.record_batch({"language": list(sums), "sums": list(sums.values())})
 
+    texts = docs.select(F.col(language).cast("string").alias("language"), utf8(text).alias("text"))
     prototypes = (
-        docs.select(F.col(language).cast("string").alias("language"), utf8(text).alias("text"))
-        .where(F.isnotnull("language"))
-        .mapInArrow(bundle, "language string, sums array<long>")
+        map_batches(texts.where(F.isnotnull("language")), bundle, "language string, sums array<long>")
         .select("language", F.posexplode("sums"))
         .groupBy("language", "pos")
         .agg(F.sum("col").alias("total"))
@@ -118,8 +118,7 @@ def fit_languages(
         .orderBy("language")
         .take(MAX_LANGUAGES + 1)
     )
-    if len(prototypes) > MAX_LANGUAGES:
-        raise ValueError(f"Column {language} has more than {MAX_LANGUAGES} values, so it does not name languages.")
+    _check_count(len(prototypes), language)
     vectors = np.array([row.prototype for row in prototypes], float).reshape(-1, profiler.dimensions)
     return LanguageModel(profiler, [row.language for row in prototypes], _unit(vectors))
 
@@ -138,7 +137,12 @@ def identify_languages(
         names, scores = model.identify(*letter_codes(texts.to_pylist()))
         return [pa.array(names, pa.string()), pa.array(scores)]
 
-    return annotate(docs, [utf8(text)], identify, "lang_pred string, score double", keep, SLICE_BYTES)
+    return annotate(docs, [utf8(text)], identify, "lang_pred string, score double", keep)
+
+
+def _check_count(languages: int, column: str) -> None:
+    if languages > MAX_LANGUAGES:
+        raise ValueError(f"Column {column} has more than {MAX_LANGUAGES} values, so it does not name languages.")
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

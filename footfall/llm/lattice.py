@@ -18,7 +18,7 @@ from footfall.llm.arrays import GOLDEN, list_array, offsets_of, run_starts, scra
 
 # A stretch without any natural cut is cut at this length, which bounds the steps of a pass.
 MAX_WORD_BYTES = 512
-BYTES_PER_LATTICE = 1 << 22
+BYTES_PER_LATTICE = 1 << 20
 # So unlikely that a byte is spelled out only where no piece will do.
 BYTE_LOG_WEIGHT = -1000.0
 CERTAIN = 1 << 30

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm import convolution
 from footfall.llm.arrays import letter_codes
-from footfall.llm.batches import annotate
+from footfall.llm.batches import annotate, release_memory
 from footfall.llm.calibration import Thresholds, calibrate, sigmoid
 from footfall.llm.columns import utf8
 from footfall.llm.language import LanguageModel, Profiler, fit_languages
@@ -63,6 +63,7 @@ def fit_toxicity(
     texts = docs.select(F.col(key).alias("key"), utf8(text).alias("text"), F.col(language).cast("string").alias("lang"))
     labelled = materialize(texts.join(broadcast_if_small(verdicts.dropna()), "key"))
     network = convolution.train(*_examples(labelled, max_examples, max_bytes))
+    release_memory()
     model = ToxicityModel(network, fit_languages(labelled, PROFILER), Thresholds(0.0, {}))
 
     def assess(texts: pa.Array) -> list[pa.Array]:
@@ -101,6 +102,8 @@ def _examples(labelled: DataFrame, max_examples: int, max_bytes: int) -> tuple[l
                 chosen.append(row.draw)
                 room -= row.size
     draws = labelled.sparkSession.createDataFrame(pa.table({"draw": pa.array(chosen, pa.int64())}))
-    sample = drawn.join(F.broadcast(draws), "draw").dropDuplicates(["draw"]).toArrow().sort_by("draw")
-    words = [convolution.word_buckets(*letter_codes([text.as_py()]))[0] for text in sample["text"]]
-    return words, sample["label"].to_numpy()
+    words, labels = [], []
+    for row in materialize(drawn.join(F.broadcast(draws), "draw").distinct()).orderBy("draw").toLocalIterator():
+        words.extend(convolution.word_buckets(*letter_codes([row.text])))
+        labels.append(row.label)
+    return words, np.array(labels, bool)
