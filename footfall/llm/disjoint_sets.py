@@ -17,7 +17,7 @@ def union_find(links: DataFrame) -> DataFrame:
     """Give each linked `node` the least node that it can reach as its `root`; roots themselves get no row.
 
     `links` has two columns of whole numbers. Each task merges about `LINKS_PER_TASK` of them in a
-    disjoint-set forest, however large a group is, and the rounds end once the forests agree.
+    disjoint-set forest, however large a group is, and the iterations end once the forests agree.
     """
     edges = materialize(downwards(links))
     is_small, tasks = fits_broadcast(edges), 1 + edges.count() // LINKS_PER_TASK

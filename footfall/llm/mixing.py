@@ -87,7 +87,7 @@ class Mixer:
         return rows.join(broadcast_if_small(cuts), "source").withColumn("copies", copies.cast("int"))
 
     def _rate(self, sources: DataFrame, budget: float) -> float:
-        """Give the size that a unit of weight gets. Each round caps more sources and shares out what they leave."""
+        """Give the size that a unit of weight gets. Each pass caps more sources and shares out what they leave."""
         rate, cap = 0.0, self.max_copies * F.col("source_size")
         while True:
             capped = (rate * F.col("weight") >= cap).cast("int")

@@ -109,7 +109,7 @@ def _link(entries: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
     members = groups.with_pivots(entries)
     pairs = materialize(members.select("node", "pivot").distinct())
     candidates = broadcast_if_small(pairs.select(F.explode(F.array("node", "pivot")).alias("node")).distinct())
-    candidate_texts = texts.toDF("node", "text").join(candidates, "node", "left_semi")
+    candidate_texts = texts.toDF("node", "text").join(candidates, "node", "left_semi").distinct()
     sets = materialize(_shingle_sets(candidate_texts, similarity.words))
     roots = union_find(_verified(pairs, sets, similarity))
 

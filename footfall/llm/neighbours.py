@@ -23,7 +23,7 @@ from footfall.scratch import materialize, releases_steps
 ROWS_PER_SHARD = 4096
 ROWS_PER_PRODUCT = 1024
 SAMPLED_ROWS_PER_LIST = 16
-CLUSTERING_ROUNDS = 8
+CLUSTERING_ITERATIONS = 8
 TRIAL_QUERIES = 256
 FOUND = "query_id long, id long, score double"
 
@@ -165,7 +165,7 @@ def _nearest_lists(vectors: np.ndarray, centroids: np.ndarray, count: int) -> np
 def _k_means(sample: np.ndarray, count: int) -> np.ndarray:
     """Give at least one and at most `count` different centroids. The sample comes in random order."""
     centroids = np.unique(sample[:count], axis=0) if count else np.zeros((1, sample.shape[1]))
-    for _ in range(CLUSTERING_ROUNDS if count else 0):
+    for _ in range(CLUSTERING_ITERATIONS if count else 0):
         homes = np.unique(_nearest_lists(sample, centroids, 1)[:, 0], return_inverse=True)[1]
         centroids = np.column_stack([np.bincount(homes, values) for values in sample.T]) / np.bincount(homes)[:, None]
     return centroids

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from footfall.llm import queries
+from footfall.llm import pieces, queries
 from footfall.scratch import materialize
 from footfall.sources.tables import table_path
 from tests.compare import rows
@@ -114,6 +114,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     made = [(n, text, choose.choice(["x", None]), choose.choice([*"ab", None]), None) for n, text in enumerate(texts)]
     labels = table(spark, "doc_id long, toxic int", [(n, int(n % 5 == 0)) for n in range(150)])
     labels.write.parquet(table_path(tmp_path, "labels"))
+    table(spark, DOCUMENTS, made).write.parquet(table_path(tmp_path, "documents"))
 
     docs, results = corpus.with_clashing_columns(table(spark, DOCUMENTS, made)), []
     for _, stage in corpus_pipeline.STAGES:
@@ -130,3 +131,13 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert set(mixed) <= set(distinct) and max(Counter(mixed).values()) == 2 and len(mixed) < 2 * len(distinct)
     assert encoded == mixed and all(row.lossless for row in results[4])
     corpus.assert_clashing_columns_kept(results[3])
+
+
+def test_the_pipeline_on_nulls_and_repeated_rows(spark, tmp_path):
+    made = [(None,) * 5, (None, "no id", "x", "a", 5), *[(1, "twice\nno id", None, "a", 0)] * 2, (2, "", "x", "a", 0)]
+    table(spark, DOCUMENTS, made).write.parquet(table_path(tmp_path, "documents"))
+    table(spark, "doc_id long, toxic int", [(None, 1), (1, None), (2, 0)]).write.parquet(table_path(tmp_path, "labels"))
+    decoded = pieces.decode(corpus_pipeline.run(spark, tmp_path), queries.standard_sampler())
+    # The null source has no words, and so no share of the mix.
+    copies = Counter((row.doc_id, row.text) for row in decoded.collect())
+    assert copies.keys() == {(None, "no id"), (1, "twice"), (2, "")} and copies[1, "twice"] in (2, 4)
