@@ -74,12 +74,6 @@ def merge_forum_sessions(pieces: DataFrame, gap: int = SESSION_GAP) -> DataFrame
     )
 
 
-def per_open_day(sessions: DataFrame, margin: int = 0) -> DataFrame:
-    """Repeat each session for every `day` that it touches, or comes within `margin` seconds of."""
-    first, last = plus_seconds("session_start", -margin), plus_seconds("session_end", margin)
-    return sessions.withColumn("day", F.explode(F.sequence(day_of(first), day_of(last))))
-
-
 def peak_concurrency(sessions: DataFrame) -> DataFrame:
     """Find each day's highest number of sessions open at once, and the first second with that number.
 
@@ -92,7 +86,7 @@ def peak_concurrency(sessions: DataFrame) -> DataFrame:
         F.struct(closes.alias("second"), F.lit(-1).alias("change")),
     )
     return (
-        per_open_day(sessions)
+        sessions.withColumn("day", F.explode(F.sequence(day_of("session_start"), day_of("session_end"))))
         .select("day", F.inline(steps))
         .where(day_of("second") == F.col("day"))
         .groupBy("day", "second")
