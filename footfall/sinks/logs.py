@@ -30,9 +30,11 @@ class LogTable(Table):
 
     def days(self) -> DataFrame:
         """Give each day its `files`, their `bytes`, and whether it `is_finished`: not the latest of its kind."""
-        files = self._read_folders(self._folders(self._parts.live(), None))
+        folders = self._folders(self._parts.live(), None)
+        file = ["_metadata.file_path", "_metadata.file_size"] if folders else [F.lit(0).alias("file_size")]
         return (
-            files.select(*self.layout, "_metadata.file_path", "_metadata.file_size")
+            self._read_folders(folders)
+            .select(*self.layout, *file)
             .distinct()
             .groupBy(*self.layout)
             .agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
