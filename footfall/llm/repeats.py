@@ -30,6 +30,7 @@ from footfall.scratch import materialize, releases_steps
 
 # More slack means fewer segments to shuffle, but more symbols to sort.
 SLACK = 127
+# These bound the memory of a task. The result depends on none of them.
 WINDOWS_PER_SCAN = 1 << 15
 SEGMENTS_PER_ARRAY = 200
 MAX_SEGMENTS_PER_ANCHOR = 2000
@@ -137,7 +138,8 @@ def _with_bytes(segments: DataFrame, texts: DataFrame) -> DataFrame:
         return F.struct(place.alias("place"), text.alias("text"))
 
     answers = texts.join(broadcast_if_small(requests), "doc").select("doc", F.inline(F.transform("places", answer)))
-    return placed.join(answers.dropDuplicates(["doc", "place"]), ["doc", "place"]).select("segment", "lead", "uses", "text")
+    request = ["doc", "place"]
+    return placed.join(answers.dropDuplicates(request), request).select("segment", "lead", "uses", "text")
 
 
 def _equal_windows(segments: DataFrame, length: int, slack: int) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-ODD_TEXTS = [None, "", " \t\n", "a", "A", "\x00", "\U0001f600", "É é é", "a b\x1cc", "﻿▁"]
+ODD_TEXTS = [None, "", " \t\n", "a", "A", "\x00", "\U0001f600", "É é é", "a b\x1cc", "\ufeff▁"]
 
 # Names that the operators use for working columns, and one that needs quoting.
 CLASHING = ["id", "key", "doc", "row", "node", "group", "bucket", "count", "draw", "label", "term", "c0", "c1", "a.b"]

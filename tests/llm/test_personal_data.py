@@ -73,10 +73,10 @@ def test_the_context_decides_on_held_out_texts(spark, model):
 
 def test_very_long_texts_odd_keys_repeated_rows_and_other_columns(spark, model):
     runs = " , ".join(["a" * 200_000, "7" * 200_000, "1 " * 100_000, "999." * 50_000, "a-" * 100_000])
-    rows = [(None, "﻿ a@b.c"), (1, "a@b.c é " * 20_000), (1, f"{runs} a@b.c"), *[(2, "at 10.0.0.1")] * 2]
+    rows = [(None, "\ufeff a@b.c"), (1, "a@b.c é " * 20_000), (1, f"{runs} a@b.c"), *[(2, "at 10.0.0.1")] * 2]
     docs = corpus.with_clashing_columns(table(spark, "doc_id long, text string", rows))
     found = sorted(redact(docs, model).collect(), key=lambda row: (row.doc_id or 0, row.text))
-    assert [row.redacted for row in found[:2]] == ["﻿ [email]", "[email] é " * 20_000]
+    assert [row.redacted for row in found[:2]] == ["\ufeff [email]", "[email] é " * 20_000]
     assert [(span.kind, span.start) for span in found[2].spans if span.certain] == [("email", len(runs) + 1)]
     assert [row.redacted for row in found[3:]] == ["at [ip]"] * 2
     corpus.assert_clashing_columns_kept(found)
