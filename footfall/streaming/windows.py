@@ -18,6 +18,7 @@ class ClosedWindowTraffic(AccessJob):
     every window. The broker's clock is that of the slowest shard, unless a shard has fallen more than
     `max_lag_seconds` behind the fastest; a line that misses its window that way is diverted like a late
     one. `catch_up` stops the clock until it has read the whole backlog, which may thus come in any order.
+    Call it before `start` on a folder that already holds files, as the command line does.
     """
 
     columns = ("window_start", "agent_ip", "received_at", "line", *MESSAGE_ID)
