@@ -99,7 +99,7 @@ def test_published_cells_survive_a_failed_write_and_need_no_library(spark, feed,
 
     assert rows(published.read(spark, "detail")) == detail
     newest = f"SELECT qualifier, arg_max(cell_value, version) FROM '{published.folder}/summary/*/*.parquet' GROUP BY 1"
-    assert dict(duckdb.sql(newest).fetchall()) == {"PV": "4", "UV": "3"}
+    assert dict(duckdb.connect().sql(newest).fetchall()) == {"PV": "4", "UV": "3"}
     found = lookup_rows(published.read(spark, "detail"), frame(spark, "row_requests", [(0, f"{DAY}+a")]))
     assert rows(found.select("cell_value")) == [("2",)]
 
