@@ -2,13 +2,22 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import midnight_of
 from footfall.operators.decode import EVENT_ORDER, forum_events, page_views
 from footfall.operators.journeys import with_successor
-from footfall.operators.skew import block_join, number_rows, salted_join, top_rows, with_share
+from footfall.operators.skew import (
+    HotKeys,
+    block_join,
+    number_rows,
+    salted_join,
+    shuffle_partitions,
+    spread,
+    top_rows,
+    with_share,
+)
 from footfall.scratch import materialize, releases_steps
 from footfall.sinks.releases import new_release
 
@@ -18,6 +27,9 @@ POSITIONS_PER_ROW = 10_000
 
 # Votes of this size are always cast, so a page casts at most 500 at once. Suggestions do not depend on it.
 LARGE_VOTE = ONE_VOTE // 500
+# A user whom those leave undecided gets votes that are this many times smaller, and so on.
+VOTE_STEP = 4
+VOTES_PER_TASK = 500_000
 
 
 @releases_steps
@@ -34,11 +46,9 @@ def recommend_pages(messages: DataFrame, cutoff: date, output: str, limit: int =
     read = materialize(views.where(is_training).select("user_id", "page_id").distinct())
     pages = materialize(_by_popularity(read))
 
-    neighbours, is_large = materialize(_neighbours(views.where(is_training))), F.col("votes") >= LARGE_VOTE
-    popular = _popular_enough(read, pages, limit)
-    tally = _tally(_cast(read, neighbours.where(is_large)).unionByName(popular.drop("position")), read)
-    if not neighbours.where(~is_large).isEmpty():
-        tally = _with_small_votes(materialize(tally), read, neighbours.where(~is_large), limit)
+    neighbours = materialize(_neighbours(views.where(is_training)))
+    popular = materialize(_popular_enough(read, pages, limit))
+    tally = _finalists(read, neighbours, popular.drop("position"), limit, LARGE_VOTE)
     best = _leaders(tally, limit).select("user_id", "rank_no", "page_id", (F.col("votes") / ONE_VOTE).alias("score"))
     baseline = top_rows(_unread(popular, read), ["user_id"], ["position"], limit)
 
@@ -54,11 +64,28 @@ def _votes(share: Column) -> Column:
 
 
 def _unread(rows: DataFrame, read: DataFrame) -> DataFrame:
-    return rows.join(read, ["user_id", "page_id"], "left_anti")
+    # Stored ids are so compact that Spark would broadcast tables of them that take hundreds of megabytes in memory.
+    return rows.join(read.hint("merge"), ["user_id", "page_id"], "left_anti")
 
 
 def _tally(votes: DataFrame, read: DataFrame) -> DataFrame:
-    return _unread(votes.groupBy("user_id", "page_id").agg(F.sum("votes").alias("votes")), read)
+    """Add up the votes for each user's unread pages. A page's `place` is never greater than its rank for the user.
+
+    Votes far outnumber the rows that cast them, so they are first dealt to as many tasks as their number needs:
+    by user, and those of a very active user by page.
+    """
+    hot = HotKeys(votes, ["user_id"])
+    tasks = max(shuffle_partitions(votes.sparkSession), votes.count() // VOTES_PER_TASK)
+    in_order = Window.partitionBy("user_id", "slice").orderBy(F.desc("votes"), "page_id")
+    return (
+        votes.unionByName(read.withColumn("is_read", F.lit(True)), allowMissingColumns=True)
+        .withColumn("slice", F.when(hot.is_hot, F.col("page_id")))
+        .repartition(tasks, "user_id", "slice")
+        .groupBy("user_id", "slice", "page_id")
+        .agg(F.sum("votes").alias("votes"), F.max("is_read").alias("is_read"))
+        .where(F.isnull("is_read"))
+        .select("user_id", "page_id", "votes", F.row_number().over(in_order).alias("place"))
+    )
 
 
 def _leaders(tally: DataFrame, limit: int) -> DataFrame:
@@ -69,25 +96,44 @@ def _cast(read: DataFrame, neighbours: DataFrame) -> DataFrame:
     return salted_join(read, neighbours, ["page_id"]).select("user_id", F.col("neighbour").alias("page_id"), "votes")
 
 
-def _with_small_votes(tally: DataFrame, read: DataFrame, small: DataFrame, limit: int) -> DataFrame:
-    """Add the `small` votes wherever they could change a user's leaders. A hub has too many to cast them all.
+@releases_steps
+def _finalists(read: DataFrame, neighbours: DataFrame, popular: DataFrame, limit: int, large_vote: int) -> DataFrame:
+    """Give the full `votes` of all pages that could lead a user's list. A hub has too many small votes to cast them.
 
-    No page can gain more from them than the user's `slack`, the sum of the greatest small vote of each page
-    read. Only the pages within that of the last leader are asked for theirs, unless that is all pages.
+    No page can gain more from those than the user's `slack`, the sum of the greatest small vote of each page
+    read. Only the pages within that of the last leader are asked for theirs. Where that is all pages, or takes
+    more questions than there are small votes, the user is tallied anew with a lower `large_vote`.
     """
-    hubs = materialize(salted_join(read, small.groupBy("page_id").agg(F.max("votes").alias("most")), ["page_id"]))
-    last_leaders = _leaders(tally, limit).where(F.col("rank_no") == limit)
+    is_large = F.col("votes") >= large_vote
+    tally = materialize(_tally(_cast(read, neighbours.where(is_large)).unionByName(popular), read))
+    ahead, small = tally.where(F.col("place") <= limit).drop("place"), neighbours.where(~is_large)
+    if small.isEmpty():
+        return ahead
+
+    uncast = small.groupBy("page_id").agg(F.max("votes").alias("most"), F.count("*").alias("uncast"))
+    hubs = materialize(salted_join(read, uncast, ["page_id"]))
     users = materialize(
         hubs.groupBy("user_id")
-        .agg(F.sum("most").alias("slack"))
-        .join(last_leaders, "user_id", "left")
-        .select("user_id", (F.zeroifnull("votes") - F.col("slack")).alias("needed"))
+        .agg(F.sum("most").alias("slack"), F.sum("uncast").alias("uncast"), F.count("*").alias("hubs"))
+        .join(_leaders(ahead, limit).where(F.col("rank_no") == limit), "user_id", "left")
+        .select("user_id", "uncast", "hubs", (F.zeroifnull("votes") - F.col("slack")).alias("needed"))
     )
-    contenders = materialize(tally.join(users, "user_id").where("needed > 0 AND votes >= needed"))
-    asked = block_join(hubs, contenders.select("user_id", F.col("page_id").alias("neighbour")), "user_id")
-    unbounded = materialize(hubs.join(users.where("needed <= 0"), "user_id", "left_semi"))
-    votes = asked.join(small, ["page_id", "neighbour"]).unionByName(block_join(unbounded, small, "page_id"))
-    return _tally(tally.union(votes.select("user_id", "neighbour", "votes")), read)
+    # The tally streams past the users, so that no task has to sort it.
+    within_reach = tally.join(users.hint("shuffle_hash"), "user_id").where("needed > 0 AND votes >= needed")
+    contenders = materialize(within_reach.select(*ahead.columns))
+    counted = users.join(contenders.groupBy("user_id").count(), "user_id", "left")
+    undecided = materialize(counted.where("needed <= 0 OR hubs * count > uncast").select("user_id"))
+
+    decided = materialize(contenders.join(undecided, "user_id", "left_anti"))
+    questions = decided.select("user_id", F.col("page_id").alias("neighbour"))
+    answers = block_join(hubs.select(*read.columns), questions, "user_id").join(small, ["page_id", "neighbour"])
+    votes = spread(decided.union(answers.select("user_id", "neighbour", "votes")), "user_id", "page_id")
+    finalists = votes.groupBy("user_id", "page_id").agg(F.sum("votes").alias("votes"))
+    finalists = materialize(finalists.union(ahead.join(users, "user_id", "left_anti")))
+    if undecided.isEmpty():
+        return finalists
+    read, popular = (materialize(rows.join(undecided, "user_id", "left_semi")) for rows in (read, popular))
+    return finalists.union(_finalists(read, neighbours, popular, limit, large_vote // VOTE_STEP))
 
 
 def _by_popularity(read: DataFrame) -> DataFrame:
@@ -116,19 +162,19 @@ def _neighbours(views: DataFrame) -> DataFrame:
 def _popular_enough(read: DataFrame, pages: DataFrame, limit: int) -> DataFrame:
     """Give a user who has read n pages the n + `limit` most popular ones, of which `limit` must be unread."""
     stretch_end = F.least(F.col("first") + POSITIONS_PER_ROW, F.col("needed")) - 1
-    positions = (
+    stretches = (
         read.groupBy("user_id")
         .agg((F.count("*") + limit).alias("needed"))
         .withColumn("first", F.explode(F.sequence(F.lit(0), F.col("needed") - 1, F.lit(POSITIONS_PER_ROW))))
-        .repartition("user_id", "first")
-        .select("user_id", F.explode(F.sequence("first", stretch_end)).alias("position"))
     )
-    return salted_join(positions, pages, ["position"])
+    position = F.explode(F.sequence("first", stretch_end)).alias("position")
+    return salted_join(spread(stretches, "user_id", "first").select("user_id", position), pages, ["position"])
 
 
 def _hits(later: DataFrame, suggestions: DataFrame, baseline: DataFrame) -> DataFrame:
     """Count the users who went on to an unread page, and those for whom a suggestion was such a page."""
     key = ["user_id", "page_id"]
+    suggestions, baseline = suggestions.hint("merge"), baseline.hint("merge")
     users = (
         later.join(suggestions.select(*key, F.lit(True).alias("hit")), key, "left")
         .join(baseline.select(*key, F.lit(True).alias("baseline_hit")), key, "left")

@@ -202,3 +202,21 @@ def test_suggestions_are_those_of_casting_every_vote(spark, sample_site, tmp_pat
         monkeypatch.setattr(recommend, "LARGE_VOTE", large_vote)
         outcomes.append(rows(recommend_pages(read_table(spark, sample_site, "forum_messages"), CUTOFF, tmp_path)))
     assert outcomes[0] == outcomes[1]
+
+
+def test_a_hub_does_not_cast_all_its_votes_for_each_of_its_readers(spark, tmp_path, monkeypatch):
+    # Two readers go from page 0 to each of the pages 1 to 12, and one to each of 3000 more. 300 read no other page.
+    targets, stayers = [*range(1, 13), *range(1, 3013)], range(10_000, 10_300)
+    lines = [forum_line(datetime(2024, 3, 1), user, 0) for user in [*range(len(targets)), *stayers]]
+    lines += [forum_line(datetime(2024, 3, 1, 0, 1), user, page) for user, page in enumerate(targets)]
+    tally, cast = recommend._tally, []
+
+    def counting(votes, read):
+        cast.append(votes.where(F.col("user_id") >= stayers[0]).count())
+        return tally(votes, read)
+
+    monkeypatch.setattr(recommend, "_tally", counting)
+    found = recommend_pages(messages(spark, lines), CUTOFF, tmp_path).where(F.col("user_id") >= stayers[0])
+    score = (2 * recommend.ONE_VOTE // len(targets) + 2 * recommend.ONE_VOTE // len(lines)) / recommend.ONE_VOTE
+    assert rows(found) == [(user, page, page, score) for user in stayers for page in range(1, 11)]
+    assert sum(cast) < 50 * len(stayers)
