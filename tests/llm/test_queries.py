@@ -17,6 +17,7 @@ from footfall.sources.tables import table_path
 from tests.compare import rows
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, prose, table
+from tests.llm.disk import with_peak_shuffle_bytes
 from tests.llm.test_near_duplicates import by_all_pairs
 from tests.llm.test_neighbours import by_all_distances, recall
 from tests.llm.test_repeats import by_counting_windows
@@ -141,3 +142,13 @@ def test_the_pipeline_on_nulls_and_repeated_rows(spark, tmp_path):
     # The null source has no words, and so no share of the mix.
     copies = Counter((row.doc_id, row.text) for row in decoded.collect())
     assert copies.keys() == {(None, "no id"), (1, "twice"), (2, "")} and copies[1, "twice"] in (2, 4)
+
+
+def test_the_line_stage_does_not_pile_up_its_shuffles(spark, tmp_path):
+    choose = random.Random(0)
+    lines = [prose(choose, 600) for _ in range(200)]
+    made = [(n, f"{line}\n{lines[0]}x", "x", "a", None) for n, line in enumerate(lines)]
+    docs, stage = table(spark, DOCUMENTS, made), dict(corpus_pipeline.STAGES)["line_dedup"]
+    found, peak = with_peak_shuffle_bytes(spark, lambda: sorted(stage(spark, docs, tmp_path).collect()))
+    assert [(row.text, row.n_chars) for row in found] == [(line, len(line)) for line in lines]
+    assert 0 < peak < 2 * len("".join(lines).encode())
