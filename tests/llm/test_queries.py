@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
 from footfall.llm import pieces, queries
@@ -152,3 +153,20 @@ def test_the_line_stage_does_not_pile_up_its_shuffles(spark, tmp_path):
     found, peak = with_peak_shuffle_bytes(spark, lambda: sorted(stage(spark, docs, tmp_path).collect()))
     assert [(row.text, row.n_chars) for row in found] == [(line, len(line)) for line in lines]
     assert 0 < peak < 2 * len("".join(lines).encode())
+
+
+def test_the_line_stage_ranks_its_ngrams_once_for_all_passes(spark, tmp_path, monkeypatch, capsys):
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer: DataFrameWriter, path: str) -> None:
+        writer._df.explain()
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    monkeypatch.setattr("footfall.llm.lines.MIN_PASS_BYTES", 1)
+    choose = random.Random(0)
+    lines = [prose(choose, 200) for _ in range(20)]
+    made = [(n, f"{line}\n{lines[0]}x", "x", "a", None) for n, line in enumerate(lines)]
+    found = dict(corpus_pipeline.STAGES)["line_dedup"](spark, table(spark, DOCUMENTS, made), tmp_path)
+    assert [row.text for row in sorted(found.collect())] == lines
+    assert sum("sort_array" in plan for plan in capsys.readouterr().out.split("Physical Plan")) == 1
