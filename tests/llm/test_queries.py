@@ -10,9 +10,11 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from footfall.llm import pieces, queries
+from footfall.llm.lines import LineSimilarity
 from footfall.scratch import materialize
 from footfall.sources.tables import table_path
 from tests.compare import rows
@@ -170,3 +172,19 @@ def test_the_line_stage_ranks_its_ngrams_once_for_all_passes(spark, tmp_path, mo
     found = dict(corpus_pipeline.STAGES)["line_dedup"](spark, table(spark, DOCUMENTS, made), tmp_path)
     assert [row.text for row in sorted(found.collect())] == lines
     assert sum("sort_array" in plan for plan in capsys.readouterr().out.split("Physical Plan")) == 1
+
+
+def test_the_line_stage_does_not_measure_long_lines_that_only_share_their_words(spark, tmp_path, monkeypatch):
+    are_alike = LineSimilarity.are_alike
+
+    def only_similar_pairs(rule, one, other):
+        return F.when(are_alike(rule, one, other), True).otherwise(F.raise_error("measured in vain"))
+
+    monkeypatch.setattr(LineSimilarity, "are_alike", only_similar_pairs)
+    choose = random.Random(0)
+    syllables = "th he in er an re on at en nd ti es".split()
+    words = ["".join(choose.choices(syllables, k=choose.randint(1, 4))) for _ in range(2000)]
+    lines = [" ".join(words[:6] + choose.choices(words, k=400)) for _ in range(20)]
+    made = [(n, f"{line}\n{lines[0]}x", "x", "a", None) for n, line in enumerate(lines)]
+    found = dict(corpus_pipeline.STAGES)["line_dedup"](spark, table(spark, DOCUMENTS, made), tmp_path)
+    assert [row.text for row in sorted(found.collect())] == lines
